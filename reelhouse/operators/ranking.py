@@ -1,11 +1,12 @@
-"""Exact ranks over very large inputs without a single-task window.
-
-A window with no ``partitionBy`` (or one partitioned by a low-cardinality column such
-as a class label) sends every row of a group through one task. Here rows are first
-range-partitioned on the group and sort keys, each range bucket numbers its own rows,
-and a small table of per-bucket counts (one row per bucket and group, bounded by the
-number of shuffle partitions times the groups present in each) supplies the offset of
-every bucket. The result is the exact global rank, computed in parallel.
+"""Exact ranks and running totals over very large inputs without a single-task window.
+
+A window with no ``partitionBy`` (or one partitioned by a low-cardinality or skewed key,
+such as a class label or a very busy customer) sends every row of a group through one
+task. Here rows are first range-partitioned on the group and sort keys, so even a group
+holding a third of all rows is cut into many buckets. Each bucket computes its local
+running value, and a small table of per-bucket totals (one row per bucket and group
+present in it, so at most buckets + groups rows) supplies the offset of every bucket.
+The result is exact and computed in parallel.
 """
 
 from __future__ import annotations
@@ -15,42 +16,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__rank_bucket"
-_LOCAL = "__rank_local"
-_OFFSET = "__rank_offset"
+_BUCKET = "__bucket"
+_LOCAL = "__local"
+_TOTAL = "__total"
+_OFFSET = "__offset"
 
 
-def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
-                out: str = "rank", num_buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based row number of each row within its group, by ``order_cols``.
+def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
+                  value: Column, out: str, num_buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the group up to and including
+    this row, in ``order_cols`` order.
 
-    ``order_cols`` must order the rows of a group totally (end with a unique column);
-    then the rank does not depend on partitioning or row order. Equal sort keys never
-    span a bucket boundary in a way that changes the result, because ranks inside a
-    bucket follow the same total order as the range partitioner.
+    ``order_cols`` must order each group totally (end with a unique column), so the
+    result does not depend on partitioning or row order.
     """
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c
-                                             for c in order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn(_BUCKET, F.spark_partition_id())
-    local = Window.partitionBy(_BUCKET, *group_cols).orderBy(*order_cols)
-    numbered = ranged.withColumn(_LOCAL, F.row_number().over(local))
-    counts = numbered.groupBy(*group_cols, _BUCKET).agg(F.max(_LOCAL).alias("__n"))
-    # Offsets come from the small per-bucket count table only.
+    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    ranged = (df.withColumn(_LOCAL, value)
+              .repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
+              .withColumn(_BUCKET, F.spark_partition_id()))
+    local = (Window.partitionBy(_BUCKET, *group_cols).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = ranged.withColumn(_LOCAL, F.sum(_LOCAL).over(local))
+    totals = (numbered.groupBy(*group_cols, _BUCKET)
+              .agg(F.max_by(_LOCAL, F.struct(*order)).alias(_TOTAL)))
     before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, _BUCKET,
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
+    offsets = totals.select(*group_cols, _BUCKET, F.sum(_TOTAL).over(before).alias(_OFFSET))
     # No broadcast hint: with many groups the offsets table grows, so adaptive
     # execution decides from its measured size.
     return (numbered.join(offsets, [*group_cols, _BUCKET])
-            .withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
+            .withColumn(out, F.coalesce(F.col(_OFFSET) + F.col(_LOCAL), F.col(_LOCAL)))
             .drop(_BUCKET, _LOCAL, _OFFSET))
 
 
+def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str],
+                out: str = "rank", num_buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based row number of each row within its group."""
+    ranked = running_total(df, group_cols, order_cols, F.lit(1).cast("long"), out, num_buckets)
+    return ranked.withColumn(out, F.col(out).cast("long"))
+
+
 def with_row_index(df: DataFrame, order_cols: Sequence[Column | str],
                    out: str = "index") -> DataFrame:
-    """Add a 0-based, gap-free row index in ``order_cols`` order, first column."""
+    """Add a 0-based, gap-free row index in ``order_cols`` order, as the first column."""
     ranked = rank_within(df, [], order_cols, out=out)
     return ranked.select((F.col(out) - 1).alias(out), *df.columns)
