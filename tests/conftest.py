@@ -18,6 +18,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="reelhouse-tests-")
     builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
