@@ -352,12 +352,16 @@ class FourierFeatures:
         return cls(w, b)
 
     def transform(self, frame: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
+        """Add the ``features`` vector: one compact array expression per row, so the plan
+        stays small however many Fourier components are drawn."""
         scale = math.sqrt(2.0 / len(self.phases))
-        comps = []
-        for w, b in zip(self.weights, self.phases):
-            dot = sum((F.col(c) * F.lit(float(x)) for c, x in zip(features, w)), F.lit(float(b)))
-            comps.append(F.cos(dot) * F.lit(scale))
-        return frame.withColumn("features", array_to_vector(F.array(*comps)))
+        weights = F.lit([[float(x) for x in w] for w in self.weights])
+        phases = F.lit([float(b) for b in self.phases])
+        x = F.array(*[F.col(c).cast("double") for c in features])
+        comps = F.transform(weights, lambda w, i: F.cos(F.aggregate(
+            F.zip_with(w, x, lambda a, b: a * b), F.get(phases, i), lambda acc, v: acc + v))
+            * F.lit(scale))
+        return frame.withColumn("features", array_to_vector(comps))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(i, [float(x) for x in w], float(b)) for i, (w, b) in enumerate(zip(self.weights, self.phases))]
@@ -383,9 +387,10 @@ def fit_rbf_svm(train: DataFrame, c: float = 1.0, seed: int = 42,
     fourier = FourierFeatures.draw(kernel_gamma(train), len(MODEL_FEATURES), dims, seed)
     svc = LinearSVC(featuresCol="features", labelCol="label_index", regParam=1.0 / (c * max(n, 1)),
                     standardization=False, maxIter=100)
+    # The Fourier rows are materialised once; every one-vs-rest fit re-reads them.
+    rows = fourier.transform(train).select("features", "label_index").checkpoint()
     model = OneVsRest(classifier=svc, featuresCol="features", labelCol="label_index",
-                      parallelism=4).fit(
-        fourier.transform(train))
+                      parallelism=4).fit(rows)
     return fourier, model
 
 
@@ -485,7 +490,8 @@ class RatingWorkflow:
 
     def svm(self) -> tuple[tuple[FourierFeatures, OneVsRestModel], DataFrame]:
         fourier, model = fit_rbf_svm(self.train)
-        return (fourier, model), predict_with(model, fourier.transform(self.test), self.labels)
+        mapped = fourier.transform(self.test).checkpoint()
+        return (fourier, model), predict_with(model, mapped, self.labels)
 
 
 def save_models(spark: SparkSession, wf: RatingWorkflow, forest: RandomForestClassificationModel,

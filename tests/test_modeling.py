@@ -58,3 +58,41 @@ def test_forest_beats_majority(spark, sf001):
 def test_kernel_svm_beats_majority(spark, sf001):
     pred = M.rbf_svm_rating(spark, sf001)
     assert _accuracy(pred) > _majority_share(pred)
+
+
+def test_reloaded_models_predict_as_before(spark, sf001):
+    rows = M.persist_models(spark, sf001).collect()
+    n_test = M.stratified_split(spark, sf001).where("is_test").count()
+    assert len(rows) == 3 * n_test
+    assert {r.model for r in rows} == {"random_forest", "knn", "rbf_svm"}
+    assert all(r.prediction == r.reloaded_prediction for r in rows)
+
+
+def test_training_job_reports_each_model(spark, sf001):
+    rows = M.train_rating_classifiers(spark, sf001).collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r.model, {})[r.label] = r
+    assert set(by_model) == {"random_forest", "knn", "rbf_svm"}
+    supports = {m: {k: v.support for k, v in labels.items()} for m, labels in by_model.items()}
+    assert supports["knn"] == supports["random_forest"] == supports["rbf_svm"]
+    knn = {r.label: r for r in M.classification_report(spark, sf001).collect()}
+    for label, r in by_model["knn"].items():
+        assert r.f1 == pytest.approx(knn[label].f1)
+
+
+def test_split_quota_example(spark):
+    # Classes of 50, 30 and 20 rows give 10, 6 and 4 test rows.
+    rows = [(i, "A" if i < 50 else ("B" if i < 80 else "C")) for i in range(100)]
+    frame = spark.createDataFrame(rows, "film_id long, rating string")
+    got = {r.rating: r["count"] for r in
+           M.build_stratified_split(frame).where("is_test").groupBy("rating").count().collect()}
+    assert got == {"A": 10, "B": 6, "C": 4}
+
+
+def test_scaler_examples(spark):
+    frame = spark.createDataFrame([(1, "G", 1.0, 5.0), (2, "G", 3.0, 5.0)],
+                                  "film_id long, rating string, a double, b double")
+    stats = M.fit_scaler(frame, ["a", "b"])
+    rows = sorted(M.apply_scaler(frame, stats).collect())
+    assert [(r.a, r.b) for r in rows] == [(-1.0, 0.0), (1.0, 0.0)]
