@@ -1,6 +1,7 @@
 """Relational building blocks that Spark does not offer as a single call."""
 
 from reelhouse.operators.ranking import rank_within, with_row_index
-from reelhouse.operators.relational import distinct_payments, stack_by_name
+from reelhouse.operators.relational import distinct_payments, payments_by_rental, stack_by_name
 
-__all__ = ["rank_within", "with_row_index", "distinct_payments", "stack_by_name"]
+__all__ = ["rank_within", "with_row_index", "distinct_payments", "payments_by_rental",
+           "stack_by_name"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def distinct_payments(payment: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -17,6 +18,20 @@ def distinct_payments(payment: DataFrame, columns: Sequence[str] | None = None)
     return payment.select(*cols).dropDuplicates(["payment_id"])
 
 
+def payments_by_rental(payment: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct payments that name a rental, hash-partitioned by rental_id.
+
+    Copies of a payment are identical, so they share their rental_id and land in the
+    same partition: the de-duplication runs inside that partitioning, and a later join
+    or aggregation on rental_id reuses it, so the payment table is shuffled once.
+    rental_id is unique per rental, so this partitioning has no hot key.
+    """
+    cols = list(dict.fromkeys(["payment_id", "rental_id", *columns]))
+    return (payment.where(F.col("rental_id").isNotNull()).select(*cols)
+            .repartition("rental_id")
+            .dropDuplicates(["rental_id", "payment_id"]))
+
+
 def stack_by_name(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name, filling columns a frame lacks with NULL."""
     out = frames[0]

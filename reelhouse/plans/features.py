@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import ordered_string_agg, set_members, whole_hours_between
-from reelhouse.operators import distinct_payments
+from reelhouse.operators import payments_by_rental
 from reelhouse.schema import SPECIAL_FEATURES
 from reelhouse.session import shared_root
 from reelhouse.sources import RentalSource
@@ -33,7 +33,7 @@ def build_rental_features(payment: DataFrame, rental: DataFrame,
     A rental paid twice counts twice. avg_hours_rented is 0 unless some paid rental
     of the film has a non-negative duration; open rentals are left out of the mean.
     """
-    rows = (distinct_payments(payment, ["rental_id", "amount"])
+    rows = (payments_by_rental(payment, ["amount"])
             .join(rental.select("rental_id", "inventory_id",
                                 whole_hours_between(F.col("rental_date"), F.col("return_date"))
                                 .alias("hours")), "rental_id")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import capitalize_first, ordered_string_agg, place_label
-from reelhouse.operators import distinct_payments
+from reelhouse.operators import payments_by_rental
 from reelhouse.plans.warehouse import (build_address_silver, build_sales_fact,
                                        build_store_dim)
 from reelhouse.session import fresh_location
@@ -28,19 +28,17 @@ MONEY = "decimal(15,2)"
 
 # ---------------------------------------------------------------- shared pieces
 
-def paid_rentals(payment: DataFrame) -> DataFrame:
-    """Distinct payments that name a rental: payment_id, rental_id, amount."""
-    return (distinct_payments(payment, ["rental_id", "amount"])
-            .where(F.col("rental_id").isNotNull()))
-
-
 def revenue_per_copy_key(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
                          key: str) -> DataFrame:
     """Revenue of paid rentals summed per ``key`` of the rented copy (store_id or film_id).
 
-    Inner joins: a payment counts only when its rental and copy exist.
+    Distinct payments are summed per rental inside the rental_id partitioning they were
+    de-duplicated in, so one row per rental meets the rental join. Inner joins: a
+    payment counts only when its rental and copy exist.
     """
-    return (paid_rentals(payment)
+    per_rental = (payments_by_rental(payment, ["amount"])
+                  .groupBy("rental_id").agg(F.sum("amount").alias("amount")))
+    return (per_rental
             .join(rental.select("rental_id", "inventory_id"), "rental_id")
             .join(inventory.select("inventory_id", key), "inventory_id")
             .groupBy(key).agg(F.sum("amount").alias("revenue")))
