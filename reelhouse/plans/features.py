@@ -69,16 +69,52 @@ def coactor_edges(film_actor: DataFrame) -> DataFrame:
     return edges.join(other, "film_id")
 
 
-def build_actor_fame_influence(film_actor: DataFrame) -> DataFrame:
+# Casts larger than this are never expanded into co-actor pairs.
+MAX_PAIR_CAST = 1000
+
+
+def build_actor_fame_influence(film_actor: DataFrame, max_pair_cast: int = MAX_PAIR_CAST) -> DataFrame:
     """Per actor: fame (distinct films) and influence (distinct co-actors, self included).
 
-    Fame is counted on the edges before the self-join, so the pair expansion only
-    feeds the distinct count it needs.
+    Exact, without forming all pairs of a large cast. Films are split by cast size:
+    *light* casts (at most ``max_pair_cast`` actors) are expanded into pairs, which costs
+    at most ``max_pair_cast`` rows per edge; *heavy* casts are never expanded. For an
+    actor a, with L(a) the co-actors from light films and H(a) the union of its heavy
+    casts, influence = |H(a)| + |L(a) minus H(a)|:
+
+    * |H(a)| is computed once per distinct set of heavy films (actors in the same heavy
+      films share it) as the distinct members of those casts;
+    * a light co-actor b is in H(a) when a and b share a heavy film, found by joining the
+      light pairs to the heavy memberships of both actors.
     """
-    fame = cast_edges(film_actor).groupBy("actor_id").agg(F.count("*").alias("actor_fame"))
-    influence = (coactor_edges(film_actor).select("actor_id", "co_actor_id").distinct()
-                 .groupBy("actor_id").agg(F.count("*").alias("actor_influence")))
-    return fame.join(influence, "actor_id").select("actor_id", "actor_fame", "actor_influence")
+    edges = cast_edges(film_actor)
+    fame = edges.groupBy("actor_id").agg(F.count("*").alias("actor_fame"))
+    sizes = edges.groupBy("film_id").agg(F.count("*").alias("cast_size"))
+    sized = edges.join(sizes, "film_id")
+    light = sized.where(F.col("cast_size") <= max_pair_cast).select("actor_id", "film_id")
+    heavy = sized.where(F.col("cast_size") > max_pair_cast).select("actor_id", "film_id")
+
+    pairs = (light.join(light.select("film_id", F.col("actor_id").alias("co_actor_id")), "film_id")
+             .select("actor_id", "co_actor_id").distinct())
+    shares_heavy = (pairs.join(heavy, "actor_id")
+                    .join(heavy.select(F.col("actor_id").alias("co_actor_id"), "film_id"),
+                          ["co_actor_id", "film_id"], "left_semi")
+                    .select("actor_id", "co_actor_id").distinct())
+    light_only = (pairs.join(shares_heavy, ["actor_id", "co_actor_id"], "left_anti")
+                  .groupBy("actor_id").agg(F.count("*").alias("n_light")))
+
+    films_of = heavy.groupBy("actor_id").agg(F.array_sort(F.collect_set("film_id")).alias("films"))
+    union_size = (films_of.select("films").distinct()
+                  .select("films", F.explode("films").alias("film_id"))
+                  .join(heavy.select(F.col("actor_id").alias("member"), "film_id"), "film_id")
+                  .select("films", "member").distinct()
+                  .groupBy("films").agg(F.count("*").alias("n_heavy")))
+    heavy_part = films_of.join(union_size, "films").select("actor_id", "n_heavy")
+
+    return (fame.join(light_only, "actor_id", "left").join(heavy_part, "actor_id", "left")
+            .select("actor_id", "actor_fame",
+                    (F.coalesce("n_light", F.lit(0)) + F.coalesce("n_heavy", F.lit(0)))
+                    .cast("long").alias("actor_influence")))
 
 
 def build_approx_actor_influence(film_actor: DataFrame, lg_config_k: int = 14) -> DataFrame:

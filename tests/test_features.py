@@ -52,3 +52,34 @@ def test_cast_example(spark):
     assert rows[1].total_actor_influence == 5
     stats = {r.actor_id: r for r in FE.build_actor_fame_influence(fa).collect()}
     assert (stats[2].actor_fame, stats[2].actor_influence) == (2, 3)
+
+
+def _brute_influence(pairs):
+    films, actors = {}, {}
+    for a, f in pairs:
+        films.setdefault(f, set()).add(a)
+        actors.setdefault(a, set()).add(f)
+    return {a: (len(fs), len(set().union(*(films[f] for f in fs)))) for a, fs in actors.items()}
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3, 1000])
+def test_influence_is_exact_with_large_casts_unexpanded(spark, limit):
+    import datetime as dt
+    from reelhouse.schema import SOURCE_SCHEMAS as S
+    t = dt.datetime(2025, 1, 1)
+    # Casts of several sizes with overlaps, so light and heavy films mix per actor.
+    pairs = [(1, 10), (2, 10), (3, 10), (4, 10), (1, 11), (5, 11), (5, 12), (6, 12), (7, 12),
+             (2, 13), (6, 13), (8, 14), (1, 14), (2, 14), (9, 15), (3, 16), (4, 16), (9, 16),
+             (1, 17), (2, 17), (3, 17), (4, 17), (5, 17), (1, 10)]
+    fa = spark.createDataFrame([(a, f, "N", "M", t) for a, f in pairs], S["film_actor"])
+    got = {r.actor_id: (r.actor_fame, r.actor_influence)
+           for r in FE.build_actor_fame_influence(fa, max_pair_cast=limit).collect()}
+    assert got == _brute_influence(pairs)
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_influence_with_small_pair_limit_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    fa = spark.read.parquet(f"{folder}/film_actor.parquet")
+    assert_same_rows(FE.build_actor_fame_influence(fa, max_pair_cast=3), folder,
+                     FE.ACTOR_FAME_INFLUENCE_SQL)
