@@ -2,7 +2,7 @@
 
 Scaling statistics, class counts and model parameters are the only things that reach
 the driver; rows never do. Quantiles and split ranks are exact and range-bucketed, the
-nearest-neighbour search is a band join on the data's main direction rather than a
+nearest-neighbour search is a grid join on the data's principal axes rather than a
 cross product, the forest is MLlib's, and the RBF-kernel classifier uses random Fourier
 features (Rahimi and Recht, 2007) as plain column expressions feeding a linear SVM.
 """
@@ -175,11 +175,12 @@ def _sq_distance(features: list[str], left: str, right: str) -> Column:
     return total
 
 
-def main_direction(train: DataFrame, features: list[str] = MODEL_FEATURES) -> np.ndarray:
-    """Unit vector of largest spread of the training rows (top principal axis).
+def principal_axes(train: DataFrame, features: list[str] = MODEL_FEATURES,
+                   count: int = 3) -> np.ndarray:
+    """The ``count`` orthonormal directions of largest spread of the training rows.
 
-    Only the 9 x 9 second-moment matrix is aggregated; the eigen-decomposition of that
-    small matrix runs on the driver.
+    Only the p x p second-moment matrix is aggregated (one pass); its eigen-decomposition
+    is a small driver-side computation on model statistics, not on rows.
     """
     aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(features)]
     for i, a in enumerate(features):
@@ -193,8 +194,7 @@ def main_direction(train: DataFrame, features: list[str] = MODEL_FEATURES) -> np
         for j in range(i, k):
             cov[i, j] = cov[j, i] = (row[f"x{i}_{j}"] or 0.0) - mean[i] * mean[j]
     _, vecs = np.linalg.eigh(cov)
-    u = vecs[:, -1]
-    return u / np.linalg.norm(u) if np.linalg.norm(u) > 0 else np.ones(k) / math.sqrt(k)
+    return vecs[:, ::-1][:, :min(count, k)].T
 
 
 def _projection(u: np.ndarray, features: list[str], prefix: str = "") -> Column:
@@ -202,61 +202,76 @@ def _projection(u: np.ndarray, features: list[str], prefix: str = "") -> Column:
 
 
 def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 5,
-                       features: list[str] = MODEL_FEATURES,
-                       rows_per_bucket: int = 32) -> DataFrame:
-    """Exact k nearest training rows of every test row: (film_id, n_film_id, n_rating, rank).
+                       features: list[str] = MODEL_FEATURES, axes: int = 3,
+                       rows_per_cell: int = 16) -> DataFrame:
+    """Exact k nearest training rows of every test row: (film_id, n_id, n_rating, dist, rank).
 
     Distance is Euclidean in double precision; ties go to the smaller training film_id.
-    All rows are projected on the main direction u. Because |u . (x - y)| <= |x - y|, a
-    training row can only be among a test row's neighbours if its projection lies within
-    the test row's k-th neighbour distance. That distance is first bounded from the
-    training rows in nearby projection buckets (widening only for rows with fewer than k
-    candidates), then every training row in the band is scored exactly. The joins are
-    equi-joins on bucket numbers, never a cross product.
+    Rows are projected on the top principal axes and placed in grid cells. Projection
+    on orthonormal axes never lengthens a difference, so a training row can only be a
+    neighbour if, on every axis, it lies within the test row's k-th neighbour distance
+    r. r is first bounded from the training rows in the surrounding cells (widening only
+    for rows with fewer than k candidates); then every training row in the cells that
+    meet the box of half-width r is scored exactly. All joins are equi-joins on cell
+    coordinates, never a cross product; a test row expands to the cells of its own box.
     """
-    u = main_direction(train, features)
+    dirs = principal_axes(train, features, axes)
+    m = len(dirs)
     tr = train.select(F.col(KEY).alias("n_id"), F.col(LABEL).alias("n_rating"),
-                      *[F.col(c).alias(f"n_{c}") for c in features]) \
-        .withColumn("n_p", _projection(u, features, "n_"))
-    te = test.select(KEY, *features).withColumn("p", _projection(u, features))
-    stats = tr.agg(F.count("*").alias("n"), F.min("n_p").alias("lo"), F.max("n_p").alias("hi")).first()
-    t_stats = te.agg(F.min("p").alias("lo"), F.max("p").alias("hi")).first()
+                      *[F.col(c).alias(f"n_{c}") for c in features])
+    tr = tr.select("*", *[_projection(d, features, "n_").alias(f"n_p{j}") for j, d in enumerate(dirs)])
+    te = test.select(KEY, *features)
+    te = te.select("*", *[_projection(d, features).alias(f"p{j}") for j, d in enumerate(dirs)])
+    aggs = [F.count("*").alias("n")]
+    for j in range(m):
+        aggs += [F.min(f"n_p{j}").alias(f"lo{j}"), F.max(f"n_p{j}").alias(f"hi{j}")]
+    stats = tr.agg(*aggs).first()
+    t_aggs = []
+    for j in range(m):
+        t_aggs += [F.min(f"p{j}").alias(f"lo{j}"), F.max(f"p{j}").alias(f"hi{j}")]
+    t_stats = te.agg(*t_aggs).first()
     n_train = stats["n"]
     if n_train == 0:
         raise ValueError("no training rows")
     k_eff = min(k, n_train)
-    lo_all = min(v for v in (stats["lo"], t_stats["lo"]) if v is not None)
-    hi_all = max(v for v in (stats["hi"], t_stats["hi"]) if v is not None)
-    spread = (hi_all - lo_all) or 1.0
-    width = max(spread * rows_per_bucket / n_train, 1e-9)
-    tr = tr.withColumn("bucket", F.floor(F.col("n_p") / F.lit(width)))
-    te = te.withColumn("b", F.floor(F.col("p") / F.lit(width)))
-
-    def scored(rows: DataFrame, lo: Column, hi: Column) -> DataFrame:
-        probes = rows.withColumn("bucket", F.explode(F.sequence(lo, hi)))
-        return (probes.join(tr, "bucket")
+    spans = []
+    for j in range(m):
+        lo = min(v for v in (stats[f"lo{j}"], t_stats[f"lo{j}"]) if v is not None)
+        hi = max(v for v in (stats[f"hi{j}"], t_stats[f"hi{j}"]) if v is not None)
+        spans.append(max(hi - lo, 1e-9))
+    width = max((math.prod(spans) * rows_per_cell / n_train) ** (1.0 / m), 1e-9)
+    cell_cols = [f"c{j}" for j in range(m)]
+    tr = tr.select("*", *[F.floor(F.col(f"n_p{j}") / F.lit(width)).alias(f"c{j}") for j in range(m)])
+    te = te.select("*", *[F.floor(F.col(f"p{j}") / F.lit(width)).alias(f"q{j}") for j in range(m)])
+
+    def probe(rows: DataFrame, lows: list[Column], highs: list[Column]) -> DataFrame:
+        for j in range(m):
+            rows = rows.withColumn(f"c{j}", F.explode(F.sequence(lows[j], highs[j])))
+        return (rows.join(tr, cell_cols)
                 .withColumn("dist", F.sqrt(_sq_distance(features, "", "n_"))))
 
-    # Bound the k-th neighbour distance of each test row.
+    # Bound the k-th neighbour distance of each test row from its surrounding cells.
     bounds = None
     pending = te
     reach = 1
-    max_reach = int(math.ceil(spread / width)) + 1
+    max_reach = int(math.ceil(max(spans) / width)) + 1
     while True:
-        cand = scored(pending, F.col("b") - reach, F.col("b") + reach)
+        cand = probe(pending, [F.col(f"q{j}") - reach for j in range(m)],
+                     [F.col(f"q{j}") + reach for j in range(m)])
         kth = (cand.withColumn("r", F.row_number().over(
             Window.partitionBy(KEY).orderBy("dist", "n_id")))
             .where(F.col("r") == k_eff).select(KEY, F.col("dist").alias("radius")))
+        kth = kth.checkpoint()
         bounds = kth if bounds is None else bounds.unionByName(kth)
         pending = pending.join(kth, KEY, "left_anti")
         if reach >= max_reach or pending.isEmpty():
             break
-        reach *= 4
-    # Exact scoring of every training row within the band of each test row.
-    banded = te.join(bounds, KEY)
-    lo = F.floor((F.col("p") - F.col("radius")) / F.lit(width))
-    hi = F.floor((F.col("p") + F.col("radius")) / F.lit(width))
-    cand = scored(banded, lo, hi).where(F.col("dist") <= F.col("radius"))
+        reach = min(reach * 2, max_reach)
+    # Exact scoring of every training row in the cells meeting each test row's box.
+    boxed = te.join(bounds, KEY)
+    lows = [F.floor((F.col(f"p{j}") - F.col("radius")) / F.lit(width)) for j in range(m)]
+    highs = [F.floor((F.col(f"p{j}") + F.col("radius")) / F.lit(width)) for j in range(m)]
+    cand = probe(boxed, lows, highs).where(F.col("dist") <= F.col("radius"))
     ranked = cand.withColumn("rank", F.row_number().over(
         Window.partitionBy(KEY).orderBy("dist", "n_id")))
     return ranked.where(F.col("rank") <= k_eff).select(KEY, "n_id", "n_rating", "dist", "rank")
