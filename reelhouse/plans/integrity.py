@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.schema import (FOREIGN_KEYS, KEYS, MAX_LENGTHS, NON_NEGATIVE, NOT_NULL, RATINGS,
                               SPECIAL_FEATURES, SOURCE_SCHEMAS)
+from reelhouse.operators import payments_by_rental
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
 from reelhouse.sources.tables import read_source
@@ -156,6 +157,23 @@ def quarantine_activity(spark: SparkSession, source: str, target: str) -> DataFr
     return spark.read.parquet(f"{target}/quarantine")
 
 
+def build_detach_orphan_payments(payment: DataFrame, rental: DataFrame) -> DataFrame:
+    """Distinct payments with rental_id set to NULL where that rental does not exist.
+
+    This is what deleting a rental does to its payments under the declared rule
+    (the reference is set to NULL, the payment is kept). Only payments that name a
+    rental take part in the join; the others pass straight through.
+    """
+    cols = payment.columns
+    linked = payments_by_rental(payment, cols)
+    known = rental.select("rental_id").distinct().withColumn("_known", F.lit(True))
+    kept = (linked.join(known, "rental_id", "left")
+            .withColumn("rental_id", F.when(F.col("_known"), F.col("rental_id")))
+            .select(*cols))
+    free = payment.where(F.col("rental_id").isNull()).dropDuplicates(["payment_id"]).select(*cols)
+    return kept.unionByName(free)
+
+
 def build_dedup_payments(payment: DataFrame) -> DataFrame:
     """One row per payment_id; repeated deliveries are identical, so any copy is exact."""
     return payment.dropDuplicates(["payment_id"])
@@ -185,6 +203,11 @@ def quarantine_bad_activity(spark: SparkSession, source: str,
     return quarantine_activity(spark, source, target or fresh_location(spark, "quarantine"))
 
 
+def detach_orphan_payments(spark: SparkSession, source: str) -> DataFrame:
+    s = RentalSource(spark, source)
+    return build_detach_orphan_payments(s.payment, s.rental)
+
+
 def dedup_payments(spark: SparkSession, source: str) -> DataFrame:
     return build_dedup_payments(RentalSource(spark, source).payment)
 
@@ -265,3 +288,11 @@ HAVING COUNT(*) > 1
 """
 
 DEDUP_PAYMENTS_SQL = "SELECT DISTINCT * FROM payment"
+
+DETACH_ORPHAN_PAYMENTS_SQL = """
+SELECT DISTINCT p.payment_id, p.customer_id, p.staff_id,
+       CASE WHEN EXISTS (SELECT 1 FROM rental r WHERE r.rental_id = p.rental_id)
+            THEN p.rental_id END AS rental_id,
+       p.amount, p.payment_date, p.last_update
+FROM payment p
+"""

@@ -372,6 +372,21 @@ SELECT a.actor_id, a.first_name, a.last_name, i.film_info
 FROM actors a LEFT JOIN info i ON i.actor_id = a.actor_id
 """
 
+CUSTOMER_LIST_SQL = """
+SELECT r.customer_id AS ID, r.first_name || ' ' || r.last_name AS name, a.address,
+       a.postal_code AS "zip code", a.phone, c.city, c.country,
+       CASE WHEN r.active THEN 'active' ELSE '' END AS notes, r.store_id AS SID
+FROM renter r JOIN address a ON a.address_id = r.address_id
+JOIN city c ON c.city_id = a.city_id
+"""
+
+STAFF_LIST_SQL = """
+SELECT s.staff_id AS ID, s.first_name || ' ' || s.last_name AS name, a.address,
+       a.postal_code AS "zip code", a.phone, c.city, c.country, s.store_id AS SID
+FROM staff s JOIN address a ON a.address_id = s.address_id
+JOIN city c ON c.city_id = a.city_id
+"""
+
 STAR_VS_NORMALISED_REVENUE_SQL = f"""
 WITH n AS (SELECT city || ',' || country AS store, SUM(revenue) AS normalised_revenue
            FROM ({REVENUE_BY_CITY_SQL}) x GROUP BY 1),

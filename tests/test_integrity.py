@@ -11,6 +11,7 @@ CASES = [
     (G.domain_violations, G.DOMAIN_VIOLATIONS_SQL),
     (G.quarantine_bad_activity, G.QUARANTINE_BAD_ACTIVITY_SQL),
     (G.dedup_payments, G.DEDUP_PAYMENTS_SQL),
+    (G.detach_orphan_payments, G.DETACH_ORPHAN_PAYMENTS_SQL),
 ]
 
 

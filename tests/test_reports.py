@@ -12,6 +12,8 @@ CASES = [
     (R.film_list_proper_case, R.FILM_LIST_PROPER_CASE_SQL),
     (R.actor_info, R.ACTOR_INFO_SQL),
     (R.star_vs_normalised_revenue, R.STAR_VS_NORMALISED_REVENUE_SQL),
+    (R.customer_list, R.CUSTOMER_LIST_SQL),
+    (R.staff_list, R.STAFF_LIST_SQL),
 ]
 
 
