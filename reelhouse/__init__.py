@@ -5,7 +5,7 @@ copies, rentals and payments) into bronze, silver and star-schema layers, answer
 catalogue, loyalty, balance and stock questions, checks data integrity, applies catalogue
 change feeds in batch or as a stream, and builds per-film features to train and evaluate
 rating classifiers. Every job is a function from DataFrames (or a source location) to a
-DataFrame, so Catalyst plans the whole pipeline and nothing is gathered on the driver.
+DataFrame, so Catalyst plans each whole job and nothing is gathered on the driver.
 """
 
 __all__ = ["schema", "session"]

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from reelhouse.operators.ranking import rank_within, running_max_before
 from reelhouse.schema import FILM_DEFAULTS
 from reelhouse.session import ensure_checkpoint_dir, fresh_location
 from reelhouse.sources import RentalSource
+from reelhouse.sources.files import merge_by_key, store_bucketed
 
 SNAPSHOT_SEQ = -(2 ** 63)
 IMAGE_COLS = ["film_id", "title", "description"]
@@ -138,6 +140,53 @@ def build_sync_film_text(film: DataFrame, film_changes: DataFrame) -> DataFrame:
     return apply_changes(film.select(*IMAGE_COLS), film_changes)
 
 
+def touched_ids(film_changes: DataFrame) -> DataFrame:
+    """Film ids an event may change: the new image's id and, for updates and deletes,
+    the old image's id."""
+    ev = distinct_events(film_changes)
+    new_ids = ev.where(F.col("op").isin("I", "U") & F.col("new").isNotNull()
+                       & ((F.col("op") == "I") | F.col("old").isNotNull())).select(
+        F.col("new.film_id").alias("film_id"))
+    old_ids = ev.where((F.col("op").isin("U", "D")) & F.col("old").isNotNull()
+                       & ((F.col("op") == "D") | F.col("new").isNotNull())).select(
+        F.col("old.film_id").alias("film_id"))
+    return new_ids.unionByName(old_ids).distinct()
+
+
+MIRROR_BUCKETS = 64
+
+
+def store_mirror(films: DataFrame, path: str, buckets: int = MIRROR_BUCKETS) -> None:
+    """Store a mirror table (bucketed by film_id, with a ``deleted`` flag) from film rows."""
+    store_bucketed(films.select(*IMAGE_COLS, F.lit(False).alias("deleted")), path, "film_id",
+                   buckets)
+
+
+def merge_into_mirror(path: str, film_changes: DataFrame, staging: str,
+                      buckets: int = MIRROR_BUCKETS) -> DataFrame:
+    """Apply the change feed to the stored mirror at ``path`` and return its live rows.
+
+    Only the ids the feed touches are recomputed (from their stored rows and the
+    events), and only their hash buckets are rewritten. A removed id becomes a
+    tombstone row (``deleted``), so every touched id is a plain upsert.
+    """
+    spark = film_changes.sparkSession
+    ids = touched_ids(film_changes)
+    live = read_mirror(spark, path)
+    before = live.join(ids, "film_id", "left_semi")
+    after = apply_changes(before, film_changes)
+    present = after.select("film_id", F.lit(True).alias("_present"))
+    upserts = (ids.join(after, "film_id", "left").join(present, "film_id", "left")
+               .select(*IMAGE_COLS, F.col("_present").isNull().alias("deleted")))
+    merge_by_key(path, upserts, "film_id", buckets, staging)
+    return read_mirror(spark, path)
+
+
+def read_mirror(spark: SparkSession, path: str) -> DataFrame:
+    """The live rows of a stored mirror."""
+    return spark.read.parquet(path).where(~F.col("deleted")).select(*IMAGE_COLS)
+
+
 # ---------------------------------------------------------------- other feed jobs
 
 def build_changed_film_rows(film_changes: DataFrame) -> DataFrame:
@@ -236,11 +285,16 @@ def build_film_delete_blockers(film_changes: DataFrame, inventory: DataFrame,
 # ---------------------------------------------------------------- runners
 
 def sync_film_text(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply the change feed to the current films and replace the stored mirror."""
+    """Store the mirror of the current films under ``target`` (unless one is already
+    stored there) and merge the change feed into it."""
     s = RentalSource(spark, source)
-    path = target or fresh_location(spark, "film-text")
-    build_sync_film_text(s.film, s.film_changes).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    root = target or fresh_location(spark, "film-text")
+    path = f"{root}/mirror"
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        store_mirror(s.film, path)
+    return merge_into_mirror(path, s.film_changes, f"{root}/staging")
 
 
 def changed_film_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -21,7 +21,7 @@ from reelhouse.plans import features, warehouse
 from reelhouse.schema import SOURCE_SCHEMAS
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
-from reelhouse.sources.files import read_csv, write_csv
+from reelhouse.sources.files import merge_by_key, read_csv, store_bucketed, write_csv
 
 # The source columns each warehouse job needs, per source table.
 BRONZE_COLUMNS: dict[str, list[str]] = {
@@ -113,35 +113,6 @@ def csv_round_trip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
 
 # ---------------------------------------------------------------- merges
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-
-
-def store_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Store a keyed table partitioned by a hash bucket of its key, replacing it."""
-    with_bucket(df, key, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
-
-
-def merge_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                 buckets: int, staging: str) -> DataFrame:
-    """Upsert ``updates`` into the bucketed table at ``path``: rows with a known key are
-    replaced, new keys are inserted, nothing is deleted.
-
-    Only the buckets holding an updated key are read and rewritten (dynamic partition
-    overwrite); the merged buckets are staged first, so the table is never read and
-    overwritten by the same job.
-    """
-    upd = with_bucket(updates, key, buckets)
-    touched = upd.select("bucket").distinct()
-    current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-    kept = current.join(upd.select(key), key, "left_anti")
-    merged = kept.unionByName(upd.select(*kept.columns))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path)
-
-
 def incremental_sales(spark: SparkSession, source: str, target: str,
                       cutoff: dt.datetime = dt.datetime(2025, 7, 1),
                       buckets: int = 64) -> DataFrame:
@@ -155,7 +126,7 @@ def incremental_sales(spark: SparkSession, source: str, target: str,
     store_bucketed(warehouse.build_sales_fact(older, s.rental, s.inventory), path, "payment_id",
                    buckets)
     changes = warehouse.build_sales_fact(newer, s.rental, s.inventory)
-    merged = merge_by_key(spark, path, changes, "payment_id", buckets, f"{target}/_staging")
+    merged = merge_by_key(path, changes, "payment_id", buckets, f"{target}/_staging")
     return merged.select("payment_id", "customer_id", "staff_id", "film_id", "store_id", "amount")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV settings that keep a value exactly: a NULL is written as the \N marker so that it
@@ -52,3 +53,34 @@ def read_jdbc(spark: SparkSession, url: str, table: str, key: str, lower: int, u
     return spark.read.jdbc(url=url, table=table, column=key, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions,
                            properties=properties or {})
+
+
+def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Add ``bucket``: a stable hash bucket of ``key``."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+
+
+def store_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Store a keyed table partitioned by a hash bucket of its key, replacing it."""
+    with_bucket(df, key, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def merge_by_key(path: str, updates: DataFrame, key: str, buckets: int,
+                 staging: str) -> DataFrame:
+    """Upsert ``updates`` into the bucketed table at ``path``: rows with a known key are
+    replaced, new keys are inserted, nothing is deleted (deletes are tombstone rows).
+
+    Only the buckets holding an updated key are read and rewritten (dynamic partition
+    overwrite); the merged buckets are staged first, so the table is never read and
+    overwritten by the same job.
+    """
+    spark = updates.sparkSession
+    upd = with_bucket(updates, key, buckets)
+    touched = upd.select("bucket").distinct()
+    current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+    kept = current.join(upd.select(key), key, "left_anti")
+    merged = kept.unionByName(upd.select(*kept.columns))
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    return spark.read.parquet(path)
