@@ -91,10 +91,12 @@ def settle_moves(touches: DataFrame) -> DataFrame:
     some move take part.
     """
     spark = touches.sparkSession
+    settled = spark.createDataFrame([], "seq long, effective boolean")
+    if touches.where(F.col("kind") == "OUT").isEmpty():
+        return settled
     ensure_checkpoint_dir(spark)
     sources = touches.where(F.col("kind") == "OUT").select("key").distinct()
     relevant = touches.join(sources, "key", "left_semi").checkpoint()
-    settled = spark.createDataFrame([], "seq long, effective boolean")
     pending = relevant.where(F.col("kind") == "OUT").count()
     while pending:
         marked = (relevant.join(settled.withColumnRenamed("effective", "_eff"), "seq", "left")

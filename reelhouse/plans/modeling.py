@@ -338,6 +338,19 @@ def with_vector(frame: DataFrame, features: list[str] = MODEL_FEATURES) -> DataF
     return frame.withColumn("features", array_to_vector(F.array(*[F.col(c) for c in features])))
 
 
+# Rows per partition of a model's training input: enough work per task that iterative
+# fits are not dominated by task scheduling, small enough to spread large inputs.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def in_fixed_order(frame: DataFrame, rows: int) -> DataFrame:
+    """Rows hash-partitioned by film_id into a number of partitions fixed by the row
+    count, and sorted in each, so seeded sampling inside a fit sees the same rows in the
+    same order on every run, whatever order a shuffle delivered them in."""
+    parts = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+    return frame.repartition(parts, KEY).sortWithinPartitions(KEY)
+
+
 def fit_random_forest(train: DataFrame, seed: int = 38, num_trees: int = 100,
                       max_depth: int = 30) -> RandomForestClassificationModel:
     """100 trees, Gini impurity, sqrt(p) features per split, bootstrap samples, deep trees."""
@@ -345,7 +358,7 @@ def fit_random_forest(train: DataFrame, seed: int = 38, num_trees: int = 100,
                                 numTrees=num_trees, impurity="gini",
                                 featureSubsetStrategy="sqrt", bootstrap=True,
                                 maxDepth=max_depth, seed=seed)
-    return rf.fit(with_vector(train))
+    return rf.fit(in_fixed_order(with_vector(train), train.count()))
 
 
 class FourierFeatures:
@@ -403,7 +416,8 @@ def fit_rbf_svm(train: DataFrame, c: float = 1.0, seed: int = 42,
     svc = LinearSVC(featuresCol="features", labelCol="label_index", regParam=1.0 / (c * max(n, 1)),
                     standardization=False, maxIter=100)
     # The Fourier rows are materialised once; every one-vs-rest fit re-reads them.
-    rows = fourier.transform(train).select("features", "label_index").checkpoint()
+    rows = (in_fixed_order(fourier.transform(train), n).select("features", "label_index")
+            .checkpoint())
     model = OneVsRest(classifier=svc, featuresCol="features", labelCol="label_index",
                       parallelism=4).fit(rows)
     return fourier, model
@@ -597,14 +611,16 @@ def train_rating_classifiers(spark: SparkSession, source: str,
     wf = RatingWorkflow(spark, source)
     forest, forest_pred = wf.forest()
     svm, svm_pred = wf.svm()
-    save_models(spark, wf, forest, svm, model_location or fresh_location(spark, "rating-models"))
+    location = model_location or fresh_location(spark, "rating-models")
+    save_models(spark, wf, forest, svm, location)
     reports = [build_classification_report(pred).select(F.lit(name).alias("model"), "*")
                for name, pred in (("random_forest", forest_pred), ("knn", wf.knn()),
                                   ("rbf_svm", svm_pred))]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    return out
+    out.write.mode("overwrite").parquet(f"{location}/reports")
+    return spark.read.parquet(f"{location}/reports")
 
 
 def persist_models(spark: SparkSession, source: str, model_location: str | None = None) -> DataFrame:
