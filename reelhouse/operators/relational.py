@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,33 @@ def payments_by_rental(payment: DataFrame, columns: Sequence[str]) -> DataFrame:
             .dropDuplicates(["rental_id", "payment_id"]))
 
 
+# Payments without a rental are spread over this many join keys.
+NULL_RENTAL_SALT = 1024
+
+
+def payments_keyed_by_rental(payment: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct payments (all of them) with a join key ``_rk`` for the rental side.
+
+    ``_rk`` is (rental_id IS NULL, rental_id or a salt taken from payment_id): payments
+    that name a rental carry their rental_id, the others are spread over many keys that
+    never match a rental, so they neither gather in one partition nor need a second
+    scan. Copies of a payment share their key, so de-duplication runs inside the same
+    hash partitioning that the join then reuses: one scan and one shuffle of payments.
+    """
+    cols = list(dict.fromkeys(["payment_id", "rental_id", *columns]))
+    salt = F.pmod(F.xxhash64("payment_id"), F.lit(NULL_RENTAL_SALT))
+    return (payment.select(*cols)
+            .withColumn("_rk", F.struct(F.col("rental_id").isNull().alias("unlinked"),
+                                        F.coalesce(F.col("rental_id"), salt).alias("id")))
+            .repartition("_rk")
+            .dropDuplicates(["_rk", "payment_id"]))
+
+
+def rental_key(rental_id: str = "rental_id") -> Column:
+    """The ``_rk`` join key of a rental row, matching ``payments_keyed_by_rental``."""
+    return F.struct(F.lit(False).alias("unlinked"), F.col(rental_id).alias("id")).alias("_rk")
+
+
 def stack_by_name(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name, filling columns a frame lacks with NULL."""
     out = frames[0]

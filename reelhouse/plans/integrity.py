@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.schema import (FOREIGN_KEYS, KEYS, MAX_LENGTHS, NON_NEGATIVE, NOT_NULL, RATINGS,
                               SPECIAL_FEATURES, SOURCE_SCHEMAS)
-from reelhouse.operators import payments_by_rental
+from reelhouse.operators import payments_keyed_by_rental, rental_key
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
 from reelhouse.sources.tables import read_source
@@ -161,17 +161,14 @@ def build_detach_orphan_payments(payment: DataFrame, rental: DataFrame) -> DataF
     """Distinct payments with rental_id set to NULL where that rental does not exist.
 
     This is what deleting a rental does to its payments under the declared rule
-    (the reference is set to NULL, the payment is kept). Only payments that name a
-    rental take part in the join; the others pass straight through.
+    (the reference is set to NULL, the payment is kept). One scan and one shuffle of
+    payments; those without a rental are spread over many join keys.
     """
     cols = payment.columns
-    linked = payments_by_rental(payment, cols)
-    known = rental.select("rental_id").distinct().withColumn("_known", F.lit(True))
-    kept = (linked.join(known, "rental_id", "left")
+    known = rental.select(rental_key(), F.lit(True).alias("_known")).dropDuplicates(["_rk"])
+    return (payments_keyed_by_rental(payment, cols).join(known, "_rk", "left")
             .withColumn("rental_id", F.when(F.col("_known"), F.col("rental_id")))
             .select(*cols))
-    free = payment.where(F.col("rental_id").isNull()).dropDuplicates(["payment_id"]).select(*cols)
-    return kept.unionByName(free)
 
 
 def build_dedup_payments(payment: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import place_label
-from reelhouse.operators import distinct_payments, payments_by_rental, stack_by_name
+from reelhouse.operators import payments_keyed_by_rental, rental_key, stack_by_name
 from reelhouse.sources import RentalSource
 
 
@@ -75,21 +75,17 @@ def build_sales_fact(payment: DataFrame, rental: DataFrame, inventory: DataFrame
     payment has no rental, the rental is unknown, or its copy is unknown. ``extra`` adds
     payment_date, rental_date or return_date for the dated facts.
 
-    Payments without a rental skip the join: however many there are, they never pile
-    up in the one join partition that a NULL key would hash to.
+    Payments are scanned and shuffled once; those without a rental are spread over
+    many join keys, so however many there are they never pile up in one partition.
     """
     pay_cols = ["payment_id", "customer_id", "staff_id", "rental_id", "amount"]
     if "payment_date" in extra:
         pay_cols.append("payment_date")
     rent_extra = [c for c in extra if c in ("rental_date", "return_date")]
-    copies = rented_copies(rental, inventory).select("rental_id", "film_id", "store_id", *rent_extra)
+    copies = (rented_copies(rental, inventory)
+              .select(rental_key(), "film_id", "store_id", *rent_extra))
     out_cols = ["payment_id", "customer_id", "staff_id", "film_id", "store_id", "amount", *extra]
-    linked = payments_by_rental(payment, pay_cols).join(copies, "rental_id", "left")
-    unlinked = (distinct_payments(payment.where(F.col("rental_id").isNull()), pay_cols)
-                .select(*pay_cols, F.lit(None).cast("long").alias("film_id"),
-                        F.lit(None).cast("long").alias("store_id"),
-                        *[F.lit(None).cast("timestamp_ntz").alias(c) for c in rent_extra]))
-    return linked.select(*out_cols).unionByName(unlinked.select(*out_cols))
+    return payments_keyed_by_rental(payment, pay_cols).join(copies, "_rk", "left").select(*out_cols)
 
 
 SUMMARY_KEYS = ["customer_id", "staff_id", "film_id", "store_id"]
