@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. Adaptive execution re-plans joins from runtime sizes
 # (broadcasting a side only once its measured size is under the threshold), coalesces
 # small shuffle partitions and splits skewed ones; the session zone is pinned so that
-# timestamp_ntz arithmetic never depends on the machine.
+# timestamp_ntz arithmetic never depends on the machine. Streaming state (the payment ids
+# already seen) lives in RocksDB, so it can outgrow executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
