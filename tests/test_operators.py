@@ -41,7 +41,7 @@ def test_running_max_before_and_row_index(spark):
                                                           num_buckets=3).collect()}
     assert got == {(1, 1): None, (1, 2): None, (1, 3): 5, (1, 4): 5, (2, 1): None}
     idx = with_row_index(spark.range(0, 50).withColumnRenamed("id", "k"), ["k"]).collect()
-    assert sorted((r.index, r.k) for r in idx) == [(i, i) for i in range(50)]
+    assert sorted((r["index"], r.k) for r in idx) == [(i, i) for i in range(50)]
 
 
 def test_column_helpers(spark):
