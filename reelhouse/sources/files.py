@@ -71,16 +71,23 @@ def merge_by_key(path: str, updates: DataFrame, key: str, buckets: int,
     replaced, new keys are inserted, nothing is deleted (deletes are tombstone rows).
 
     Only the buckets holding an updated key are read and rewritten (dynamic partition
-    overwrite); the merged buckets are staged first, so the table is never read and
-    overwritten by the same job.
+    overwrite). The updates are staged once, so they are computed once however often
+    the merge reads them; the merged buckets are staged too, so the table is never read
+    and overwritten by the same job.
     """
     spark = updates.sparkSession
-    upd = with_bucket(updates, key, buckets)
-    touched = upd.select("bucket").distinct()
-    current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+    with_bucket(updates, key, buckets).write.mode("overwrite").parquet(f"{staging}/updates")
+    upd = spark.read.parquet(f"{staging}/updates")
+    # At most ``buckets`` distinct values, so they can be brought to the driver: as a
+    # literal partition filter they limit the scan to the touched bucket folders (a
+    # semi join with the updates would not prune partitions at the scan).
+    touched = sorted(r.bucket for r in upd.select("bucket").distinct().collect())
+    if not touched:
+        return spark.read.parquet(path)
+    current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
     kept = current.join(upd.select(key), key, "left_anti")
     merged = kept.unionByName(upd.select(*kept.columns))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/merged")
+    (spark.read.parquet(f"{staging}/merged").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
     return spark.read.parquet(path)
