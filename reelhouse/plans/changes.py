@@ -155,6 +155,49 @@ def touched_ids(film_changes: DataFrame) -> DataFrame:
     return new_ids.unionByName(old_ids).distinct()
 
 
+def _move_edges(film_changes: DataFrame) -> DataFrame:
+    """(a, b): both directions of every key move (an update whose id changes)."""
+    ev = distinct_events(film_changes)
+    moves = ev.where((F.col("op") == "U") & F.col("old.film_id").isNotNull()
+                     & F.col("new.film_id").isNotNull()
+                     & (F.col("old.film_id") != F.col("new.film_id")))
+    forward = moves.select(F.col("old.film_id").alias("a"), F.col("new.film_id").alias("b"))
+    return forward.unionByName(forward.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+
+
+def linked_ids(film_changes: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``seeds`` (film_id) and every id joined to them by a chain of key moves in the feed.
+
+    An id's final row depends only on its own events and, through a move into it, on
+    the history of the move's source; so replaying the feed for this closed set of ids
+    from their starting rows gives their exact final rows, and no id outside the set
+    can change. The set grows one move step per round (a breadth-first search, each
+    round checkpointed below the shared folder) until it stops growing.
+    """
+    spark = seeds.sparkSession
+    ensure_checkpoint_dir(spark)
+    edges = _move_edges(film_changes).checkpoint()
+    ids = seeds.select("film_id").distinct().checkpoint()
+    size = ids.count()
+    while True:
+        reached = edges.join(ids.withColumnRenamed("film_id", "a"), "a", "left_semi")
+        grown = ids.unionByName(reached.select(F.col("b").alias("film_id"))).distinct().checkpoint()
+        new_size = grown.count()
+        if new_size == size:
+            return grown
+        ids, size = grown, new_size
+
+
+def events_touching(film_changes: DataFrame, ids: DataFrame) -> DataFrame:
+    """Distinct events whose old or new image names one of ``ids``."""
+    ev = distinct_events(film_changes)
+    keyed = ev.select("seq", F.explode(F.array_compact(F.array(F.col("old.film_id"),
+                                                               F.col("new.film_id"))))
+                      .alias("film_id"))
+    seqs = keyed.join(ids, "film_id", "left_semi").select("seq").distinct()
+    return ev.join(seqs, "seq", "left_semi")
+
+
 MIRROR_BUCKETS = 64
 
 

@@ -7,9 +7,10 @@ kept as tombstones) with ``foreachBatch``:
   next to the mirror, one folder per batch id;
 * if every new seq is larger than every seq already applied (the common case), only the
   ids the new events touch are recomputed, from their stored rows, and upserted;
-* if a late event arrives with a smaller seq, the ids touched by the whole log are
-  recomputed from the starting films and the whole log, so the result never depends
-  on how the feed was cut into batches.
+* if a late event arrives with a smaller seq, the ids it touches and every id linked
+  to them by a chain of key moves are recomputed from their starting rows and the
+  events of the whole log that name them; other ids cannot change. The result never
+  depends on how the feed was cut into batches.
 
 Before a batch changes the mirror, the rows it will read are saved under the batch id;
 a batch replayed after a failure reads those saved rows, so it writes the same upserts.
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.plans.changes import (IMAGE_COLS, MIRROR_BUCKETS, apply_changes, distinct_events,
-                                     read_mirror, store_mirror, touched_ids)
+                                     events_touching, linked_ids, read_mirror, store_mirror,
+                                     touched_ids)
 from reelhouse.schema import SOURCE_SCHEMAS
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
@@ -78,8 +80,9 @@ class FilmTextMirror:
                  .write.mode("overwrite").parquet(saved))
             before = spark.read.parquet(saved)
         else:
-            events = earlier.unionByName(fresh.select(*earlier.columns))
-            ids = touched_ids(events)
+            log_so_far = earlier.unionByName(fresh.select(*earlier.columns))
+            ids = linked_ids(log_so_far, touched_ids(fresh))
+            events = events_touching(log_so_far, ids)
             before = spark.read.parquet(f"{self.root}/start").join(ids, "film_id", "left_semi")
         after = apply_changes(before, events)
         present = after.select("film_id", F.lit(True).alias("_present"))

@@ -96,3 +96,47 @@ def test_move_needs_an_existing_source(spark):
     feed = spark.createDataFrame(rows, S["film_changes"])
     got = sorted(tuple(r) for r in C.build_sync_film_text(film, feed).collect())
     assert got == [(3, "A2", None)]
+
+
+def _replay_linked(spark, film, feed, late):
+    """Rows of the ids linked to ``late`` events, replayed from their starting rows."""
+    ids = C.linked_ids(feed, C.touched_ids(late))
+    start = film.select(*C.IMAGE_COLS).join(ids, "film_id", "left_semi")
+    after = C.apply_changes(start, C.events_touching(feed, ids))
+    return ids, after
+
+
+def test_linked_ids_follow_move_chains(spark):
+    from reelhouse.schema import SOURCE_SCHEMAS as S
+    t = dt.datetime(2025, 1, 1)
+    film = spark.createDataFrame([(1, "A", "a"), (7, "G", "g"), (9, "I", None)],
+                                 "film_id long, title string, description string")
+    img = lambda i, ti, d: {"film_id": i, "title": ti, "description": d}
+    # Made-up feed for the test: 1 moves to 2 and 2 to 3; 7 and 9 are never linked to them.
+    rows = [
+        (1, "U", t, img(1, "A", "a"), img(2, "A", "a")),
+        (2, "U", t, img(2, "A", "a"), img(3, "A3", "a")),
+        (3, "U", t, img(7, "G", "g"), img(7, "G2", "g")),
+        (4, "D", t, img(9, "I", None), None),
+        (5, "U", t, img(3, "A3", "a"), img(3, "A4", None)),
+    ]
+    feed = spark.createDataFrame(rows, S["film_changes"])
+    late = feed.where("seq = 1")
+    ids, after = _replay_linked(spark, film, feed, late)
+    assert sorted(r.film_id for r in ids.collect()) == [1, 2, 3]
+    assert sorted(tuple(r) for r in after.collect()) == [(3, "A4", None)]
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_linked_replay_equals_whole_feed(spark, request, folder_fixture):
+    from pyspark.sql import functions as F
+    folder = request.getfixturevalue(folder_fixture)
+    film = spark.read.parquet(f"{folder}/film.parquet")
+    feed = spark.read.parquet(f"{folder}/film_changes.parquet")
+    whole = C.build_sync_film_text(film, feed)
+    late = feed.where(F.pmod(F.col("seq"), F.lit(7)) == 3)
+    ids, after = _replay_linked(spark, film, feed, late)
+    want = sorted(tuple(r) for r in whole.join(ids, "film_id", "left_semi").collect())
+    got = sorted(tuple(r) for r in after.join(ids, "film_id", "left_semi").collect())
+    assert got == want
+    assert len(got) > 0
