@@ -23,8 +23,10 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
+    # spark.checkpoint.dir is a core setting that a running session cannot change, so
+    # when the cluster names none the context's checkpoint folder is set instead.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
