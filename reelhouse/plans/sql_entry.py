@@ -9,6 +9,8 @@ called on every row of a large table still runs as one set-based plan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +102,47 @@ def report_views(s: RentalSource) -> dict[str, DataFrame]:
     }
 
 
+def _probes(view_names: list[str]) -> dict[tuple[str, str], str]:
+    """A query per registered name that calls it over the whole source tables: views are
+    read in full, scalar functions run on every key, table functions run unfiltered."""
+    cutoff = routines.DEFAULT_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")
+    rewards_day = routines.DEFAULT_REWARDS_DATE.isoformat()
+    probes = {(name, "view"): f"SELECT * FROM {name}" for name in view_names}
+    probes.update({
+        ("get_customer_balance", "scalar"):
+            f"SELECT get_customer_balance(customer_id, TIMESTAMP_NTZ '{cutoff}') FROM src_renter",
+        ("inventory_held_by_customer", "scalar"):
+            "SELECT inventory_held_by_customer(inventory_id) FROM src_inventory",
+        ("inventory_in_stock", "scalar"):
+            "SELECT inventory_in_stock(inventory_id) FROM src_inventory",
+        ("rewards_report", "table"):
+            f"SELECT * FROM rewards_report(3, 20.00, DATE '{rewards_day}')",
+        ("film_in_stock", "table"): "SELECT * FROM film_in_stock(NULL, NULL)",
+        ("film_not_in_stock", "table"): "SELECT * FROM film_not_in_stock(NULL, NULL)",
+    })
+    return probes
+
+
+def _answered(spark: SparkSession, name: str, kind: str, probe: str) -> DataFrame:
+    """One (name, kind) row, produced by evaluating ``probe`` in full.
+
+    A digest of every result value is aggregated next to the row count, so column
+    pruning cannot skip the function calls or report columns. The row is kept when the
+    two agree (no rows and no digest, or rows and a digest), which they always do.
+    """
+    answer = spark.sql(probe)
+    digest = F.xxhash64(*[F.col(c) for c in answer.columns])
+    return (answer.agg(F.count(F.lit(1)).alias("_rows"), F.max(digest).alias("_digest"))
+            .where((F.col("_rows") == 0) == F.col("_digest").isNull())
+            .select(F.lit(name).alias("name"), F.lit(kind).alias("kind")))
+
+
 def register_entry_points(spark: SparkSession, source: str) -> DataFrame:
     """Register source views (``src_*``), report views and SQL functions; list them.
 
     Returns one row per registered report view or function: name and kind
-    ('view', 'scalar' or 'table').
+    ('view', 'scalar' or 'table'). Each row comes from calling that entry point over the
+    whole source tables, so the list confirms that every name resolves and runs.
     """
     s = RentalSource(spark, source)
     for name in SOURCE_SCHEMAS:
@@ -115,17 +153,14 @@ def register_entry_points(spark: SparkSession, source: str) -> DataFrame:
     routines.open_rentals(s.rental).createOrReplaceTempView("src_open_rental")
     monthly_purchases(s.payment).createOrReplaceTempView("src_monthly_purchases")
     routines.build_inventory_in_stock(s.inventory, s.rental).createOrReplaceTempView("src_stock")
-    names = []
-    for name, view in report_views(s).items():
+    views = report_views(s)
+    for name, view in views.items():
         view.createOrReplaceTempView(name)
-        names.append((name, "view"))
-    for name, ddl in SCALAR_FUNCTIONS.items():
-        spark.sql(ddl)
-        names.append((name, "scalar"))
-    for name, ddl in TABLE_FUNCTIONS.items():
+    for ddl in [*SCALAR_FUNCTIONS.values(), *TABLE_FUNCTIONS.values()]:
         spark.sql(ddl)
-        names.append((name, "table"))
-    return spark.createDataFrame(names, "name string, kind string")
+    answers = [_answered(spark, name, kind, probe)
+               for (name, kind), probe in _probes(list(views)).items()]
+    return reduce(DataFrame.unionByName, answers)
 
 
 def register_sql_entry_points(spark: SparkSession, source: str) -> DataFrame:

@@ -10,6 +10,12 @@ def test_registers_every_entry_point(spark, sf001):
     assert ("film_list", "view") in rows and ("get_customer_balance", "scalar") in rows
     assert ("rewards_report", "table") in rows
     assert len(rows) == 14
+    views = {"customer_list", "staff_list", "film_list", "film_list_proper_case", "sales_by_store",
+             "sales_by_film_category", "actor_info", "revenue_by_store"}
+    assert {n for n, k in rows if k == "view"} == views
+    assert {n for n, k in rows if k == "scalar"} == {"get_customer_balance",
+                                                     "inventory_held_by_customer",
+                                                     "inventory_in_stock"}
 
 
 def test_views_and_functions_answer_like_the_jobs(spark, sf001):
