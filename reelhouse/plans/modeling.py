@@ -22,7 +22,7 @@ from reelhouse.operators.ranking import rank_within
 from reelhouse.plans.features import ML_FACT_SQL as _ML_FACT_SQL
 from reelhouse.plans.features import ml_fact_from_source
 from reelhouse.schema import MODEL_FEATURES
-from reelhouse.session import fresh_location
+from reelhouse.session import ensure_checkpoint_dir, fresh_location
 
 LABEL = "rating"
 KEY = "film_id"
@@ -201,6 +201,30 @@ def _projection(u: np.ndarray, features: list[str], prefix: str = "") -> Column:
     return sum((F.col(f"{prefix}{c}") * F.lit(float(w)) for c, w in zip(features, u)), F.lit(0.0))
 
 
+def thin_duplicates(train: DataFrame, k: int, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """At most ``k`` training rows per distinct feature vector: those with the smallest
+    film_ids.
+
+    Identical vectors are equally far from every test row and ties go to the smaller
+    film_id, so no other copy can ever be among the k nearest: the search stays exact,
+    and a vector repeated on a third of all rows no longer fills one cell or bucket.
+    When some vector has more than k copies, the k smallest ids are picked in k rounds
+    of a grouped minimum (combined map-side, so a repeated vector is never gathered in
+    one task), each round checkpointed below the shared folder.
+    """
+    copies = train.groupBy(*features).agg(F.count("*").alias("_copies"))
+    if copies.where(F.col("_copies") > k).isEmpty():
+        return train
+    ensure_checkpoint_dir(train.sparkSession)
+    rest = train.select(KEY, *features)
+    picked = None
+    for _ in range(k):
+        firsts = rest.groupBy(*features).agg(F.min(KEY).alias(KEY)).select(KEY).checkpoint()
+        picked = firsts if picked is None else picked.unionByName(firsts)
+        rest = rest.join(firsts, KEY, "left_anti").checkpoint()
+    return train.join(picked, KEY, "left_semi")
+
+
 def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 5,
                        features: list[str] = MODEL_FEATURES, axes: int = 3,
                        rows_per_cell: int = 16) -> DataFrame:
@@ -215,6 +239,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 5,
     meet the box of half-width r is scored exactly. All joins are equi-joins on cell
     coordinates, never a cross product; a test row expands to the cells of its own box.
     """
+    train = thin_duplicates(train, k, features)
     dirs = principal_axes(train, features, axes)
     m = len(dirs)
     tr = train.select(F.col(KEY).alias("n_id"), F.col(LABEL).alias("n_rating"),
@@ -313,6 +338,7 @@ def approx_knn_predict(train: DataFrame, test: DataFrame, k: int = 5, tables: in
                 for j in range(and_k)]).alias("h"))
             for t in range(tables)])
 
+    train = thin_duplicates(train, k)
     tr = train.select(F.col(KEY).alias("n_id"), F.col(LABEL).alias("n_rating"),
                       *[F.col(c).alias(f"n_{c}") for c in MODEL_FEATURES])
     tr_h = tr.select("*", F.explode(hashes("n_")).alias("hb"))
@@ -495,7 +521,6 @@ class RatingWorkflow:
     """
 
     def __init__(self, spark: SparkSession, source: str):
-        from reelhouse.session import ensure_checkpoint_dir
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.frame = build_training_frame(ml_fact_from_source(spark, source)).checkpoint()

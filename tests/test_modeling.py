@@ -96,3 +96,25 @@ def test_scaler_examples(spark):
     stats = M.fit_scaler(frame, ["a", "b"])
     rows = sorted(M.apply_scaler(frame, stats).collect())
     assert [(r.a, r.b) for r in rows] == [(-1.0, 0.0), (1.0, 0.0)]
+
+
+def test_neighbours_with_repeated_vectors_match_brute_force(spark):
+    import itertools
+    import math
+    features = M.MODEL_FEATURES
+    # Made-up rows for the test: vector A repeated on 40 rows, B on 7, and distinct rows.
+    a, b = [1.0] * len(features), [2.0] + [1.0] * (len(features) - 1)
+    train = [(i, "G" if i % 2 else "PG", *a) for i in range(100, 140)]
+    train += [(i, "R", *b) for i in range(20, 27)]
+    train += [(i, "NC-17", *[float(i % 5 + j) for j in range(len(features))]) for i in range(50, 60)]
+    test = [(1, "G", *a), (2, "PG", *[1.5] + [1.0] * (len(features) - 1)),
+            (3, "R", *[3.0] * len(features))]
+    schema = "film_id long, rating string, " + ", ".join(f"{c} double" for c in features)
+    tr, te = spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
+    assert M.thin_duplicates(tr, 5).count() == 5 + 5 + 10
+    got = {(r.film_id, r.rank): r.n_id for r in M.nearest_neighbours(tr, te, 5).collect()}
+    want = {}
+    for t in test:
+        order = sorted(train, key=lambda r: (math.dist(t[2:], r[2:]), r[0]))
+        want.update({(t[0], rank + 1): r[0] for rank, r in zip(itertools.count(), order[:5])})
+    assert got == want
