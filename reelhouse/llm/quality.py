@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.text import SPACES, read_table, word_array
+from reelhouse.llm.text import SPACES, broadcast_if_small, read_table, word_array, word_windows
 from reelhouse.session import ensure_checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
@@ -48,10 +48,9 @@ def measure(documents: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"))
     n = F.size("words")
     # (hash, position) of each window of three, sorted so that equal windows are neighbours.
-    rows = rows.withColumn("windows", F.when(n >= 3, F.sort_array(F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))), lambda i: F.struct(
-            F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("h"),
-            i.alias("i"))))))
+    rows = rows.withColumn("windows", F.sort_array(F.transform(
+        F.slice(word_windows(F.col("words"), 3), 1, F.greatest(n - 2, F.lit(0))),
+        lambda w, i: F.struct(F.xxhash64(w).alias("h"), i.alias("i")))))
     windows = F.col("windows")
     same = lambda w, k: w["h"] == F.get(windows, k)["h"]
     rows = rows.withColumn("starts", F.array_sort(F.transform(
@@ -108,10 +107,7 @@ def judge(documents: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(documents.sparkSession)
     measured = measure(documents).checkpoint()
-    ranges = usual_ranges(measured).checkpoint()
-    if ranges.count() <= FEW_GROUPS:
-        ranges = F.broadcast(ranges)
-    ranges = ranges.withColumnsRenamed({"lang": "range_lang", "source": "range_source"})
+    ranges = broadcast_if_small(usual_ranges(measured).checkpoint(), FEW_GROUPS).withColumnsRenamed({"lang": "range_lang", "source": "range_source"})
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     usual = F.lit(True)

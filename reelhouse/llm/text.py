@@ -47,3 +47,16 @@ def word_array(text: Column) -> Column:
     for space in SPACES[1:]:  # replace() searches bytes; translate() looks up each character
         text = F.replace(text, F.lit(space), F.lit(" "))
     return F.filter(F.split(text, " "), lambda w: w != "")
+
+
+def word_windows(words: Column, size: int) -> Column:
+    """All windows of ``size`` neighbouring words, as structs; the last ones are filled up
+    with NULLs. Much cheaper than fetching words by position."""
+    return F.arrays_zip(words, *[F.slice(words, k + 1, F.greatest(F.size(words), F.lit(1)))
+                                 for k in range(1, size)])
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a stored table of short rows for broadcasting if it has at most ``most_rows``;
+    a larger one is joined by a shuffle."""
+    return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
