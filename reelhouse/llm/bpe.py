@@ -59,32 +59,43 @@ def pack_vocabulary(path: str) -> bytes:
     return zlib.compress(json.dumps([ranks, special]).encode())
 
 
-@functools.lru_cache(maxsize=2)
-def encoding(packed: bytes) -> tiktoken.Encoding:
-    """The encoder for a packed vocabulary, built once in each Python worker."""
-    ranks, special = json.loads(zlib.decompress(packed))
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens=special,
-                             mergeable_ranks={base64.b64decode(t): i for t, i in ranks.items()})
+class Codec:
+    """Encoder and decoder of texts that are short enough to be handled in one go."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, special_tokens=special,
+                                     mergeable_ranks=ranks)
+        self.special = list(special)
+        self.size = self.bpe.n_vocab
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.bpe.encode_to_numpy(text, allowed_special="all")
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self.bpe.decode_bytes(ids.tolist())
 
-def encode_leaf(codec: tiktoken.Encoding, text: str) -> np.ndarray:
-    return codec.encode_to_numpy(text, allowed_special="all")
+
+@functools.lru_cache(maxsize=2)
+def encoding(packed: bytes) -> Codec:
+    """The codec for a packed vocabulary, built once in each Python worker."""
+    ranks, special = json.loads(zlib.decompress(packed))
+    return Codec({base64.b64decode(t): i for t, i in ranks.items()}, special)
 
 
-def cut_point(codec: tiktoken.Encoding, text: str, middle: int, reach: int) -> int:
+def cut_point(codec: Codec, text: str, middle: int, reach: int) -> int:
     """Where to cut a text near ``middle``: before white space that follows other text, a
     place where encoding always splits, or else anywhere but inside a special token."""
     for at in range(middle, max(1, middle - reach), -1):
         if text[at] in WHITE_SPACE and text[at - 1] not in WHITE_SPACE:
             return at
-    for token in codec.special_tokens_set:
+    for token in codec.special:
         begin = text.find(token, max(0, middle - len(token) + 1), middle + len(token) - 1)
         if 0 < begin < middle:
             return begin
     return middle
 
 
-def join_ids(codec: tiktoken.Encoding, left: str, left_ids: np.ndarray,
+def join_ids(codec: Codec, left: str, left_ids: np.ndarray,
              right: str, right_ids: np.ndarray) -> np.ndarray:
     """Ids of ``left + right`` from the ids of both parts."""
     if not left or not right or (right[0] in WHITE_SPACE and left[-1] not in WHITE_SPACE):
@@ -92,8 +103,8 @@ def join_ids(codec: tiktoken.Encoding, left: str, left_ids: np.ndarray,
     width = FIRST_WINDOW
     while width < max(len(left_ids), len(right_ids)):
         # Whole tokens on both sides; a window may not begin or end inside a character.
-        before = codec.decode_bytes(left_ids[-width:].tolist())
-        after = codec.decode_bytes(right_ids[:width].tolist())
+        before = codec.decode(left_ids[-width:])
+        after = codec.decode(right_ids[:width])
         from_start, to_end = width >= len(left_ids), width >= len(right_ids)
         try:
             window = (before + after).decode("utf-8")
@@ -103,26 +114,26 @@ def join_ids(codec: tiktoken.Encoding, left: str, left_ids: np.ndarray,
         if not to_end and window[-1] in WHITE_SPACE:  # its split depends on what follows
             width += 1
             continue
-        ids = encode_leaf(codec, window)
+        ids = codec.encode(window)
         if ((from_start or ids[0] == left_ids[-width])
                 and (to_end or ids[-1] == right_ids[width - 1])):
             return np.concatenate([left_ids[:-width] if not from_start else left_ids[:0],
                                    ids, right_ids[width:]])
         width *= 2
-    return encode_leaf(codec, left + right)
+    return codec.encode(left + right)
 
 
-def encode_text(codec: tiktoken.Encoding, text: str, leaf: int = LEAF_CHARS) -> np.ndarray:
+def encode_text(codec: Codec, text: str, leaf: int = LEAF_CHARS) -> np.ndarray:
     """Ids of a text, its halves encoded first when it is longer than ``leaf``."""
     if len(text) <= leaf:
-        return encode_leaf(codec, text)
+        return codec.encode(text)
     at = cut_point(codec, text, len(text) // 2, leaf // 4)
     left, right = text[:at], text[at:]
     return join_ids(codec, left, encode_text(codec, left, leaf),
                     right, encode_text(codec, right, leaf))
 
 
-def join_pieces(codec: tiktoken.Encoding, texts: list[str], ids: list[np.ndarray]) -> np.ndarray:
+def join_pieces(codec: Codec, texts: list[str], ids: list[np.ndarray]) -> np.ndarray:
     """Join neighbouring pieces pair by pair until one is left."""
     while len(texts) > 1:
         ids = [join_ids(codec, texts[k], ids[k], texts[k + 1], ids[k + 1])
@@ -152,8 +163,8 @@ def encode_documents(documents: DataFrame, vocabulary: bytes,
         codec = encoding(shared.value)
         for batch in small_batches(batches, "text"):
             ids = [encode_text(codec, t) for t in batch.column("text").to_pylist()]
-            kept = {n: batch.column(n) for n in batch.schema.names if n != "text" or "piece"
-                    in batch.schema.names}
+            kept = {n: batch.column(n) for n in batch.schema.names
+                    if n != "text" or "piece" in batch.schema.names}   # pieces are joined later
             yield pa.RecordBatch.from_pydict(kept | {"ids": id_lists(ids)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +215,7 @@ def decode_documents(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
             ids = batch.column("ids")
             flat, ends = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(
                 [0, *ids.value_lengths().to_pylist()])
-            texts = [codec.decode_bytes(flat[a:b].tolist()).decode("utf-8", "replace")
+            texts = [codec.decode(flat[a:b]).decode("utf-8", "replace")
                      for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": ids,
                                               "decoded": pa.array(texts, pa.string())})

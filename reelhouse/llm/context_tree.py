@@ -6,8 +6,8 @@ ones seen there. Context-tree weighting mixes the estimates of all depths by how
 each has described the training texts, so no depth has to be chosen.
 
 Counts of all byte strings of length ``DEPTH + 1`` are gathered from the whole training corpus by one
-grouped sum. The tree keeps the contexts that hold at least one ``CONTEXTS``-th of the
-corpus each, hence at most ``CONTEXTS`` per depth: its size is bounded, whatever the corpus.
+grouped sum. The tree keeps the ``NODES`` most frequent contexts: its size is bounded,
+whatever the corpus.
 
 A token baseline comes with the scores: add-one smoothed frequencies of whole words.
 """
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +27,8 @@ from reelhouse.llm.text import as_bytes, id_and_text, read_table, small_batches
 from reelhouse.session import ensure_checkpoint_dir
 
 DEPTH = 5
-CONTEXTS = 1 << 14
-BATCH_BYTES = 16 << 20
-NONE = np.uint16(0xFFFF)
+NODES = 40_000
+BATCH_BYTES = 32 << 20
 
 
 def _positions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -44,10 +44,10 @@ def byte_strings(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             data, at = _positions(as_bytes(batch.column("text")))
-            gram = np.zeros(len(data), np.int64)
-            for back in range(DEPTH + 1):
-                gram[back:] |= data[:len(data) - back].astype(np.int64) << (8 * back)
-            found, n = np.unique(gram[at], return_counts=True)
+            # Eight bytes up to each position as one number, of which the last ones count.
+            eight = np.ndarray(len(data) + 1, ">u8", bytes(8) + data.tobytes(), strides=(1,))
+            gram = eight[1:].astype(np.int64)[at] & ((1 << 8 * (DEPTH + 1)) - 1)
+            found, n = np.unique(gram, return_counts=True)
             yield pa.RecordBatch.from_pydict({"gram": found, "n": n})
 
     return (texts.select("text").mapInArrow(count, "gram bigint, n bigint")
@@ -63,7 +63,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _binary_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 decisions of a byte, from the counts of the 256 bytes."""
-    parts = [counts.reshape(len(counts), 1 << k, 2, -1).sum(-1) for k in range(8)]
+    parts = [counts.reshape(len(counts), 1 << k, 2, 128 >> k).sum(-1) for k in range(8)]
     both = np.concatenate(parts, axis=1)
     return both[..., 0], both[..., 1]
 
@@ -75,12 +75,13 @@ def _log_estimate(counts: np.ndarray) -> np.ndarray:
             - np.log(np.pi))
 
 
-def fit_tree(counts: list[np.ndarray], contexts: list[np.ndarray]) -> tuple[list, list]:
-    """The tree as tables: ``steps[d][node, byte]``, the node one byte deeper (``NONE``: not
-    in the tree), and ``scores[d][node, byte]``, log10 probabilities of the next byte.
+def fit_tree(counts: list[np.ndarray], contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The tree as two tables: ``steps[node, byte]``, the node one byte further back (0: not
+    in the tree), and ``scores[node, byte]``, log10 probabilities of the next byte.
 
     ``contexts[d]`` holds the contexts of ``d`` bytes in order, the nearest byte lowest, and
-    ``counts[d]`` how often each byte follows them.
+    ``counts[d]`` how often each byte follows them. Node 1 is the root; numbers grow with
+    the depth.
     """
     depth = len(counts) - 1
     parents = [np.zeros(0, np.int64)] + [
@@ -99,7 +100,9 @@ def fit_tree(counts: list[np.ndarray], contexts: list[np.ndarray]) -> tuple[list
         log_weighted = np.logaddexp(own, split) - np.log(2) if d < depth else own
         stays[d] = np.exp(own - np.logaddexp(own, split)).astype(np.float32)
 
-    steps, scores = [], []
+    first = np.cumsum([1, *map(len, contexts)])
+    steps = np.zeros((first[-1], 256), np.int32)
+    scores = np.zeros((first[-1], 256), np.float32)
     values = np.arange(256)
     gathered = passed = None
     for d in range(depth + 1):
@@ -109,54 +112,54 @@ def fit_tree(counts: list[np.ndarray], contexts: list[np.ndarray]) -> tuple[list
         final = above[0] + above[1] * one
         gathered = above[0] + above[1] * stays[d] * one
         passed = above[1] * (1 - stays[d])
-        table = np.zeros((len(one), 256), np.float32)
+        table = scores[first[d]:first[d + 1]]
         for k in range(8):
             node, bit = (1 << k) - 1 + (values >> (8 - k)), values >> (7 - k) & 1
             table += np.log10(np.where(bit, final[:, node], 1 - final[:, node]))
-        scores.append(table)
         if d < depth:
-            step = np.full((len(one), 256), NONE)
-            step[parents[d + 1], contexts[d + 1] >> 8 * d] = np.arange(len(contexts[d + 1]))
-            steps.append(step)
+            steps[first[d] + parents[d + 1], contexts[d + 1] >> 8 * d] = np.arange(
+                first[d + 1], first[d + 2])
     return steps, scores
 
 
-def train_tree(texts: DataFrame) -> tuple[list, list]:
+def train_tree(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Count the training texts and fit the tree; only its bounded tables reach the driver."""
     grams = byte_strings(texts).checkpoint()
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    counts, contexts = [], []
+    own = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright("gram", 8).bitwiseAND(
+        F.lit((1 << 8 * d) - 1)).alias("context")) for d in range(DEPTH + 1)])
+    contexts = (grams.select(F.explode(own).alias("c"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n")
+                .groupBy("c.depth", "c.context", "byte").agg(F.sum("n").alias("n"))
+                .groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(
+                    F.struct("byte", "n")).alias("next")).checkpoint())   # 256 bytes at most
+    # A context is never more frequent than a shorter one that ends it, so those above any
+    # count form a tree.
+    top = contexts.select("total").orderBy(F.desc("total")).limit(NODES + 1)
+    size, least = top.agg(F.count("*"), F.min("total")).first()
+    kept = contexts.where(F.col("total") > (least if size > NODES else 0))
+    table = kept.select("depth", "context", F.inline("next")).toPandas()
+    counts, known = [], []
     for d in range(DEPTH + 1):
-        context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * d) - 1))
-        rows = grams.groupBy(context.alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte")
-                             ).agg(F.sum("n").alias("n"))
-        packed = rows.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(
-            F.struct("byte", "n")).alias("next"))
-        if d:
-            packed = packed.where(F.col("total") * CONTEXTS >= total)
-        # At most CONTEXTS contexts of at most 256 bytes each.
-        table = packed.select("context", F.inline("next")).toPandas()
-        known = np.unique(table["context"].to_numpy(np.int64)) if d else np.zeros(1, np.int64)
-        matrix = np.zeros((len(known), 256))
-        matrix[np.searchsorted(known, table["context"]), table["byte"].to_numpy(np.int64)] = table["n"]
-        counts.append(matrix)
-        contexts.append(known)
-    return fit_tree(counts, contexts)
-
-
-def log_probabilities(texts: list[bytes], steps: list, scores: list) -> np.ndarray:
+        here = table[table["depth"] == d]
+        known.append(np.unique(here["context"].to_numpy(np.int64)) if d else np.zeros(1, np.int64))
+        counts.append(np.zeros((len(known[d]), 256)))
+        counts[d][np.searchsorted(known[d], here["context"]), here["byte"].to_numpy(np.int64)] = here["n"]
+    return fit_tree(counts, known)
+
+
+def log_probabilities(texts: list[bytes], steps: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """log10 probability of each text, its end included."""
+    if not texts:
+        return np.zeros(0)
     data, at = _positions(texts)
-    node = np.zeros(len(at), np.int64)
-    score = scores[0][0, data[at]]
-    live = np.arange(len(at))
-    for d, step in enumerate(steps):
-        node = step[node, data[at[live] - 1 - d]]
-        known = node != NONE
-        live, node = live[known], node[known].astype(np.int64)
-        score[live] = scores[d + 1][node, data[at[live]]]
+    data = data.astype(np.int32)
+    node = longest = np.ones(len(data), np.int32)
+    flat = steps.ravel()
+    for back in range(1, DEPTH + 1):
+        node = flat.take((node[1:] << 8) + data[:-back])   # aligned to the end of the data
+        longest = np.maximum(longest[1:], node)
+    score = scores.ravel().take((longest << 8) + data[DEPTH:])[at - DEPTH]
     size = np.array([len(t) + 1 for t in texts], dtype=np.int64)
-    return np.add.reduceat(score.astype(np.float64), np.cumsum(size) - size) if texts else score
+    return np.add.reduceat(score.astype(np.float64), np.cumsum(size) - size)
 
 
 class _Codes(dict):
@@ -178,6 +181,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
     Batches of texts are stored as word numbers with a list of their distinct words, so
     only distinct words meet the counts of the whole corpus, not each word of each text.
+    There a word is its 64-bit hash.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -193,18 +197,19 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             held = batch.column("held").to_pylist()
             none = np.zeros(0, np.int32)
             seen = np.concatenate([none, *[c for c, h in zip(coded, held) if not h]])
-            scores = np.concatenate([log_probabilities(texts[k:k + 256], *tree.value)
-                                     for k in range(0, len(texts), 256)])
+            scores = np.concatenate([np.zeros(0), *[log_probabilities(texts[k:k + 64], *tree.value)
+                                     for k in range(0, len(texts), 64)]])
             yield pa.RecordBatch.from_pydict({
                 "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "held": pa.array([held], pa.list_(pa.bool_())), "scores": [scores.tobytes()],
                 "sizes": [np.array([len(c) for c in coded], dtype=np.int32).tobytes()],
                 "codes": [np.concatenate([none, *coded]).tobytes()],
-                "words": pa.array([list(codes)], pa.list_(pa.binary())),
+                "words": pa.array([np.fromiter(map(xxhash.xxh3_64_intdigest, codes), np.uint64)
+                                   .view(np.int64)], pa.list_(pa.int64())),
                 "counts": pa.array([np.bincount(seen, minlength=len(codes))], pa.list_(pa.int64()))})
 
     columns = ("doc_ids array<bigint>, held array<boolean>, scores binary, sizes binary, "
-               "codes binary, words array<binary>, counts array<bigint>")
+               "codes binary, words array<bigint>, counts array<bigint>")
     coded = (flagged.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                             F.col("__held").alias("held")).mapInArrow(number, columns)
              .withColumn("batch", F.monotonically_increasing_id()).checkpoint())

@@ -334,14 +334,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return found.where("anchor IS NULL").drop("anchor").unionByName(sorted_spans)
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``removed`` (maximal spans of bytes) and ``kept`` (bytes).
-
-    A NULL text is empty. Rows that repeat a ``doc_id`` with the same text are one document:
-    neither removes the other. A row without ``doc_id`` is kept whole. ``kept`` can begin or
-    end inside a character.
-    """
-    spans = repeated_spans(documents).groupBy("doc_id").agg(
+def _apply(documents: DataFrame, passed: list[str]) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``removed`` and ``kept``, and the ``passed`` columns as ``row``."""
+    spans = repeated_spans(documents).groupBy(F.col("doc_id").alias("spans_of")).agg(
         F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -356,17 +351,42 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 edges = [0, *np.stack([start, stop], 1).ravel().tolist(), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
-                "n_bytes": pa.array([len(t) for t in texts], pa.int64()),
+                "row": batch.column("row"), "n_bytes": pa.array([len(t) for t in texts], pa.int64()),
                 "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()),
                                                                  ("stop", pa.int64())]))),
                 "kept": pa.array(kept, pa.binary())})
 
-    return (id_and_text(documents).join(spans.hint("shuffle_hash"), "doc_id", "left")
-            .mapInArrow(remove, "doc_id bigint, n_bytes bigint, "
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in passed]).alias("row"), "doc_id",
+                            F.coalesce("text", F.lit("")).alias("text"))
+    kind = rows.schema["row"].dataType.simpleString()
+    return (rows.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("spans_of"), "left")
+            .select("row", "text", "spans")
+            .mapInArrow(remove, f"row {kind}, n_bytes bigint, "
                                 "removed array<struct<start:bigint,stop:bigint>>, kept binary"))
 
 
+def remove_repeats(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``removed`` (maximal spans of bytes) and ``kept`` (bytes).
+
+    A NULL text is empty. Rows that repeat a ``doc_id`` with the same text are one document:
+    neither removes the other. A row without ``doc_id`` is kept whole. ``kept`` can begin or
+    end inside a character.
+    """
+    return _apply(documents, ["doc_id"]).select("row.doc_id", "n_bytes", "removed", "kept")
+
+
+def cut_repeats(documents: DataFrame) -> DataFrame:
+    """The documents with all their columns, repeated passages cut from ``text``.
+
+    A character of which only a part is left becomes U+FFFD. ``n_chars``, where there is such a
+    column, follows the text. NULL texts become empty.
+    """
+    others = [c for c in documents.columns if c not in ("text", "n_chars")]
+    rows = _apply(documents, others).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return rows.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns])
+
+
 def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document once repeated passages are gone, as a digest."""
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
