@@ -58,18 +58,22 @@ def compress(ids: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.
         pairs = _chosen_pairs(keys, max(LEAST, int(len(sequence) * FREQUENT)))
         if not len(pairs):
             break
+        # Most places fail on one of two small tables; only the rest are searched for.
+        own = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
+        begins, ends = np.zeros((2, symbols + len(lengths)), bool)
+        begins[own[:, 0]] = ends[own[:, 1]] = True
+        places = np.flatnonzero(begins[sequence[:-1]] & ends[sequence[1:]])
         order = np.argsort(pairs)
-        at = np.searchsorted(pairs[order], keys)
-        at[at == len(pairs)] = 0
-        hit = pairs[order][at] == keys
+        at = np.minimum(np.searchsorted(pairs[order], keys[places]), len(pairs) - 1)
+        hit = pairs[order][at] == keys[places]
+        places, at = places[hit], at[hit]
         # In a run of one symbol repeated, every other pair is replaced.
-        places = np.flatnonzero(hit)
         run = np.cumsum(np.concatenate([[True], np.diff(places) > 1])[:len(places)])
         head = np.concatenate([[0], np.cumsum(np.bincount(run)[1:])])[:-1]
-        places = places[(np.arange(len(places)) - head[run - 1]) % 2 == 0]
+        taken = (np.arange(len(places)) - head[run - 1]) % 2 == 0
+        places, at = places[taken], at[taken]
         new = symbols + len(lengths)
-        own = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
-        sequence[places] = new + order[at[places]]
+        sequence[places] = new + order[at]
         keep = np.ones(len(sequence), bool)
         keep[places + 1] = False
         sequence = sequence[keep]
