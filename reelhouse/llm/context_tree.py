@@ -27,7 +27,7 @@ from reelhouse.llm.text import as_bytes, id_and_text, read_table, small_batches
 from reelhouse.session import ensure_checkpoint_dir
 
 DEPTH = 5
-NODES = 40_000
+NODES = 32_000
 BATCH_BYTES = 32 << 20
 
 
@@ -41,13 +41,20 @@ def _positions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_strings(texts: DataFrame) -> DataFrame:
     """``gram`` and ``n``: how often each string of ``DEPTH + 1`` bytes occurs."""
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        found, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return found, np.bincount(at, np.concatenate([p[1] for p in parts])).astype(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            data, at = _positions(as_bytes(batch.column("text")))
-            # Eight bytes up to each position as one number, of which the last ones count.
-            eight = np.ndarray(len(data) + 1, ">u8", bytes(8) + data.tobytes(), strides=(1,))
-            gram = eight[1:].astype(np.int64)[at] & ((1 << 8 * (DEPTH + 1)) - 1)
-            found, n = np.unique(gram, return_counts=True)
+            parts = []
+            for part in small_batches(iter([batch]), "text", 1 << 20):
+                data, at = _positions(as_bytes(part.column("text")))
+                # Eight bytes up to each position as one number, of which the last ones count.
+                eight = np.ndarray(len(data) + 1, ">u8", bytes(8) + data.tobytes(), strides=(1,))
+                gram = eight[1:].astype(np.int64)[at] & ((1 << 8 * (DEPTH + 1)) - 1)
+                parts.append(np.unique(gram, return_counts=True))
+            found, n = merged(parts)
             yield pa.RecordBatch.from_pydict({"gram": found, "n": n})
 
     return (texts.select("text").mapInArrow(count, "gram bigint, n bigint")
@@ -70,9 +77,12 @@ def _binary_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _log_estimate(counts: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of each decision's whole sequence."""
-    zeros, ones = _binary_counts(counts)
-    return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
-            - np.log(np.pi))
+    out = np.empty((len(counts), 255))
+    for k in range(0, len(counts), 1024):   # few rows at a time, for the sake of memory
+        zeros, ones = _binary_counts(counts[k:k + 1024])
+        out[k:k + 1024] = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
+                           - _log_gamma(zeros + ones + 1) - np.log(np.pi))
+    return out
 
 
 def fit_tree(counts: list[np.ndarray], contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -36,7 +36,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str,
     happen to travel together.
     """
     for batch in batches:
-        size = max(1, batch.column(column).nbytes)
+        size = max(1, batch.column(column).nbytes)   # of a slice, only its own part
         step = max(1, batch.num_rows * limit // size)
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
