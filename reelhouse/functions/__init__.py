@@ -60,8 +60,11 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def word_tokens(col: Column) -> Column:
-    """Lower-cased tokens of a text column, in order, repeats kept."""
-    return F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
+    """Lower-cased tokens of a text column, in order, repeats kept.
+
+    Tokens are cut before they are lower-cased, which can add characters that are no letters.
+    """
+    return F.transform(F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def differs(a: Column, b: Column) -> Column:

@@ -32,24 +32,24 @@ def payments_by_rental(payment: DataFrame, columns: Sequence[str]) -> DataFrame:
             .dropDuplicates(["rental_id", "payment_id"]))
 
 
-# Payments without a rental are spread over this many join keys.
-NULL_RENTAL_SALT = 1024
+def payment_key() -> Column:
+    """The join key ``_rk`` of a payment: (rental_id IS NULL, rental_id or else payment_id).
+
+    Payments without a rental have keys of their own that never match a rental.
+    """
+    return F.struct(F.col("rental_id").isNull().alias("unlinked"),
+                    F.coalesce("rental_id", "payment_id").alias("id")).alias("_rk")
 
 
 def payments_keyed_by_rental(payment: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct payments (all of them) with a join key ``_rk`` for the rental side.
 
-    ``_rk`` is (rental_id IS NULL, rental_id or a salt taken from payment_id): payments
-    that name a rental carry their rental_id, the others are spread over many keys that
-    never match a rental, so they neither gather in one partition nor need a second
-    scan. Copies of a payment share their key, so de-duplication runs inside the same
+    Payments without a rental are spread over as many keys as there are, so they neither
+    gather in one partition nor need a second scan. Copies of a payment share their key, so de-duplication runs inside the same
     hash partitioning that the join then reuses: one scan and one shuffle of payments.
     """
     cols = list(dict.fromkeys(["payment_id", "rental_id", *columns]))
-    salt = F.pmod(F.xxhash64("payment_id"), F.lit(NULL_RENTAL_SALT))
-    return (payment.select(*cols)
-            .withColumn("_rk", F.struct(F.col("rental_id").isNull().alias("unlinked"),
-                                        F.coalesce(F.col("rental_id"), salt).alias("id")))
+    return (payment.select(*cols, payment_key())
             .repartition("_rk")
             .dropDuplicates(["_rk", "payment_id"]))
 

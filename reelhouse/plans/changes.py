@@ -246,11 +246,14 @@ def build_changed_film_rows(film_changes: DataFrame) -> DataFrame:
 
 
 def build_apply_defaults(inserts: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Given film inserts, add the declared defaults of omitted columns and last_update."""
+    """Given film inserts, add the declared defaults of omitted columns and last_update.
+
+    A column that the inserts have keeps its values."""
     given = ["film_id", "title", "description", "release_year", "language_id",
              "original_language_id", "length", "special_features"]
     filled = [F.col(c) if c in inserts.columns else F.lit(None) for c in given]
-    defaults = [F.lit(value).cast(dtype).alias(col) for col, (value, dtype) in FILM_DEFAULTS.items()]
+    defaults = [(F.col(col) if col in inserts.columns else F.lit(value)).cast(dtype).alias(col)
+                for col, (value, dtype) in FILM_DEFAULTS.items()]
     return inserts.select(*[c.alias(n) for c, n in zip(filled, given)], *defaults,
                           F.lit(as_of).cast("timestamp_ntz").alias("last_update"))
 

@@ -76,22 +76,32 @@ def exact_quantiles(long: DataFrame, qs: list[float]) -> DataFrame:
     return ranked.where(wanted).groupBy("feature").agg(*aggs)
 
 
+def feature_names(spark: SparkSession) -> DataFrame:
+    """One row per model feature, so that statistics also list a feature without values."""
+    return spark.range(1).select(F.explode(F.lit(list(MODEL_FEATURES))).alias("feature"))
+
+
 def build_describe_features(ml_fact: DataFrame) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of each feature."""
+    """count, mean, sample std, min, interpolated quartiles and max of each feature.
+
+    A feature that is NULL in every row has a count of 0 and NULL statistics.
+    """
     long = long_features(ml_fact)
     moments = long.groupBy("feature").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     quart = exact_quantiles(long, [0.25, 0.5, 0.75])
-    return (moments.join(quart, "feature", "left")
-            .select("feature", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
+    return (feature_names(ml_fact.sparkSession).join(moments, "feature", "left")
+            .join(quart, "feature", "left")
+            .select("feature", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def build_approx_feature_quartiles(ml_fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles (rank error at most n / accuracy) from mergeable summaries."""
     qs = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return (long_features(ml_fact).groupBy("feature").agg(qs.alias("q"))
+    found = long_features(ml_fact).groupBy("feature").agg(qs.alias("q"))
+    return (feature_names(ml_fact.sparkSession).join(found, "feature", "left")
             .select("feature", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p75")))
 
@@ -434,9 +444,20 @@ def kernel_gamma(train: DataFrame, features: list[str] = MODEL_FEATURES) -> floa
     return 1.0 / (len(features) * var) if var > 0 else 1.0
 
 
+def trained_labels(train: DataFrame) -> DataFrame:
+    """The ratings that have training rows, numbered without gaps."""
+    return train.select(LABEL).distinct().withColumn(
+        "label_index", (F.row_number().over(Window.orderBy(LABEL)) - 1).cast("int"))
+
+
 def fit_rbf_svm(train: DataFrame, c: float = 1.0, seed: int = 42,
                 dims: int = 128) -> tuple[FourierFeatures, OneVsRestModel]:
-    """One-vs-rest linear SVMs on random Fourier features; regParam = 1 / (C n)."""
+    """One-vs-rest linear SVMs on random Fourier features; regParam = 1 / (C n).
+
+    Predictions are numbers of ``trained_labels``: a rating that only the test rows have
+    is neither fitted nor predicted.
+    """
+    train = train.drop("label_index").join(trained_labels(train), LABEL)
     n = train.count()
     fourier = FourierFeatures.draw(kernel_gamma(train), len(MODEL_FEATURES), dims, seed)
     svc = LinearSVC(featuresCol="features", labelCol="label_index", regParam=1.0 / (c * max(n, 1)),
@@ -517,13 +538,16 @@ class RatingWorkflow:
 
     Intermediate frames that several models reuse are cut from their lineage with
     ``checkpoint()`` (written below ``spark.checkpoint.dir``), so a lost executor never
-    recomputes the feature joins and every model sees the same rows.
+    recomputes the feature joins and every model sees the same rows. With ``ml_fact``, the
+    feature table that a refresh has stored, no source table is read.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str | None = None,
+                 ml_fact: DataFrame | None = None):
         ensure_checkpoint_dir(spark)
         self.spark = spark
-        self.frame = build_training_frame(ml_fact_from_source(spark, source)).checkpoint()
+        features = ml_fact if ml_fact is not None else ml_fact_from_source(spark, source)
+        self.frame = build_training_frame(features).checkpoint()
         self.stats = fit_scaler(self.frame)
         self.scaled = apply_scaler(self.frame, self.stats)
         self.split = build_stratified_split(self.frame).checkpoint()
@@ -545,7 +569,7 @@ class RatingWorkflow:
     def svm(self) -> tuple[tuple[FourierFeatures, OneVsRestModel], DataFrame]:
         fourier, model = fit_rbf_svm(self.train)
         mapped = fourier.transform(self.test).checkpoint()
-        return (fourier, model), predict_with(model, mapped, self.labels)
+        return (fourier, model), predict_with(model, mapped, trained_labels(self.train))
 
 
 def save_models(spark: SparkSession, wf: RatingWorkflow, forest: RandomForestClassificationModel,
@@ -555,6 +579,7 @@ def save_models(spark: SparkSession, wf: RatingWorkflow, forest: RandomForestCla
     fourier, ovr = svm
     ovr.write().overwrite().save(f"{location}/rbf_svm/model")
     fourier.to_frame(spark).write.mode("overwrite").parquet(f"{location}/rbf_svm/fourier")
+    trained_labels(wf.train).write.mode("overwrite").parquet(f"{location}/rbf_svm/labels")
     # The nearest-neighbour model is its scaled training rows.
     wf.train.write.mode("overwrite").parquet(f"{location}/knn/train")
     stats = [(c, m, s) for c, (m, s) in wf.stats.items()]
@@ -576,7 +601,8 @@ def load_and_score(spark: SparkSession, location: str, raw_test: DataFrame) -> d
     return {
         "random_forest": predict_with(forest, with_vector(test), labels),
         "knn": knn_predict(train, test),
-        "rbf_svm": predict_with(ovr, fourier.transform(test), labels),
+        "rbf_svm": predict_with(ovr, fourier.transform(test),
+                                spark.read.parquet(f"{location}/rbf_svm/labels")),
     }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.schema import SOURCE_SCHEMAS
+from reelhouse.sources.files import CSV_OPTIONS
 
 
 def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -15,7 +16,7 @@ def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """
     reader = spark.read.schema(SOURCE_SCHEMAS[name])
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.options(**CSV_OPTIONS).option("multiLine", "true")
     return reader.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
 
 

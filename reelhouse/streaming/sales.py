@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelhouse.operators.relational import payment_key, rental_key
 from reelhouse.plans.warehouse import build_address_silver, build_store_dim, rented_copies
 from reelhouse.schema import SOURCE_SCHEMAS
 from reelhouse.session import fresh_location
@@ -30,11 +31,15 @@ def payment_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def streaming_sales_fact(payments: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Fact rows for new payments: stream-static left joins to the rented copy."""
+    """Fact rows for new payments: stream-static left joins to the rented copy.
+
+    Adaptive execution does not split skew in a stream, so payments without a rental get
+    join keys of their own.
+    """
     fresh = payments.select("payment_id", "customer_id", "staff_id", "rental_id",
                             "amount").dropDuplicates(["payment_id"])
-    copies = rented_copies(rental, inventory).select("rental_id", "film_id", "store_id")
-    return fresh.join(copies, "rental_id", "left").select(*FACT_COLUMNS)
+    copies = rented_copies(rental, inventory).select(rental_key(), "film_id", "store_id")
+    return fresh.withColumn("_rk", payment_key()).join(copies, "_rk", "left").select(*FACT_COLUMNS)
 
 
 def start_sales_fact_stream(payments: DataFrame, rental: DataFrame, inventory: DataFrame,

@@ -140,3 +140,9 @@ def test_linked_replay_equals_whole_feed(spark, request, folder_fixture):
     got = sorted(tuple(r) for r in after.join(ids, "film_id", "left_semi").collect())
     assert got == want
     assert len(got) > 0
+
+
+def test_defaults_leave_given_values(spark):
+    inserts = spark.createDataFrame([(1, "Made up", "R")], "film_id long, title string, rating string")
+    row = C.build_apply_defaults(inserts, dt.datetime(2025, 1, 1)).first()
+    assert (row.rating, row.rental_duration) == ("R", 3)

@@ -27,10 +27,37 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
 
 
 def test_approx_quartiles_within_rank_error(spark, sf001):
-    exact = {r[0]: r for r in rows_of_duck(sf001, M.DESCRIBE_FEATURES_SQL)}
-    for r in M.approx_feature_quartiles(spark, sf001).collect():
-        assert r.feature in exact
-        assert r.p25 <= r.p50 <= r.p75
+    features = M.ml_fact_from_source(spark, sf001).toPandas()
+    found = M.approx_feature_quartiles(spark, sf001).collect()
+    assert len(found) == len(M.MODEL_FEATURES)
+    for r in found:
+        values = features[r.feature].dropna().astype(float)
+        for share, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            below, upto = (values < value).mean(), (values <= value).mean()
+            assert below - 0.01 <= share <= upto + 0.01
+
+
+def test_a_feature_without_values_is_listed(spark, sf001):
+    first = M.MODEL_FEATURES[0]
+    features = M.ml_fact_from_source(spark, sf001)
+    empty = features.withColumn(first, F.lit(None).cast(features.schema[first].dataType))
+    described = {r.feature: r for r in M.build_describe_features(empty).collect()}
+    assert len(described) == len(M.MODEL_FEATURES)
+    assert described[first]["count"] == 0 and described[first].p50 is None
+    quartiles = {r.feature: r for r in M.build_approx_feature_quartiles(empty).collect()}
+    assert len(quartiles) == len(M.MODEL_FEATURES) and quartiles[first].p50 is None
+
+
+def test_kernel_model_without_training_rows_of_a_class(spark):
+    M.ensure_checkpoint_dir(spark)
+    # Made-up films; nothing is rated with the class numbered 1.
+    rows = [(i, "G" if i % 2 else "R", 0 if i % 2 else 2, *[float(i % 2) + i / 100] * len(M.MODEL_FEATURES))
+            for i in range(40)]
+    columns = ["film_id long", "rating string", "label_index int", *[f"{c} double" for c in M.MODEL_FEATURES]]
+    train = spark.createDataFrame(rows, ", ".join(columns))
+    fourier, model = M.fit_rbf_svm(train)
+    got = M.predict_with(model, fourier.transform(train), M.trained_labels(train)).collect()
+    assert len(got) == 40 and {r.prediction for r in got} <= {"G", "R"}
 
 
 def test_approx_knn_agrees_with_exact(spark, sf001):

@@ -35,7 +35,6 @@ def test_sorted_reports_keep_their_order(spark, sf001):
 
 def test_star_and_normalised_totals_agree(spark, sf001):
     rows = R.star_vs_normalised_revenue(spark, sf001).collect()
-    assert rows
-    star = sum(r.star_revenue for r in rows if r.star_revenue is not None and r.store is not None)
+    star = sum(r.star_revenue for r in rows if r.star_revenue is not None)
     city = R.revenue_by_city(spark, sf001).agg({"revenue": "sum"}).first()[0]
-    assert star >= 0 and city >= 0
+    assert star == city > 0

@@ -2,6 +2,9 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from reelhouse.functions import word_tokens
 from reelhouse.plans import search as S
 from tests.conftest import assert_same_rows
 
@@ -25,3 +28,8 @@ def test_tokens_are_unicode_letters_and_digits(spark):
     docs = spark.createDataFrame([(1, "Ärger-Über 42x, café"), (2, "cafe")], "doc_id long, text string")
     rows = S.search(docs, S.query_terms(spark, "ÄRGER café 42x")).collect()
     assert [r.film_id for r in rows] == [1]
+
+
+def test_tokens_are_cut_before_lower_casing(spark):
+    row = spark.range(1).select(word_tokens(F.lit("İstanbul, 2nd")).alias("t")).first()
+    assert row.t == ["i̇stanbul", "2nd"]
