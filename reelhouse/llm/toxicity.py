@@ -154,6 +154,8 @@ def train(texts: list[bytes], labels: np.ndarray, langs: list[str]) -> tuple[Net
     network, rng = Network(), np.random.default_rng(6)
     order = rng.permutation(len(texts))
     test, own = order[:len(order) // 5], order[len(order) // 5:]
+    if not len(own):
+        return network, {}
     rows, codes, starts = number_words([texts[i] for i in own])
     ends = np.append(starts[1:], len(codes))
     for _ in range(EPOCHS):
