@@ -2,8 +2,7 @@
 
 Scaling statistics, class counts and model parameters are the only things that reach
 the driver; rows never do. Quantiles and split ranks are exact and range-bucketed, the
-nearest-neighbour search is a grid join on the data's principal axes rather than a
-cross product, the forest is MLlib's, and the RBF-kernel classifier uses random Fourier
+nearest-neighbour search visits leaves of bounded size rather than a cross product, the forest is MLlib's, and the RBF-kernel classifier uses random Fourier
 features (Rahimi and Recht, 2007) as plain column expressions feeding a linear SVM.
 """
 
@@ -18,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.neighbours import NeighbourSearch
 from reelhouse.operators.ranking import rank_within
 from reelhouse.plans.features import ML_FACT_SQL as _ML_FACT_SQL
 from reelhouse.plans.features import ml_fact_from_source
@@ -177,194 +177,26 @@ def build_stratified_split(training_frame: DataFrame, test_share_fifths: int = 1
 
 # ---------------------------------------------------------------- nearest neighbours
 
-def _sq_distance(features: list[str], left: str, right: str) -> Column:
-    total = None
-    for c in features:
-        d = F.col(f"{left}{c}") - F.col(f"{right}{c}")
-        total = d * d if total is None else total + d * d
-    return total
-
-
-def principal_axes(train: DataFrame, features: list[str] = MODEL_FEATURES,
-                   count: int = 3) -> np.ndarray:
-    """The ``count`` orthonormal directions of largest spread of the training rows.
-
-    Only the p x p second-moment matrix is aggregated (one pass); its eigen-decomposition
-    is a small driver-side computation on model statistics, not on rows.
-    """
-    aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(features)]
-    for i, a in enumerate(features):
-        for j in range(i, len(features)):
-            aggs.append(F.avg(F.col(a) * F.col(features[j])).alias(f"x{i}_{j}"))
-    row = train.agg(*aggs).first()
-    k = len(features)
-    mean = np.array([row[f"m{i}"] or 0.0 for i in range(k)])
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = (row[f"x{i}_{j}"] or 0.0) - mean[i] * mean[j]
-    _, vecs = np.linalg.eigh(cov)
-    return vecs[:, ::-1][:, :min(count, k)].T
-
-
-def _projection(u: np.ndarray, features: list[str], prefix: str = "") -> Column:
-    return sum((F.col(f"{prefix}{c}") * F.lit(float(w)) for c, w in zip(features, u)), F.lit(0.0))
-
-
-def thin_duplicates(train: DataFrame, k: int, features: list[str] = MODEL_FEATURES) -> DataFrame:
-    """At most ``k`` training rows per distinct feature vector: those with the smallest
-    film_ids.
-
-    Identical vectors are equally far from every test row and ties go to the smaller
-    film_id, so no other copy can ever be among the k nearest: the search stays exact,
-    and a vector repeated on a third of all rows no longer fills one cell or bucket.
-    When some vector has more than k copies, the k smallest ids are picked in k rounds
-    of a grouped minimum (combined map-side, so a repeated vector is never gathered in
-    one task), each round checkpointed below the shared folder.
-    """
-    copies = train.groupBy(*features).agg(F.count("*").alias("_copies"))
-    if copies.where(F.col("_copies") > k).isEmpty():
-        return train
-    ensure_checkpoint_dir(train.sparkSession)
-    rest = train.select(KEY, *features)
-    picked = None
-    for _ in range(k):
-        firsts = rest.groupBy(*features).agg(F.min(KEY).alias(KEY)).select(KEY).checkpoint()
-        picked = firsts if picked is None else picked.unionByName(firsts)
-        rest = rest.join(firsts, KEY, "left_anti").checkpoint()
-    return train.join(picked, KEY, "left_semi")
-
-
-def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 5,
-                       features: list[str] = MODEL_FEATURES, axes: int = 3,
-                       rows_per_cell: int = 16) -> DataFrame:
-    """Exact k nearest training rows of every test row: (film_id, n_id, n_rating, dist, rank).
-
-    Distance is Euclidean in double precision; ties go to the smaller training film_id.
-    Rows are projected on the top principal axes and placed in grid cells. Projection
-    on orthonormal axes never lengthens a difference, so a training row can only be a
-    neighbour if, on every axis, it lies within the test row's k-th neighbour distance
-    r. r is first bounded from the training rows in the surrounding cells (widening only
-    for rows with fewer than k candidates); then every training row in the cells that
-    meet the box of half-width r is scored exactly. All joins are equi-joins on cell
-    coordinates, never a cross product; a test row expands to the cells of its own box.
-    """
-    train = thin_duplicates(train, k, features)
-    dirs = principal_axes(train, features, axes)
-    m = len(dirs)
-    tr = train.select(F.col(KEY).alias("n_id"), F.col(LABEL).alias("n_rating"),
-                      *[F.col(c).alias(f"n_{c}") for c in features])
-    tr = tr.select("*", *[_projection(d, features, "n_").alias(f"n_p{j}") for j, d in enumerate(dirs)])
-    te = test.select(KEY, *features)
-    te = te.select("*", *[_projection(d, features).alias(f"p{j}") for j, d in enumerate(dirs)])
-    aggs = [F.count("*").alias("n")]
-    for j in range(m):
-        aggs += [F.min(f"n_p{j}").alias(f"lo{j}"), F.max(f"n_p{j}").alias(f"hi{j}")]
-    stats = tr.agg(*aggs).first()
-    t_aggs = []
-    for j in range(m):
-        t_aggs += [F.min(f"p{j}").alias(f"lo{j}"), F.max(f"p{j}").alias(f"hi{j}")]
-    t_stats = te.agg(*t_aggs).first()
-    n_train = stats["n"]
-    if n_train == 0:
-        raise ValueError("no training rows")
-    k_eff = min(k, n_train)
-    spans = []
-    for j in range(m):
-        lo = min(v for v in (stats[f"lo{j}"], t_stats[f"lo{j}"]) if v is not None)
-        hi = max(v for v in (stats[f"hi{j}"], t_stats[f"hi{j}"]) if v is not None)
-        spans.append(max(hi - lo, 1e-9))
-    width = max((math.prod(spans) * rows_per_cell / n_train) ** (1.0 / m), 1e-9)
-    cell_cols = [f"c{j}" for j in range(m)]
-    tr = tr.select("*", *[F.floor(F.col(f"n_p{j}") / F.lit(width)).alias(f"c{j}") for j in range(m)])
-    te = te.select("*", *[F.floor(F.col(f"p{j}") / F.lit(width)).alias(f"q{j}") for j in range(m)])
-
-    def probe(rows: DataFrame, lows: list[Column], highs: list[Column]) -> DataFrame:
-        for j in range(m):
-            rows = rows.withColumn(f"c{j}", F.explode(F.sequence(lows[j], highs[j])))
-        return (rows.join(tr, cell_cols)
-                .withColumn("dist", F.sqrt(_sq_distance(features, "", "n_"))))
-
-    # Bound the k-th neighbour distance of each test row from its surrounding cells.
-    bounds = None
-    pending = te
-    reach = 1
-    max_reach = int(math.ceil(max(spans) / width)) + 1
-    while True:
-        cand = probe(pending, [F.col(f"q{j}") - reach for j in range(m)],
-                     [F.col(f"q{j}") + reach for j in range(m)])
-        kth = (cand.withColumn("r", F.row_number().over(
-            Window.partitionBy(KEY).orderBy("dist", "n_id")))
-            .where(F.col("r") == k_eff).select(KEY, F.col("dist").alias("radius")))
-        kth = kth.checkpoint()
-        bounds = kth if bounds is None else bounds.unionByName(kth)
-        pending = pending.join(kth, KEY, "left_anti")
-        if reach >= max_reach or pending.isEmpty():
-            break
-        reach = min(reach * 2, max_reach)
-    # Exact scoring of every training row in the cells meeting each test row's box.
-    boxed = te.join(bounds, KEY)
-    lows = [F.floor((F.col(f"p{j}") - F.col("radius")) / F.lit(width)) for j in range(m)]
-    highs = [F.floor((F.col(f"p{j}") + F.col("radius")) / F.lit(width)) for j in range(m)]
-    cand = probe(boxed, lows, highs).where(F.col("dist") <= F.col("radius"))
-    ranked = cand.withColumn("rank", F.row_number().over(
-        Window.partitionBy(KEY).orderBy("dist", "n_id")))
-    return ranked.where(F.col("rank") <= k_eff).select(KEY, "n_id", "n_rating", "dist", "rank")
-
-
 def vote(neighbours: DataFrame) -> DataFrame:
     """Unweighted vote per test row; a tie goes to the smallest rating."""
-    tally = neighbours.groupBy(KEY, "n_rating").agg(F.count("*").alias("votes"))
+    tally = neighbours.groupBy(KEY, "n_label").agg(F.count("*").alias("votes"))
     return tally.groupBy(KEY).agg(
-        F.min(F.struct((-F.col("votes")).alias("nv"), F.col("n_rating").alias("r")))["r"]
+        F.min(F.struct((-F.col("votes")).alias("nv"), F.col("n_label").alias("r")))["r"]
         .alias("prediction"))
 
 
 def knn_predict(train: DataFrame, test: DataFrame, k: int = 5) -> DataFrame:
     """film_id, rating, prediction for every test row, by exact k-nearest-neighbour vote."""
-    return (test.select(KEY, LABEL).join(vote(nearest_neighbours(train, test, k)), KEY)
+    search = NeighbourSearch(train, KEY, LABEL, MODEL_FEATURES, k)
+    return (test.select(KEY, LABEL).join(vote(search.nearest_neighbours(test)), KEY)
             .select(KEY, LABEL, "prediction"))
 
 
-def approx_knn_predict(train: DataFrame, test: DataFrame, k: int = 5, tables: int = 10,
-                       and_k: int = 2, bucket_length: float = 2.0, seed: int = 7) -> DataFrame:
-    """k-nearest-neighbour vote over candidates from random-projection hashing.
-
-    Each of ``tables`` hash tables maps a row to the cell of ``and_k`` random projections;
-    test and training rows meeting in any bucket become candidates, and the k closest
-    candidates vote. A test row whose buckets hold fewer than k training rows falls back
-    to the exact band search, so every test row gets a prediction from training ratings.
-    """
-    rng = np.random.default_rng(seed)
-    dirs = rng.normal(size=(tables, and_k, len(MODEL_FEATURES)))
-    dirs /= np.linalg.norm(dirs, axis=2, keepdims=True)
-    offsets = rng.uniform(0, bucket_length, size=(tables, and_k))
-
-    def hashes(prefix: str) -> Column:
-        return F.array(*[
-            F.struct(F.lit(t).alias("t"), F.array(*[
-                F.floor((_projection(dirs[t, j], MODEL_FEATURES, prefix)
-                         + F.lit(float(offsets[t, j]))) / F.lit(bucket_length))
-                for j in range(and_k)]).alias("h"))
-            for t in range(tables)])
-
-    train = thin_duplicates(train, k)
-    tr = train.select(F.col(KEY).alias("n_id"), F.col(LABEL).alias("n_rating"),
-                      *[F.col(c).alias(f"n_{c}") for c in MODEL_FEATURES])
-    tr_h = tr.select("*", F.explode(hashes("n_")).alias("hb"))
-    te_h = test.select(KEY, *MODEL_FEATURES, F.explode(hashes("")).alias("hb"))
-    cand = (te_h.join(tr_h, "hb").drop("hb").dropDuplicates([KEY, "n_id"])
-            .withColumn("dist", F.sqrt(_sq_distance(MODEL_FEATURES, "", "n_"))))
-    ranked = cand.withColumn("rank", F.row_number().over(
-        Window.partitionBy(KEY).orderBy("dist", "n_id"))).where(F.col("rank") <= k)
-    enough = ranked.groupBy(KEY).agg(F.count("*").alias("m")).where(F.col("m") >= k).select(KEY)
-    hashed = ranked.join(enough, KEY, "left_semi")
-    short = test.join(enough, KEY, "left_anti")
-    exact_rest = nearest_neighbours(train, short, k) if not short.isEmpty() else None
-    neighbours = hashed.select(KEY, "n_id", "n_rating", "dist", "rank")
-    if exact_rest is not None:
-        neighbours = neighbours.unionByName(exact_rest)
-    return (test.select(KEY, LABEL).join(vote(neighbours), KEY)
+def approx_knn_predict(train: DataFrame, test: DataFrame, k: int = 5) -> DataFrame:
+    """As ``knn_predict``, but a test row is compared only with the training rows of the
+    leaves nearest to it, so its cost does not grow with the training set."""
+    search = NeighbourSearch(train, KEY, LABEL, MODEL_FEATURES, k)
+    return (test.select(KEY, LABEL).join(vote(search.near_neighbours(test)), KEY)
             .select(KEY, LABEL, "prediction"))
 
 

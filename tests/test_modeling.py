@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.operators.neighbours import NeighbourSearch, thin_duplicates
 from reelhouse.plans import modeling as M
 from tests.conftest import assert_same_rows, rows_of_duck
 
@@ -138,8 +139,9 @@ def test_neighbours_with_repeated_vectors_match_brute_force(spark):
             (3, "R", *[3.0] * len(features))]
     schema = "film_id long, rating string, " + ", ".join(f"{c} double" for c in features)
     tr, te = spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)
-    assert M.thin_duplicates(tr, 5).count() == 5 + 5 + 10
-    got = {(r.film_id, r.rank): r.n_id for r in M.nearest_neighbours(tr, te, 5).collect()}
+    assert thin_duplicates(tr, "film_id", features, 5).count() == 5 + 5 + 10
+    search = NeighbourSearch(tr, "film_id", "rating", features, 5)
+    got = {(r.film_id, r.rank): r.n_id for r in search.nearest_neighbours(te).collect()}
     want = {}
     for t in test:
         order = sorted(train, key=lambda r: (math.dist(t[2:], r[2:]), r[0]))
