@@ -17,8 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import differs
@@ -26,7 +25,7 @@ from reelhouse.operators.ranking import rank_within, running_max_before
 from reelhouse.schema import FILM_DEFAULTS
 from reelhouse.session import ensure_checkpoint_dir, fresh_location
 from reelhouse.sources import RentalSource
-from reelhouse.sources.files import merge_by_key, store_bucketed
+from reelhouse.sources.files import store_bucketed
 
 SNAPSHOT_SEQ = -(2 ** 63)
 IMAGE_COLS = ["film_id", "title", "description"]
@@ -207,26 +206,6 @@ def store_mirror(films: DataFrame, path: str, buckets: int = MIRROR_BUCKETS) ->
                    buckets)
 
 
-def merge_into_mirror(path: str, film_changes: DataFrame, staging: str,
-                      buckets: int = MIRROR_BUCKETS) -> DataFrame:
-    """Apply the change feed to the stored mirror at ``path`` and return its live rows.
-
-    Only the ids the feed touches are recomputed (from their stored rows and the
-    events), and only their hash buckets are rewritten. A removed id becomes a
-    tombstone row (``deleted``), so every touched id is a plain upsert.
-    """
-    spark = film_changes.sparkSession
-    ids = touched_ids(film_changes)
-    live = read_mirror(spark, path)
-    before = live.join(ids, "film_id", "left_semi")
-    after = apply_changes(before, film_changes)
-    present = after.select("film_id", F.lit(True).alias("_present"))
-    upserts = (ids.join(after, "film_id", "left").join(present, "film_id", "left")
-               .select(*IMAGE_COLS, F.col("_present").isNull().alias("deleted")))
-    merge_by_key(path, upserts, "film_id", buckets, staging)
-    return read_mirror(spark, path)
-
-
 def read_mirror(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of a stored mirror."""
     return spark.read.parquet(path).where(~F.col("deleted")).select(*IMAGE_COLS)
@@ -304,16 +283,42 @@ def follow_moves(ids: DataFrame, moves: DataFrame) -> DataFrame:
     return done
 
 
-def build_cascade_film_key_moves(inventory: DataFrame, film_changes: DataFrame) -> DataFrame:
-    """Each copy with its stored film id and the id after all key moves."""
+def carry_key_moves(child: DataFrame, film_changes: DataFrame) -> DataFrame:
+    """Rows of any table that names films, with ``old_film_id`` as stored and ``film_id``
+    after all key moves."""
     moves = key_moves(film_changes)
-    starts = (inventory.select(F.col("film_id").alias("start_id")).distinct()
+    starts = (child.select(F.col("film_id").alias("start_id")).distinct()
               .join(moves.select(F.col("old_id").alias("start_id")), "start_id", "left_semi"))
-    moved = follow_moves(starts, moves)
-    return (inventory.select("inventory_id", F.col("film_id").alias("old_film_id"))
-            .join(moved.withColumnRenamed("start_id", "old_film_id"), "old_film_id", "left")
-            .select("inventory_id", "old_film_id",
-                    F.coalesce("film_id", "old_film_id").alias("film_id")))
+    moved = follow_moves(starts, moves).select(F.col("start_id").alias("old_film_id"),
+                                               F.col("film_id").alias("_moved"))
+    return (child.withColumnRenamed("film_id", "old_film_id").join(moved, "old_film_id", "left")
+            .withColumn("film_id", F.coalesce("_moved", "old_film_id")).drop("_moved"))
+
+
+def build_cascade_film_key_moves(inventory: DataFrame, film_changes: DataFrame) -> DataFrame:
+    """Each copy with its stored film id and the id after all key moves."""
+    return (carry_key_moves(inventory.select("inventory_id", "film_id"), film_changes)
+            .select("inventory_id", "old_film_id", "film_id"))
+
+
+def build_cascade_cast_category_moves(film_actor: DataFrame, film_category: DataFrame,
+                                      film_changes: DataFrame, target: str) -> DataFrame:
+    """Store the cast and category tables under ``target`` with the film ids after all key
+    moves, and return each row's old and new id.
+
+    ``collides`` marks rows that now share their key with another row of their table.
+    """
+    ensure_checkpoint_dir(film_changes.sparkSession)
+    parts = []
+    for name, child, member in (("film_actor", film_actor, "actor_id"),
+                                ("film_category", film_category, "category_id")):
+        carried = carry_key_moves(child, film_changes).checkpoint()
+        carried.select(*child.columns).write.mode("overwrite").parquet(f"{target}/{name}")
+        same_key = Window.partitionBy(member, "film_id")
+        parts.append(carried.select(F.lit(name).alias("child_table"), F.col(member).alias("member_id"),
+                                    "old_film_id", "film_id",
+                                    (F.count("*").over(same_key) > 1).alias("collides")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def build_film_delete_blockers(film_changes: DataFrame, inventory: DataFrame,
@@ -332,19 +337,6 @@ def build_film_delete_blockers(film_changes: DataFrame, inventory: DataFrame,
 
 # ---------------------------------------------------------------- runners
 
-def sync_film_text(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the mirror of the current films under ``target`` (unless one is already
-    stored there) and merge the change feed into it."""
-    s = RentalSource(spark, source)
-    root = target or fresh_location(spark, "film-text")
-    path = f"{root}/mirror"
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        store_mirror(s.film, path)
-    return merge_into_mirror(path, s.film_changes, f"{root}/staging")
-
-
 def changed_film_rows(spark: SparkSession, source: str) -> DataFrame:
     return build_changed_film_rows(RentalSource(spark, source).film_changes)
 
@@ -368,6 +360,12 @@ def cascade_film_key_moves(spark: SparkSession, source: str) -> DataFrame:
     return build_cascade_film_key_moves(s.inventory, s.film_changes)
 
 
+def cascade_cast_category_moves(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    s = RentalSource(spark, source)
+    return build_cascade_cast_category_moves(s.film_actor, s.film_category, s.film_changes,
+                                             target or fresh_location(spark, "moved-films"))
+
+
 def film_delete_blockers(spark: SparkSession, source: str) -> DataFrame:
     s = RentalSource(spark, source)
     return build_film_delete_blockers(s.film_changes, s.inventory, s.film_actor, s.film_category)

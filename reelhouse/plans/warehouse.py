@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import place_label
-from reelhouse.operators import payments_keyed_by_rental, rental_key, stack_by_name
+from reelhouse.operators import (distinct_payments, payments_keyed_by_rental, rental_key,
+                                 stack_by_name)
+from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
 
 
@@ -113,6 +115,28 @@ def build_sales_withdate_fact(payment: DataFrame, rental: DataFrame,
             .agg(F.sum("amount").alias("amount"), F.count("*").alias("payment_count")))
 
 
+def build_complete_sales_summaries(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
+                                   target: str) -> DataFrame:
+    """Store both summaries with every payment in them and return the dated one.
+
+    A group whose film, store or date is unknown is kept under NULL. The totals of both
+    stored tables must equal those of the payments, else ``ValueError``.
+    """
+    totals = [F.sum("amount").cast("decimal(15,2)").alias("amount")]
+    counted = [*totals, F.sum("payment_count").alias("payment_count")]
+    spark, dated_path, plain_path = payment.sparkSession, f"{target}/dated", f"{target}/plain"
+    (build_sales_fact(payment, rental, inventory, extra=("payment_date", "rental_date", "return_date"))
+     .groupBy(*DATED_KEYS).agg(*totals, F.count("*").alias("payment_count"))
+     .write.mode("overwrite").parquet(dated_path))
+    dated = spark.read.parquet(dated_path)
+    dated.groupBy(*SUMMARY_KEYS).agg(*counted).write.mode("overwrite").parquet(plain_path)
+    paid = distinct_payments(payment, ["amount"]).agg(*totals, F.nullif(F.count("*"), F.lit(0))).first()
+    for path in (dated_path, plain_path):
+        if tuple(spark.read.parquet(path).agg(*counted).first()) != tuple(paid):
+            raise ValueError(f"the summary at {path} does not add up to the payments")
+    return dated
+
+
 def build_stacked_sales_fact(sales_fact: DataFrame, sales_summary: DataFrame) -> DataFrame:
     """Payment detail rows followed by keyed total rows, missing columns NULL."""
     detail = sales_fact.withColumn("amount", F.col("amount").cast("decimal(15,2)"))
@@ -174,6 +198,12 @@ def stacked_sales_fact(spark: SparkSession, source: str) -> DataFrame:
     return build_stacked_sales_fact(facts, build_sales_summary(facts))
 
 
+def complete_sales_summaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    s = RentalSource(spark, source)
+    return build_complete_sales_summaries(s.payment, s.rental, s.inventory,
+                                          target or fresh_location(spark, "complete-summaries"))
+
+
 def monthly_revenue_by_store(spark: SparkSession, source: str) -> DataFrame:
     s = RentalSource(spark, source)
     return build_monthly_revenue_by_store(s.payment, s.rental, s.inventory)
@@ -253,3 +283,12 @@ JOIN inventory i ON i.inventory_id = r.inventory_id
 WHERE i.store_id IS NOT NULL
 GROUP BY ALL
 """
+
+COMPLETE_SALES_SUMMARIES_SQL = """
+WITH p AS (SELECT DISTINCT ON (payment_id) * FROM payment)
+SELECT p.customer_id, p.staff_id, i.film_id, i.store_id, p.payment_date, r.rental_date,
+       r.return_date, CAST(SUM(p.amount) AS DECIMAL(15,2)) AS amount, COUNT(*) AS payment_count
+FROM p LEFT JOIN rental r ON r.rental_id = p.rental_id
+LEFT JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY ALL
+"""

@@ -1,98 +1,19 @@
 """Streaming film_text mirror: catalogue change events arrive as files.
 
-Each micro-batch is merged into one stored mirror (bucketed by film_id, removed ids
-kept as tombstones) with ``foreachBatch``:
-
-* the batch's events not seen before (by seq) are appended to an event log stored
-  next to the mirror, one folder per batch id;
-* if every new seq is larger than every seq already applied (the common case), only the
-  ids the new events touch are recomputed, from their stored rows, and upserted;
-* if a late event arrives with a smaller seq, the ids it touches and every id linked
-  to them by a chain of key moves are recomputed from their starting rows and the
-  events of the whole log that name them; other ids cannot change. The result never
-  depends on how the feed was cut into batches.
-
-Before a batch changes the mirror, the rows it will read are saved under the batch id;
-a batch replayed after a failure reads those saved rows, so it writes the same upserts.
-The checkpoint records committed batches, a restart resumes after the last one, and
-each seq is applied once.
+Each micro-batch is merged into one stored mirror, see ``reelhouse.plans.mirror``. The
+checkpoint records committed batches, a restart resumes after the last one, and each seq is
+applied once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.plans.changes import (IMAGE_COLS, MIRROR_BUCKETS, apply_changes, distinct_events,
-                                     events_touching, linked_ids, read_mirror, store_mirror,
-                                     touched_ids)
+from reelhouse.plans.mirror import FilmTextMirror
 from reelhouse.schema import SOURCE_SCHEMAS
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
-from reelhouse.sources.files import merge_by_key
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-class FilmTextMirror:
-    """A stored mirror under ``root``: ``mirror`` (live rows and tombstones), ``start``
-    (the starting films), ``events/batch=<id>`` (the log) and ``pre/batch=<id>``."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = MIRROR_BUCKETS):
-        self.spark = spark
-        self.root = root
-        self.buckets = buckets
-
-    def initialise(self, films: DataFrame) -> None:
-        """Store the starting mirror once; a restart keeps the existing state."""
-        if _read(self.spark, f"{self.root}/start") is None:
-            films.select(*IMAGE_COLS).write.mode("overwrite").parquet(f"{self.root}/start")
-        if _read(self.spark, f"{self.root}/mirror") is None:
-            store_mirror(self.spark.read.parquet(f"{self.root}/start"), f"{self.root}/mirror",
-                         self.buckets)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        log = _read(spark, f"{self.root}/events")
-        earlier = log.where(F.col("batch") < batch_id).drop("batch") if log is not None else None
-        fresh = distinct_events(batch)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("seq"), "seq", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.root}/events/batch={batch_id}")
-        fresh = spark.read.parquet(f"{self.root}/events/batch={batch_id}")
-        low = fresh.agg(F.min("seq")).first()[0]
-        if low is None:
-            return
-        top = earlier.agg(F.max("seq")).first()[0] if earlier is not None else None
-        if top is None or low > top:
-            events = fresh
-            ids = touched_ids(events)
-            saved = f"{self.root}/pre/batch={batch_id}"
-            if _read(spark, saved) is None:
-                (read_mirror(spark, f"{self.root}/mirror").join(ids, "film_id", "left_semi")
-                 .write.mode("overwrite").parquet(saved))
-            before = spark.read.parquet(saved)
-        else:
-            log_so_far = earlier.unionByName(fresh.select(*earlier.columns))
-            ids = linked_ids(log_so_far, touched_ids(fresh))
-            events = events_touching(log_so_far, ids)
-            before = spark.read.parquet(f"{self.root}/start").join(ids, "film_id", "left_semi")
-        after = apply_changes(before, events)
-        present = after.select("film_id", F.lit(True).alias("_present"))
-        upserts = (ids.join(after, "film_id", "left").join(present, "film_id", "left")
-                   .select(*IMAGE_COLS, F.col("_present").isNull().alias("deleted")))
-        merge_by_key(f"{self.root}/mirror", upserts, "film_id", self.buckets,
-                     f"{self.root}/staging/batch={batch_id}")
-
-    def current(self) -> DataFrame:
-        return read_mirror(self.spark, f"{self.root}/mirror")
 
 
 def change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from reelhouse.plans import changes as C
+from reelhouse.plans import mirror
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -69,7 +70,7 @@ def _norm(rows):
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 def test_sync_equals_one_by_one_application(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
-    got = _norm(tuple(r) for r in C.sync_film_text(spark, folder).collect())
+    got = _norm(tuple(r) for r in mirror.sync_film_text(spark, folder).collect())
     assert got == _norm(brute_force_mirror(folder))
 
 
@@ -146,3 +147,36 @@ def test_defaults_leave_given_values(spark):
     inserts = spark.createDataFrame([(1, "Made up", "R")], "film_id long, title string, rating string")
     row = C.build_apply_defaults(inserts, dt.datetime(2025, 1, 1)).first()
     assert (row.rating, row.rental_duration) == ("R", 3)
+
+
+def test_key_moves_reach_cast_and_categories(spark, tmp_path):
+    from reelhouse.schema import SOURCE_SCHEMAS as S
+    t = dt.datetime(2025, 1, 1)
+    img = lambda i: (i, "Made up", None)
+    feed = spark.createDataFrame([(1, "U", t, img(1), img(2)), (2, "U", t, img(2), img(3)),
+                                  (2, "U", t, img(2), img(3))], S["film_changes"])
+    cast = spark.createDataFrame([(7, 1), (7, 3), (8, 1), (9, 5)], "actor_id long, film_id long")
+    kinds = spark.createDataFrame([(4, 2)], "category_id long, film_id long")
+    got = C.build_cascade_cast_category_moves(cast, kinds, feed, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("film_actor", 7, 1, 3, True), ("film_actor", 7, 3, 3, True), ("film_actor", 8, 1, 3, False),
+        ("film_actor", 9, 5, 5, False), ("film_category", 4, 2, 3, False)]
+    stored = spark.read.parquet(f"{tmp_path}/film_actor")
+    assert sorted(tuple(r) for r in stored.collect()) == [(7, 3), (7, 3), (8, 3), (9, 5)]
+
+
+def test_each_event_is_merged_once(spark, tmp_path):
+    from reelhouse.schema import SOURCE_SCHEMAS as S
+    t = dt.datetime(2025, 1, 1)
+    img = lambda i: (i, "Made up", None)
+    events = [(2, "U", t, img(5), img(6)), (3, "I", t, None, img(5))]
+    store = mirror.FilmTextMirror(spark, str(tmp_path), buckets=4)
+    store.initialise(spark.createDataFrame([img(1)], "film_id long, title string, description string"))
+    ids = lambda: sorted(r.film_id for r in store.current().collect())
+    for _ in range(2):
+        store.merge_new(spark.createDataFrame(events, S["film_changes"]))
+        assert ids() == [1, 5]
+    # A merge that stopped after logging its events is finished first.
+    store.record(spark.createDataFrame([(4, "I", t, None, img(9))], S["film_changes"]), 2)
+    store.merge_new(spark.createDataFrame([(1, "I", t, None, img(5)), *events], S["film_changes"]))
+    assert ids() == [1, 5, 6, 9]

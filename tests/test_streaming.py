@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import changes as C
+from reelhouse.plans import mirror
 from reelhouse.plans import reports, warehouse
 from reelhouse.streaming import film_text, sales
 from tests.conftest import rows_of_spark
@@ -60,7 +60,7 @@ def test_store_revenue_stream_equals_batch(spark, request, folder_fixture):
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 def test_film_text_stream_equals_batch_however_cut(spark, request, folder_fixture):
     source = request.getfixturevalue(folder_fixture)
-    want = rows_of_spark(C.sync_film_text(spark, source))
+    want = rows_of_spark(mirror.sync_film_text(spark, source))
     root = _fresh()
     inbox = os.path.join(root, "inbox")
     os.makedirs(inbox)
