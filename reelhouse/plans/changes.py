@@ -141,6 +141,36 @@ def build_sync_film_text(film: DataFrame, film_changes: DataFrame) -> DataFrame:
     return apply_changes(film.select(*IMAGE_COLS), film_changes)
 
 
+def build_film_text_history(film: DataFrame, film_changes: DataFrame) -> DataFrame:
+    """Every version of each film's text that the feed passes through, numbered from 1.
+
+    ``from_seq`` is the event that began a version (NULL: a starting film), ``to_seq`` the one
+    that changed or removed it (NULL: it still stands). Events without effect begin none.
+    """
+    touches = _touches(film.select(*IMAGE_COLS).dropDuplicates(["film_id"]), film_changes)
+    effects = settle_moves(touches).withColumnRenamed("effective", "_eff")
+    marked = touches.join(effects, "seq", "left").withColumn("_st", _status(F.col("_eff")))
+    decided = F.when(F.col("_st").isNotNull(), F.struct("seq", F.col("_st").alias("st")))
+    marked = running_max_before(marked, ["key"], ["seq"], decided, "_prior")
+    updated = (F.col("kind") == "SELF") & F.coalesce(F.col("_prior.st") == "T", F.lit(False))
+    states = marked.where(F.col("_st").isNotNull() | updated).select(
+        "key", "seq", "image", (updated | F.coalesce(F.col("_st") == "T", F.lit(False))).alias("present"))
+
+    # Keep the events that change a film's text, begin it or end it.
+    states = running_max_before(states, ["key"], ["seq"], F.struct("seq", "present", "image"), "_last")
+    was = F.coalesce(F.col("_last.present"), F.lit(False))
+    new_text = (differs(F.col("image.title"), F.col("_last.image.title"))
+                | differs(F.col("image.description"), F.col("_last.image.description")))
+    turns = (states.where((F.col("present") != was) | (F.col("present") & new_text))
+             .select("key", "seq", "image", "present", F.bitwise_not("seq").alias("back")))
+    # In descending order of seq, the largest complement so far is that of the next event.
+    turns = running_max_before(turns, ["key"], ["back"], F.col("back"), "_next")
+    return rank_within(turns.where("present"), ["key"], ["seq"], out="version").select(
+        F.col("key").alias("film_id"), "version", "image.title", "image.description",
+        F.nullif(F.col("seq"), F.lit(SNAPSHOT_SEQ)).alias("from_seq"),
+        F.bitwise_not("_next").alias("to_seq"))
+
+
 def touched_ids(film_changes: DataFrame) -> DataFrame:
     """Film ids an event may change: the new image's id and, for updates and deletes,
     the old image's id."""
@@ -337,6 +367,11 @@ def build_film_delete_blockers(film_changes: DataFrame, inventory: DataFrame,
 
 # ---------------------------------------------------------------- runners
 
+def film_text_history(spark: SparkSession, source: str) -> DataFrame:
+    s = RentalSource(spark, source)
+    return build_film_text_history(s.film, s.film_changes)
+
+
 def changed_film_rows(spark: SparkSession, source: str) -> DataFrame:
     return build_changed_film_rows(RentalSource(spark, source).film_changes)
 

@@ -180,3 +180,51 @@ def test_each_event_is_merged_once(spark, tmp_path):
     store.record(spark.createDataFrame([(4, "I", t, None, img(9))], S["film_changes"]), 2)
     store.merge_new(spark.createDataFrame([(1, "I", t, None, img(5)), *events], S["film_changes"]))
     assert ids() == [1, 5, 6, 9]
+
+
+def _versions(films, events):
+    """Versions by applying one event after another."""
+    rows, open_, out = {}, {}, []
+
+    def put(i, text, seq):
+        if rows.get(i) != text:
+            drop(i, seq)
+            rows[i], open_[i] = text, seq
+
+    def drop(i, seq):
+        if i in rows:
+            out.append((i, *rows.pop(i), open_.pop(i), seq))
+
+    for f in films:
+        put(f[0], f[1:], None)
+    for seq, op, _, old, new in sorted({e[0]: e for e in events}.values()):
+        if op == "I" and new:
+            put(new[0], new[1:], seq)
+        elif op == "D" and old:
+            drop(old[0], seq)
+        elif op == "U" and old and new and old[0] in rows:
+            if old[0] != new[0]:
+                drop(old[0], seq)
+            put(new[0], new[1:], seq)
+    return out + [(i, *rows[i], open_[i], None) for i in rows]
+
+
+def test_history_equals_one_event_at_a_time(spark):
+    import random
+
+    from reelhouse.schema import SOURCE_SCHEMAS as S
+    pick = random.Random(3)
+    # Made-up films and events for the test.
+    img = lambda: (pick.randrange(8), pick.choice("AB"), pick.choice(["a", None]))
+    films = [(i, "A", None) for i in range(4)]
+    events = [(seq, pick.choice("IUUUD"), dt.datetime(2025, 1, 1), img(), img()) for seq in range(1, 200)]
+    feed = spark.createDataFrame(events + events[:20], S["film_changes"])
+    start = spark.createDataFrame(films, "film_id long, title string, description string")
+    got = C.build_film_text_history(start, feed).collect()
+    key = lambda r: tuple((x is not None, x) if x is not None else (False, 0) for x in r)
+    assert (sorted(((r.film_id, r.title, r.description, r.from_seq, r.to_seq) for r in got), key=key)
+            == sorted(_versions(films, events), key=key))
+    for film in range(8):
+        own = sorted((r for r in got if r.film_id == film), key=lambda r: r.version)
+        assert [r.version for r in own] == list(range(1, len(own) + 1))
+        assert [r.from_seq or 0 for r in own] == sorted(r.from_seq or 0 for r in own)

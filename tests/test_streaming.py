@@ -4,8 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import mirror
-from reelhouse.plans import reports, warehouse
+from reelhouse.plans import mirror, reports, warehouse
 from reelhouse.streaming import film_text, sales
 from tests.conftest import rows_of_spark
 
