@@ -371,18 +371,23 @@ class RatingWorkflow:
     Intermediate frames that several models reuse are cut from their lineage with
     ``checkpoint()`` (written below ``spark.checkpoint.dir``), so a lost executor never
     recomputes the feature joins and every model sees the same rows. With ``ml_fact``, the
-    feature table that a refresh has stored, no source table is read.
+    feature table that a refresh has stored, no source table is read. Features are scaled by
+    the statistics of all rows, or with ``fit_on="train"`` by those of the training rows only.
     """
 
     def __init__(self, spark: SparkSession, source: str | None = None,
-                 ml_fact: DataFrame | None = None):
+                 ml_fact: DataFrame | None = None, fit_on: str = "all"):
+        if fit_on not in ("all", "train"):
+            raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
         ensure_checkpoint_dir(spark)
         self.spark = spark
         features = ml_fact if ml_fact is not None else ml_fact_from_source(spark, source)
         self.frame = build_training_frame(features).checkpoint()
-        self.stats = fit_scaler(self.frame)
-        self.scaled = apply_scaler(self.frame, self.stats)
         self.split = build_stratified_split(self.frame).checkpoint()
+        fitted = (self.frame.join(self.split.where(~F.col("is_test")), KEY, "left_semi")
+                  if fit_on == "train" else self.frame)
+        self.stats = fit_scaler(fitted)
+        self.scaled = apply_scaler(self.frame, self.stats)
         both = self.scaled.join(self.split.select(KEY, "is_test"), KEY)
         self.train = both.where(~F.col("is_test")).drop("is_test").checkpoint()
         self.test = both.where(F.col("is_test")).drop("is_test").checkpoint()

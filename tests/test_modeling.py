@@ -147,3 +147,10 @@ def test_neighbours_with_repeated_vectors_match_brute_force(spark):
         order = sorted(train, key=lambda r: (math.dist(t[2:], r[2:]), r[0]))
         want.update({(t[0], rank + 1): r[0] for rank, r in zip(itertools.count(), order[:5])})
     assert got == want
+
+
+def test_scaler_can_leave_out_test_rows(spark, sf001):
+    work = M.RatingWorkflow(spark, sf001, fit_on="train")
+    means = work.train.agg(*[F.avg(c).alias(c) for c in M.MODEL_FEATURES]).first()
+    assert all(abs(m) < 1e-9 for m in means)
+    assert any(abs(m) > 1e-3 for m in work.test.agg(*[F.avg(c) for c in M.MODEL_FEATURES]).first())
