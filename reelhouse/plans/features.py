@@ -70,7 +70,7 @@ def coactor_edges(film_actor: DataFrame) -> DataFrame:
 
 
 # Casts larger than this are never expanded into co-actor pairs.
-MAX_PAIR_CAST = 1000
+MAX_PAIR_CAST = 100
 
 
 def build_actor_fame_influence(film_actor: DataFrame, max_pair_cast: int = MAX_PAIR_CAST) -> DataFrame:
@@ -82,8 +82,9 @@ def build_actor_fame_influence(film_actor: DataFrame, max_pair_cast: int = MAX_P
     actor a, with L(a) the co-actors from light films and H(a) the union of its heavy
     casts, influence = |H(a)| + |L(a) minus H(a)|:
 
-    * |H(a)| is computed once per distinct set of heavy films (actors in the same heavy
-      films share it) as the distinct members of those casts;
+    * |H(a)| is computed once per group of actors in the same heavy films, as the sizes of
+      all groups that share a film with it; performers booked together are one group, and
+      no group is ever expanded into its members;
     * a light co-actor b is in H(a) when a and b share a heavy film, found by joining the
       light pairs to the heavy memberships of both actors.
     """
@@ -103,13 +104,19 @@ def build_actor_fame_influence(film_actor: DataFrame, max_pair_cast: int = MAX_P
     light_only = (pairs.join(shares_heavy, ["actor_id", "co_actor_id"], "left_anti")
                   .groupBy("actor_id").agg(F.count("*").alias("n_light")))
 
-    films_of = heavy.groupBy("actor_id").agg(F.array_sort(F.collect_set("film_id")).alias("films"))
-    union_size = (films_of.select("films").distinct()
-                  .select("films", F.explode("films").alias("film_id"))
-                  .join(heavy.select(F.col("actor_id").alias("member"), "film_id"), "film_id")
-                  .select("films", "member").distinct()
-                  .groupBy("films").agg(F.count("*").alias("n_heavy")))
-    heavy_part = films_of.join(union_size, "films").select("actor_id", "n_heavy")
+    # A group is known by two independent 64-bit hashes of its set of films, which can be
+    # added up before the shuffle however many films an actor is in.
+    films_hash = F.struct(F.count("*"), F.bit_xor(F.xxhash64("film_id")),
+                          F.bit_xor(F.xxhash64("film_id", F.lit(1))))
+    group_of = heavy.groupBy("actor_id").agg(films_hash.alias("films"))
+    groups = group_of.groupBy("films").agg(F.min("actor_id").alias("actor_id"),
+                                           F.count("*").alias("members"))
+    booked = groups.join(heavy, "actor_id").select("films", "film_id", "members")
+    met = booked.select("film_id", F.col("films").alias("other"), F.col("members").alias("n"))
+    union_size = (booked.select("films", "film_id").join(met, "film_id")
+                  .select("films", "other", "n").distinct()
+                  .groupBy("films").agg(F.sum("n").alias("n_heavy")))
+    heavy_part = group_of.join(union_size, "films").select("actor_id", "n_heavy")
 
     return (fame.join(light_only, "actor_id", "left").join(heavy_part, "actor_id", "left")
             .select("actor_id", "actor_fame",
@@ -229,6 +236,13 @@ def approx_actor_influence(spark: SparkSession, source: str) -> DataFrame:
     return build_approx_actor_influence(RentalSource(spark, source).film_actor)
 
 
+def coactor_influence_with_crowds(spark: SparkSession, source: str) -> DataFrame:
+    """Fame and influence when background performers count as cast, too."""
+    s = RentalSource(spark, source)
+    return build_actor_fame_influence(s.film_actor.select("actor_id", "film_id").unionByName(
+        s.crowd_cast.select("actor_id", "film_id")))
+
+
 def actor_features(spark: SparkSession, source: str) -> DataFrame:
     return build_actor_features(RentalSource(spark, source).film_actor)
 
@@ -286,6 +300,13 @@ FROM e e1 JOIN e e2 ON e2.film_id = e1.film_id
 GROUP BY e1.actor_id
 """
 
+COACTOR_INFLUENCE_WITH_CROWDS_SQL = """
+WITH e AS (SELECT actor_id, film_id FROM film_actor UNION SELECT actor_id, film_id FROM crowd_cast)
+SELECT a.actor_id, COUNT(DISTINCT a.film_id) AS actor_fame, COUNT(DISTINCT b.actor_id) AS actor_influence
+FROM e a JOIN e b ON b.film_id = a.film_id
+GROUP BY a.actor_id
+"""
+
 ACTOR_FEATURES_SQL = f"""
 WITH e AS (SELECT DISTINCT actor_id, film_id FROM film_actor),
 s AS ({ACTOR_FAME_INFLUENCE_SQL})

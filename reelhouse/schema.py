@@ -42,6 +42,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
                     ("special_features", STR), ("last_update", TS)),
     "film_actor": _struct(("actor_id", ID), ("film_id", ID), ("first_name", STR),
                           ("last_name", STR), ("last_update", TS)),
+    "crowd_cast": _struct(("actor_id", ID), ("film_id", ID), ("credit", STR), ("last_update", TS)),
     "film_category": _struct(("film_id", ID), ("category_id", ID), ("category", STR),
                              ("last_update", TS)),
     "inventory": _struct(("inventory_id", ID), ("film_id", ID), ("store_id", ID),

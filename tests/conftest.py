@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-SOURCE_TABLES = ["city", "address", "store", "staff", "renter", "film", "film_actor",
+SOURCE_TABLES = ["city", "address", "store", "staff", "renter", "film", "film_actor", "crowd_cast",
                  "film_category", "inventory", "rental", "payment", "film_changes"]
 
 

@@ -7,6 +7,7 @@ CASES = [
     (FE.rental_features, FE.RENTAL_FEATURES_SQL),
     (FE.film_features, FE.FILM_FEATURES_SQL),
     (FE.actor_fame_influence, FE.ACTOR_FAME_INFLUENCE_SQL),
+    (FE.coactor_influence_with_crowds, FE.COACTOR_INFLUENCE_WITH_CROWDS_SQL),
     (FE.actor_features, FE.ACTOR_FEATURES_SQL),
     (FE.coactor_pairs, FE.COACTOR_PAIRS_SQL),
     (FE.rental_counts, FE.RENTAL_COUNTS_SQL),
