@@ -365,33 +365,21 @@ def build_classification_report(scored: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- workflow
 
-class RatingWorkflow:
-    """The modelling job over one source: training frame, scaled rows and the split.
-
-    Intermediate frames that several models reuse are cut from their lineage with
-    ``checkpoint()`` (written below ``spark.checkpoint.dir``), so a lost executor never
-    recomputes the feature joins and every model sees the same rows. With ``ml_fact``, the
-    feature table that a refresh has stored, no source table is read. Features are scaled by
-    the statistics of all rows, or with ``fit_on="train"`` by those of the training rows only.
+class RatingModels:
+    """The forest, nearest-neighbour and kernel models for one set of training and test rows.
+
+    ``train`` has film_id, rating, label_index and the unscaled features; ``test`` needs no
+    label_index. Features are scaled by the statistics of ``scale_by``, by default those of
+    the training rows. Both sets are cut from their lineage with ``checkpoint()`` (written
+    below ``spark.checkpoint.dir``), so a lost executor never recomputes the feature joins
+    and every model sees the same rows.
     """
 
-    def __init__(self, spark: SparkSession, source: str | None = None,
-                 ml_fact: DataFrame | None = None, fit_on: str = "all"):
-        if fit_on not in ("all", "train"):
-            raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
-        ensure_checkpoint_dir(spark)
-        self.spark = spark
-        features = ml_fact if ml_fact is not None else ml_fact_from_source(spark, source)
-        self.frame = build_training_frame(features).checkpoint()
-        self.split = build_stratified_split(self.frame).checkpoint()
-        fitted = (self.frame.join(self.split.where(~F.col("is_test")), KEY, "left_semi")
-                  if fit_on == "train" else self.frame)
-        self.stats = fit_scaler(fitted)
-        self.scaled = apply_scaler(self.frame, self.stats)
-        both = self.scaled.join(self.split.select(KEY, "is_test"), KEY)
-        self.train = both.where(~F.col("is_test")).drop("is_test").checkpoint()
-        self.test = both.where(F.col("is_test")).drop("is_test").checkpoint()
-        self.labels = label_table(self.frame)
+    def __init__(self, train: DataFrame, test: DataFrame, scale_by: DataFrame | None = None):
+        self.stats = fit_scaler(train if scale_by is None else scale_by)
+        self.train = apply_scaler(train, self.stats).checkpoint()
+        self.test = apply_scaler(test, self.stats).checkpoint()
+        self.labels = label_table(self.train)
 
     def knn(self) -> DataFrame:
         return knn_predict(self.train, self.test)
@@ -409,20 +397,42 @@ class RatingWorkflow:
         return (fourier, model), predict_with(model, mapped, trained_labels(self.train))
 
 
-def save_models(spark: SparkSession, wf: RatingWorkflow, forest: RandomForestClassificationModel,
+class RatingWorkflow(RatingModels):
+    """The modelling job over one source: training frame, split, scaled rows and models.
+
+    With ``ml_fact``, the feature table that a refresh has stored, no source table is read.
+    Features are scaled by the statistics of all rows, or with ``fit_on="train"`` by those
+    of the training rows only.
+    """
+
+    def __init__(self, spark: SparkSession, source: str | None = None,
+                 ml_fact: DataFrame | None = None, fit_on: str = "all"):
+        if fit_on not in ("all", "train"):
+            raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
+        ensure_checkpoint_dir(spark)
+        features = ml_fact if ml_fact is not None else ml_fact_from_source(spark, source)
+        self.frame = build_training_frame(features).checkpoint()
+        self.split = build_stratified_split(self.frame).checkpoint()
+        both = self.frame.join(self.split.select(KEY, "is_test"), KEY)
+        super().__init__(both.where(~F.col("is_test")).drop("is_test"),
+                         both.where(F.col("is_test")).drop("is_test"),
+                         scale_by=self.frame if fit_on == "all" else None)
+
+
+def save_models(spark: SparkSession, models: RatingModels, forest: RandomForestClassificationModel,
                 svm: tuple[FourierFeatures, OneVsRestModel], location: str) -> None:
     """Write the three models and the scaling statistics they need below ``location``."""
     forest.write().overwrite().save(f"{location}/random_forest")
     fourier, ovr = svm
     ovr.write().overwrite().save(f"{location}/rbf_svm/model")
     fourier.to_frame(spark).write.mode("overwrite").parquet(f"{location}/rbf_svm/fourier")
-    trained_labels(wf.train).write.mode("overwrite").parquet(f"{location}/rbf_svm/labels")
+    trained_labels(models.train).write.mode("overwrite").parquet(f"{location}/rbf_svm/labels")
     # The nearest-neighbour model is its scaled training rows.
-    wf.train.write.mode("overwrite").parquet(f"{location}/knn/train")
-    stats = [(c, m, s) for c, (m, s) in wf.stats.items()]
+    models.train.write.mode("overwrite").parquet(f"{location}/knn/train")
+    stats = [(c, m, s) for c, (m, s) in models.stats.items()]
     spark.createDataFrame(stats, "feature string, mean double, dev double").write.mode(
         "overwrite").parquet(f"{location}/scaler")
-    wf.labels.write.mode("overwrite").parquet(f"{location}/labels")
+    models.labels.write.mode("overwrite").parquet(f"{location}/labels")
 
 
 def load_and_score(spark: SparkSession, location: str, raw_test: DataFrame) -> dict[str, DataFrame]:
