@@ -25,7 +25,7 @@ from reelhouse.operators.ranking import rank_within, running_max_before
 from reelhouse.schema import FILM_DEFAULTS
 from reelhouse.session import ensure_checkpoint_dir, fresh_location
 from reelhouse.sources import RentalSource
-from reelhouse.sources.files import store_bucketed
+from reelhouse.sources.files import store_by_range
 
 SNAPSHOT_SEQ = -(2 ** 63)
 IMAGE_COLS = ["film_id", "title", "description"]
@@ -227,13 +227,13 @@ def events_touching(film_changes: DataFrame, ids: DataFrame) -> DataFrame:
     return ev.join(seqs, "seq", "left_semi")
 
 
-MIRROR_BUCKETS = 64
+FILMS_PER_FOLDER = 100_000   # a mirror row holds a whole description
 
 
-def store_mirror(films: DataFrame, path: str, buckets: int = MIRROR_BUCKETS) -> None:
-    """Store a mirror table (bucketed by film_id, with a ``deleted`` flag) from film rows."""
-    store_bucketed(films.select(*IMAGE_COLS, F.lit(False).alias("deleted")), path, "film_id",
-                   buckets)
+def store_mirror(films: DataFrame, path: str, films_per_folder: int = FILMS_PER_FOLDER) -> None:
+    """Store a mirror table (by range of film_id, with a ``deleted`` flag) from film rows."""
+    store_by_range(films.select(*IMAGE_COLS, F.lit(False).alias("deleted")), path, "film_id",
+                   films_per_folder)
 
 
 def read_mirror(spark: SparkSession, path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans.changes import (IMAGE_COLS, MIRROR_BUCKETS, apply_changes, distinct_events,
+from reelhouse.plans.changes import (FILMS_PER_FOLDER, IMAGE_COLS, apply_changes, distinct_events,
                                      events_touching, linked_ids, read_mirror, store_mirror,
                                      touched_ids)
 from reelhouse.session import fresh_location
@@ -41,10 +41,10 @@ class FilmTextMirror:
     (the starting films), ``events/batch=<id>`` (the log), ``pre/batch=<id>`` (rows as a batch
     found them) and ``done/batch=<id>`` (merges that are complete)."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = MIRROR_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, films_per_folder: int = FILMS_PER_FOLDER):
         self.spark = spark
         self.root = root
-        self.buckets = buckets
+        self.films_per_folder = films_per_folder
 
     def initialise(self, films: DataFrame) -> None:
         """Store the starting mirror once; a restart keeps the existing state."""
@@ -52,7 +52,7 @@ class FilmTextMirror:
             films.select(*IMAGE_COLS).write.mode("overwrite").parquet(f"{self.root}/start")
         if _read(self.spark, f"{self.root}/mirror") is None:
             store_mirror(self.spark.read.parquet(f"{self.root}/start"), f"{self.root}/mirror",
-                         self.buckets)
+                         self.films_per_folder)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the events of one batch; the same batch may be merged again."""
@@ -105,8 +105,7 @@ class FilmTextMirror:
         present = after.select("film_id", F.lit(True).alias("_present"))
         upserts = (ids.join(after, "film_id", "left").join(present, "film_id", "left")
                    .select(*IMAGE_COLS, F.col("_present").isNull().alias("deleted")))
-        merge_by_key(f"{self.root}/mirror", upserts, "film_id", self.buckets,
-                     f"{self.root}/staging/batch={batch_id}")
+        merge_by_key(f"{self.root}/mirror", upserts, "film_id", self.films_per_folder)
         spark.range(1).write.mode("overwrite").parquet(f"{self.root}/done/batch={batch_id}")
 
     def current(self) -> DataFrame:

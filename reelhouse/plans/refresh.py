@@ -21,7 +21,7 @@ from reelhouse.plans import features, warehouse
 from reelhouse.schema import SOURCE_SCHEMAS
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
-from reelhouse.sources.files import merge_by_key, read_csv, store_bucketed, write_csv
+from reelhouse.sources.files import merge_by_key, read_csv, store_by_range, write_csv
 
 # The source columns each warehouse job needs, per source table.
 BRONZE_COLUMNS: dict[str, list[str]] = {
@@ -113,9 +113,11 @@ def csv_round_trip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
 
 # ---------------------------------------------------------------- merges
 
+PAYMENTS_PER_FOLDER = 5_000_000   # about 100 MB of the sales fact
+
 def incremental_sales(spark: SparkSession, source: str, target: str,
                       cutoff: dt.datetime = dt.datetime(2025, 7, 1),
-                      buckets: int = 64) -> DataFrame:
+                      payments_per_folder: int = PAYMENTS_PER_FOLDER) -> DataFrame:
     """Store the sales fact of payments last updated before ``cutoff`` (or never), then
     merge the payments updated since into it by payment_id; return the stored table."""
     s = RentalSource(spark, source)
@@ -123,10 +125,10 @@ def incremental_sales(spark: SparkSession, source: str, target: str,
     older = s.payment.where(F.col("last_update").isNull() | (F.col("last_update") < cut))
     newer = s.payment.where(F.col("last_update") >= cut)
     path = f"{target}/sales_fact"
-    store_bucketed(warehouse.build_sales_fact(older, s.rental, s.inventory), path, "payment_id",
-                   buckets)
+    store_by_range(warehouse.build_sales_fact(older, s.rental, s.inventory), path, "payment_id",
+                   payments_per_folder)
     changes = warehouse.build_sales_fact(newer, s.rental, s.inventory)
-    merged = merge_by_key(path, changes, "payment_id", buckets, f"{target}/_staging")
+    merged = merge_by_key(path, changes, "payment_id", payments_per_folder)
     return merged.select("payment_id", "customer_id", "staff_id", "film_id", "store_id", "amount")
 
 

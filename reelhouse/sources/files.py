@@ -1,4 +1,4 @@
-"""Sinks and file formats: headed CSV that round-trips exactly, table replacement, JDBC reads."""
+"""Sinks and file formats: headed CSV that round-trips exactly, keyed tables with merges, JDBC reads."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.session import ensure_checkpoint_dir
+
 # CSV settings that keep a value exactly: a NULL is written as the \N marker so that it
 # stays distinct from an empty string (written as ""), quotes are doubled, and spaces
 # around values are kept. Timestamps keep their microseconds. A text value that is
@@ -49,39 +51,44 @@ def read_jdbc(spark: SparkSession, url: str, table: str, key: str, lower: int, u
                            properties=properties or {})
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add ``bucket``: a stable hash bucket of ``key``."""
-    return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+def with_folder(df: DataFrame, key: str, keys_per_folder: int) -> DataFrame:
+    """Add ``folder``: the number of the range of ``keys_per_folder`` keys that a row is in."""
+    return df.withColumn("folder", F.floor(F.col(key) / keys_per_folder))
+
+
+def _write_folders(df: DataFrame, path: str, replace: str) -> None:
+    """Write one file for each folder; ``replace`` all folders (static) or only those that
+    ``df`` has rows in (dynamic)."""
+    (df.repartition("folder").write.mode("overwrite").option("partitionOverwriteMode", replace)
+     .partitionBy("folder").parquet(path))
 
 
-def store_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Store a keyed table partitioned by a hash bucket of its key, replacing it."""
-    with_bucket(df, key, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+def store_by_range(df: DataFrame, path: str, key: str, keys_per_folder: int) -> None:
+    """Replace the keyed table at ``path``, stored in one folder for each range of keys.
+
+    Keys that are handed out in ascending order put new rows in the last folders, so a
+    merge leaves the older ones alone. One task writes a folder: ``keys_per_folder`` rows
+    should make a file of 100 MB or so.
+    """
+    _write_folders(with_folder(df, key, keys_per_folder), path, "static")
 
 
-def merge_by_key(path: str, updates: DataFrame, key: str, buckets: int,
-                 staging: str) -> DataFrame:
-    """Upsert ``updates`` into the bucketed table at ``path``: rows with a known key are
-    replaced, new keys are inserted, nothing is deleted (deletes are tombstone rows).
+def merge_by_key(path: str, updates: DataFrame, key: str, keys_per_folder: int) -> DataFrame:
+    """Upsert ``updates`` into a table stored by range: rows with a known key are replaced,
+    new keys are inserted, nothing is deleted (deletes are tombstone rows).
 
-    Only the buckets holding an updated key are read and rewritten (dynamic partition
-    overwrite). The updates are staged once, so they are computed once however often
-    the merge reads them; the merged buckets are staged too, so the table is never read
-    and overwritten by the same job.
+    Only the folders that hold an updated key are read and rewritten. Updates and merged
+    rows are checkpointed, so the updates are computed once and the table is never read and
+    overwritten by the same job; Spark removes the checkpoints when nothing refers to them.
     """
     spark = updates.sparkSession
-    with_bucket(updates, key, buckets).write.mode("overwrite").parquet(f"{staging}/updates")
-    upd = spark.read.parquet(f"{staging}/updates")
-    # At most ``buckets`` distinct values, so they can be brought to the driver: as a
-    # literal partition filter they limit the scan to the touched bucket folders (a
-    # semi join with the updates would not prune partitions at the scan).
-    touched = sorted(r.bucket for r in upd.select("bucket").distinct().collect())
-    if not touched:
-        return spark.read.parquet(path)
-    current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-    kept = current.join(upd.select(key), key, "left_anti")
-    merged = kept.unionByName(upd.select(*kept.columns))
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/merged")
-    (spark.read.parquet(f"{staging}/merged").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    ensure_checkpoint_dir(spark)
+    updates = with_folder(updates, key, keys_per_folder).checkpoint()
+    # One number for each folder touched, far fewer than rows. As a literal filter they
+    # limit the scan to those folders (a semi join with the updates would not).
+    touched = sorted(r.folder for r in updates.select("folder").distinct().collect())
+    if touched:
+        current = spark.read.parquet(path).where(F.col("folder").isin(touched))
+        kept = current.join(updates.select(key), key, "left_anti")
+        _write_folders(kept.unionByName(updates.select(*kept.columns)).checkpoint(), path, "dynamic")
     return spark.read.parquet(path)

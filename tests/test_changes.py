@@ -170,7 +170,7 @@ def test_each_event_is_merged_once(spark, tmp_path):
     t = dt.datetime(2025, 1, 1)
     img = lambda i: (i, "Made up", None)
     events = [(2, "U", t, img(5), img(6)), (3, "I", t, None, img(5))]
-    store = mirror.FilmTextMirror(spark, str(tmp_path), buckets=4)
+    store = mirror.FilmTextMirror(spark, str(tmp_path), films_per_folder=4)
     store.initialise(spark.createDataFrame([img(1)], "film_id long, title string, description string"))
     ids = lambda: sorted(r.film_id for r in store.current().collect())
     for _ in range(2):

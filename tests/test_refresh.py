@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 from reelhouse.plans import features, refresh as RF, warehouse as W
+from reelhouse.sources.files import merge_by_key, store_by_range
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
@@ -50,6 +51,24 @@ def test_incremental_merge_equals_full_rebuild(spark, request, folder_fixture):
                      RF.INCREMENTAL_SALES_FACT_SQL)
 
 
+def test_merge_leaves_other_ranges_alone(spark, tmp_path):
+    path = tmp_path / "table"
+    rows = spark.range(100).selectExpr("id", "id * 2 AS v")
+    store_by_range(rows, str(path), "id", 10)
+    files = lambda: {p.relative_to(path).as_posix() for p in path.rglob("*.parquet")}
+    before = files()
+    assert len(before) == 10
+    changes = spark.createDataFrame([(31, -1), (39, -2), (105, -3)], "id long, v long")
+    merged = merge_by_key(str(path), changes, "id", 10)
+    assert {r.id: r.v for r in merged.collect()} == {**{i: 2 * i for i in range(100)}, 31: -1, 39: -2, 105: -3}
+    changed = before ^ files()
+    assert {name.split("/")[0] for name in changed} == {"folder=3", "folder=10"}
+    assert [p.name for p in tmp_path.iterdir()] == ["table"]
+    assert merge_by_key(str(path), changes.limit(0), "id", 10).count() == 101
+    store_by_range(rows.limit(5), str(path), "id", 10)
+    assert spark.read.parquet(str(path)).count() == 5
+
+
 def test_refresh_is_repeatable_and_counts_rows(spark, sf001):
     target = _fresh()
     first = {r.table_name: r.row_count for r in RF.refresh_warehouse(spark, sf001, target).collect()}
