@@ -114,26 +114,30 @@ def build_customer_balance(renter: DataFrame, rental: DataFrame, inventory: Data
                                       - F.col("payments")).cast(BALANCE))
 
 
+def balance_steps(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                  payment: DataFrame) -> DataFrame:
+    """customer_id, ``at`` and ``delta``: how much a balance changes at each instant, by the
+    charges of rentals begun (rate and late fee) less the payments made then."""
+    charges = (charged_rentals(rental, inventory, film)
+               .select("customer_id", F.col("rental_date").alias("at"),
+                       (F.col("rental_rate") + F.col("late_fee")).cast(BALANCE).alias("delta")))
+    debits = distinct_payments(payment, ["customer_id", "amount", "payment_date"]).select(
+        "customer_id", F.col("payment_date").alias("at"), (-F.col("amount")).cast(BALANCE).alias("delta"))
+    return charges.unionByName(debits).groupBy("customer_id", "at").agg(F.sum("delta").alias("delta"))
+
+
 def build_balance_at_each_payment(rental: DataFrame, inventory: DataFrame, film: DataFrame,
                                   payment: DataFrame) -> DataFrame:
     """For every payment, the payer's balance at that payment's own timestamp.
 
-    Charges (+rate +late fee at the rental time) and payments (-amount at the payment
-    time) are summed per customer and instant, then a running total per customer in
-    time order gives the balance after every instant; each payment reads the running
-    total of its own instant. The running total is range-bucketed, so a customer with
-    a third of all activity is still spread over many tasks.
+    A running total of the balance steps per customer in time order gives the balance after
+    every instant; each payment reads the running total of its own instant. The running
+    total is range-bucketed, so a customer with a third of all activity is still spread
+    over many tasks.
     """
-    charges = (charged_rentals(rental, inventory, film)
-               .select("customer_id", F.col("rental_date").alias("at"),
-                       (F.col("rental_rate") + F.col("late_fee")).cast(BALANCE).alias("delta")))
-    pays = distinct_payments(payment, ["customer_id", "amount", "payment_date"])
-    debits = pays.select("customer_id", F.col("payment_date").alias("at"),
-                         (-F.col("amount")).cast(BALANCE).alias("delta"))
-    per_instant = (charges.unionByName(debits)
-                   .groupBy("customer_id", "at").agg(F.sum("delta").alias("delta")))
-    balances = running_total(per_instant, ["customer_id"], ["at"], F.col("delta"), "balance")
-    return (pays.select("payment_id", "customer_id", "payment_date")
+    steps = balance_steps(rental, inventory, film, payment)
+    balances = running_total(steps, ["customer_id"], ["at"], F.col("delta"), "balance")
+    return (distinct_payments(payment, ["customer_id", "payment_date"])
             .join(balances.select("customer_id", F.col("at").alias("payment_date"),
                                   F.col("balance").cast(BALANCE).alias("balance")),
                   ["customer_id", "payment_date"])

@@ -17,22 +17,48 @@ from pyspark.sql import functions as F
 from reelhouse.plans import reports, routines
 from reelhouse.plans.warehouse import build_address_silver, build_sales_fact, build_store_dim
 from reelhouse.schema import SOURCE_SCHEMAS
+from reelhouse.session import ensure_checkpoint_dir
 from reelhouse.sources import RentalSource
 
 SOURCE_PREFIX = "src_"
 
+
+def _sum_until(rows: str, end: str) -> str:
+    """SQL for the sum of ``delta`` over the list ``steps`` of one row, up to ``end``.
+
+    The row is found by equal keys alone, which makes a plain join: with ``<`` inside the
+    subquery, every distinct cutoff would meet the rows of all customers.
+    """
+    return f"sum_of_steps((SELECT any_value(b.steps) FROM {rows}), {end})"
+
+
+# Subqueries may not stand inside ``filter``, but they may be the argument of a function.
+SUM_OF_STEPS = """
+CREATE OR REPLACE TEMPORARY FUNCTION sum_of_steps(
+  p_steps ARRAY<STRUCT<at: BIGINT, delta: DECIMAL(28,2)>>, p_end BIGINT)
+RETURNS DECIMAL(28,2)
+RETURN COALESCE(aggregate(filter(p_steps, s -> s.at <= p_end), CAST(0 AS DECIMAL(28,2)),
+                          (total, s) -> CAST(total + s.delta AS DECIMAL(28,2))), 0)
+"""
+
 SCALAR_FUNCTIONS = {
     "get_customer_balance": """
 CREATE OR REPLACE TEMPORARY FUNCTION get_customer_balance(p_customer_id BIGINT,
                                                           p_as_of TIMESTAMP_NTZ)
 RETURNS DECIMAL(18,2)
 RETURN CAST(
-  (SELECT COALESCE(SUM(c.rental_rate + c.late_fee), 0) FROM src_charged_rental c
-    WHERE c.customer_id = p_customer_id AND c.rental_date <= p_as_of)
-  - (SELECT COALESCE(SUM(p.amount), 0) FROM src_distinct_payment p
-      WHERE p.customer_id = p_customer_id AND p.payment_date <= p_as_of)
+  {months} + {hours} + {instants}
   AS DECIMAL(18,2))
-""",
+""".format(
+        months=_sum_until("src_balance_months b WHERE b.customer_id = p_customer_id",
+                          "year(p_as_of) * 12 + month(p_as_of) - 1"),
+        hours=_sum_until("src_balance_hours b WHERE b.customer_id = p_customer_id "
+                         "AND b.month = year(p_as_of) * 12 + month(p_as_of)",
+                         "day(p_as_of) * 24 + hour(p_as_of) - 1"),
+        instants=_sum_until("src_balance_instants b WHERE b.customer_id = p_customer_id "
+                            "AND b.month = year(p_as_of) * 12 + month(p_as_of) "
+                            "AND b.hour = day(p_as_of) * 24 + hour(p_as_of)",
+                            "unix_micros(CAST(p_as_of AS TIMESTAMP))")),
     "inventory_held_by_customer": """
 CREATE OR REPLACE TEMPORARY FUNCTION inventory_held_by_customer(p_inventory_id BIGINT)
 RETURNS BIGINT
@@ -83,6 +109,34 @@ def monthly_purchases(payment: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("purchases"), F.sum("amount").alias("total")))
 
 
+def balance_views(s: RentalSource) -> dict[str, DataFrame]:
+    """Balance changes of each customer as lists: by month, by hour of each month, and by
+    instant of each hour.
+
+    A balance adds the months before its own, the hours before its own in that month and
+    the instants of that hour. However active a customer is, each call then reads short
+    lists: the months of its history, at most 744 hours and the instants of one hour. The
+    changes are computed once, so later rentals and payments count after the next
+    registration.
+    """
+    ensure_checkpoint_dir(s.spark)
+    at = F.col("at")
+    steps = routines.balance_steps(s.rental, s.inventory, s.film, s.payment).withColumns({
+        "month": F.year(at) * 12 + F.month(at), "hour": F.day(at) * 24 + F.hour(at)}).checkpoint()
+    hours = steps.groupBy("customer_id", "month", "hour").agg(F.sum("delta").alias("delta"))
+    months = hours.groupBy("customer_id", "month").agg(F.sum("delta").alias("delta"))
+
+    def listed(rows: DataFrame, at: str, *keys: str) -> DataFrame:
+        return rows.groupBy("customer_id", *keys).agg(
+            F.collect_list(F.struct(F.col(at).cast("bigint").alias("at"),
+                                    F.col("delta").cast("decimal(28,2)").alias("delta"))).alias("steps"))
+
+    return {"src_balance_months": listed(months, "month"),
+            "src_balance_hours": listed(hours, "hour", "month"),
+            "src_balance_instants": listed(steps.withColumn("at", F.unix_micros(at.cast("timestamp"))),
+                                           "at", "month", "hour")}
+
+
 def report_views(s: RentalSource) -> dict[str, DataFrame]:
     """The reports exposed as views, built lazily from the source tables."""
     return {
@@ -147,8 +201,8 @@ def register_entry_points(spark: SparkSession, source: str) -> DataFrame:
     s = RentalSource(spark, source)
     for name in SOURCE_SCHEMAS:
         s.table(name).createOrReplaceTempView(SOURCE_PREFIX + name)
-    routines.charged_rentals(s.rental, s.inventory, s.film).createOrReplaceTempView(
-        "src_charged_rental")
+    for name, view in balance_views(s).items():
+        view.createOrReplaceTempView(name)
     s.payment.dropDuplicates(["payment_id"]).createOrReplaceTempView("src_distinct_payment")
     routines.open_rentals(s.rental).createOrReplaceTempView("src_open_rental")
     monthly_purchases(s.payment).createOrReplaceTempView("src_monthly_purchases")
@@ -156,7 +210,7 @@ def register_entry_points(spark: SparkSession, source: str) -> DataFrame:
     views = report_views(s)
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-    for ddl in [*SCALAR_FUNCTIONS.values(), *TABLE_FUNCTIONS.values()]:
+    for ddl in [SUM_OF_STEPS, *SCALAR_FUNCTIONS.values(), *TABLE_FUNCTIONS.values()]:
         spark.sql(ddl)
     answers = [_answered(spark, name, kind, probe)
                for (name, kind), probe in _probes(list(views)).items()]

@@ -32,11 +32,11 @@ def test_views_and_functions_answer_like_the_jobs(spark, sf001):
                     "TIMESTAMP_NTZ '2025-07-01 00:00:00') FROM src_renter")
     assert rows_of_spark(bal) == rows_of_spark(
         routines.customer_balance(spark, sf001).select("customer_id", "balance"))
-    # A different cutoff on every row: the payments of a few customers.
+    # A different cutoff on every row.
     per_row = spark.sql("SELECT payment_id, customer_id, payment_date, "
                         "get_customer_balance(customer_id, payment_date) AS balance "
-                        "FROM src_distinct_payment WHERE customer_id BETWEEN 20 AND 30")
-    want = routines.balance_at_each_payment(spark, sf001).where("customer_id BETWEEN 20 AND 30")
+                        "FROM src_distinct_payment")
+    want = routines.balance_at_each_payment(spark, sf001)
     assert rows_of_spark(per_row) == rows_of_spark(want)
     rewards = spark.sql("SELECT * FROM rewards_report(3, 20.00, DATE '2025-07-15')")
     assert rows_of_spark(rewards) == rows_of_spark(routines.rewards_report(spark, sf001))
