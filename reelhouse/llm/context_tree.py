@@ -5,9 +5,10 @@ preceding bytes, the Krichevsky-Trofimov estimate gives a probability from the z
 ones seen there. Context-tree weighting mixes the estimates of all depths by how well
 each has described the training texts, so no depth has to be chosen.
 
-Counts of all byte strings of length ``DEPTH + 1`` are gathered from the whole training corpus by one
-grouped sum. The tree keeps the ``NODES`` most frequent contexts: its size is bounded,
-whatever the corpus.
+Every context of the corpus is kept, however rare, so the model grows with its training
+texts. Contexts that end in the same two bytes form a subtree; subtrees are weighed apart
+from each other, and only what they add up to for each single byte is brought together.
+Each batch of texts asks for the scores of its own distinct byte strings.
 
 A token baseline comes with the scores: add-one smoothed frequencies of whole words.
 """
@@ -23,12 +24,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.text import as_bytes, id_and_text, read_table, small_batches
+from reelhouse.llm.text import as_bytes, read_table, small_batches
 from reelhouse.session import ensure_checkpoint_dir
 
 DEPTH = 5
-NODES = 32_000
 BATCH_BYTES = 32 << 20
+PART_BYTES = 1 << 20   # text whose byte strings are listed one by one at a time
+MOST_UNMERGED = 1 << 20   # listed byte strings after which equal ones are merged
+GROUPS = 256           # groups of subtrees, by the two bytes that end their contexts
+PAIRS = 1 << 16        # places in a table by last byte and decision (or next byte)
 
 
 def _positions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,26 +43,56 @@ def _positions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.arange(size.sum()) + np.repeat(DEPTH * np.arange(1, len(texts) + 1), size)
 
 
-def byte_strings(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n``: how often each string of ``DEPTH + 1`` bytes occurs."""
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        found, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return found, np.bincount(at, np.concatenate([p[1] for p in parts])).astype(np.int64)
+def _byte_strings(texts: list[bytes]) -> np.ndarray:
+    """The last ``DEPTH + 1`` bytes up to each position to code, as one number each."""
+    data, at = _positions(texts)
+    eight = np.ndarray(len(data) + 1, ">u8", bytes(8) + data.tobytes(), strides=(1,))
+    return eight[1:].astype(np.int64)[at] & ((1 << 8 * (DEPTH + 1)) - 1)
+
+
+def _parts(texts: list[bytes]) -> Iterator[slice]:
+    """Runs of texts of about ``PART_BYTES``, one text at least."""
+    start = size = 0
+    for k, text in enumerate(texts):
+        if size and size + len(text) > PART_BYTES:
+            yield slice(start, k)
+            start, size = k, 0
+        size += len(text) + 1
+    if size:
+        yield slice(start, len(texts))
+
+
+def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct byte strings in order, with the sums of their counts."""
+    found, at = np.unique(np.concatenate([np.zeros(0, np.int64), *grams]), return_inverse=True)
+    return found, np.bincount(at, np.concatenate([np.zeros(0), *counts]), len(found)).astype(np.int64)
+
+
+def count_byte_strings(texts: list[bytes], held: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct byte strings and how often each occurs in texts that are not ``held``."""
+    grams, counts = [], []
+    for part in _parts(texts):
+        for out in (False, True):
+            own = [t for t, h in zip(texts[part], held[part]) if h == out]
+            if own:
+                found, n = np.unique(_byte_strings(own), return_counts=True)
+                grams.append(found)
+                counts.append(n * (not out))
+        if sum(map(len, grams)) > 2 * len(grams[0]) + MOST_UNMERGED:
+            grams, counts = ([x] for x in _merged(grams, counts))
+    return _merged(grams, counts)
+
+
+def _packed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            parts = []
-            for part in small_batches(iter([batch]), "text", 1 << 20):
-                data, at = _positions(as_bytes(part.column("text")))
-                # Eight bytes up to each position as one number, of which the last ones count.
-                eight = np.ndarray(len(data) + 1, ">u8", bytes(8) + data.tobytes(), strides=(1,))
-                gram = eight[1:].astype(np.int64)[at] & ((1 << 8 * (DEPTH + 1)) - 1)
-                parts.append(np.unique(gram, return_counts=True))
-            found, n = merged(parts)
-            yield pa.RecordBatch.from_pydict({"gram": found, "n": n})
 
-    return (texts.select("text").mapInArrow(count, "gram bigint, n bigint")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def _unpacked_grams(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(_unpacked(data), np.int64))   # stored as differences
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -68,108 +102,111 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-def _binary_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 decisions of a byte, from the counts of the 256 bytes."""
-    parts = [counts.reshape(len(counts), 1 << k, 2, 128 >> k).sum(-1) for k in range(8)]
-    both = np.concatenate(parts, axis=1)
-    return both[..., 0], both[..., 1]
-
-
-def _log_estimate(counts: np.ndarray) -> np.ndarray:
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of each decision's whole sequence."""
-    out = np.empty((len(counts), 255))
-    for k in range(0, len(counts), 1024):   # few rows at a time, for the sake of memory
-        zeros, ones = _binary_counts(counts[k:k + 1024])
-        out[k:k + 1024] = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
-                           - _log_gamma(zeros + ones + 1) - np.log(np.pi))
-    return out
+    return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
+            - _log_gamma(zeros + ones + 1) - np.log(np.pi))
 
 
-def fit_tree(counts: list[np.ndarray], contexts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The tree as two tables: ``steps[node, byte]``, the node one byte further back (0: not
-    in the tree), and ``scores[node, byte]``, log10 probabilities of the next byte.
+def weigh(grams: np.ndarray, counts: np.ndarray, low: int, high: int, below: np.ndarray | None = None,
+          above: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context-tree weighting over the contexts of ``low`` to ``high`` bytes.
 
-    ``contexts[d]`` holds the contexts of ``d`` bytes in order, the nearest byte lowest, and
-    ``counts[d]`` how often each byte follows them. Node 1 is the root; numbers grow with
-    the depth.
+    ``grams``: distinct strings of ``high`` context bytes and the next byte, in order, with
+    their ``counts`` in training. ``below`` has the log weights of longer contexts and
+    ``above`` the mixture of shorter ones, by last byte and decision. Returns the log
+    weights of the contexts of ``low`` bytes summed up by last byte and decision, the
+    mixture down to ``high`` bytes by the same, and the log10 probability of each string's
+    last byte. Decisions that a context never saw are left to the shorter contexts.
     """
-    depth = len(counts) - 1
-    parents = [np.zeros(0, np.int64)] + [
-        np.searchsorted(contexts[d - 1], contexts[d] & ((1 << 8 * (d - 1)) - 1))
-        for d in range(1, depth + 1)]
-    stays, log_weighted = [None] * (depth + 1), None
-    for d in range(depth, -1, -1):
-        own = _log_estimate(counts[d])
-        if d == depth or not len(contexts[d + 1]):
-            split = np.full_like(own, -np.inf)
-        else:
-            rest = counts[d].copy()   # what follows in contexts that the tree leaves out
-            np.subtract.at(rest, parents[d + 1], counts[d + 1])
-            split = _log_estimate(rest)
-            np.add.at(split, parents[d + 1], log_weighted)
-        log_weighted = np.logaddexp(own, split) - np.log(2) if d < depth else own
-        stays[d] = np.exp(own - np.logaddexp(own, split)).astype(np.float32)
-
-    first = np.cumsum([1, *map(len, contexts)])
-    steps = np.zeros((first[-1], 256), np.int32)
-    scores = np.zeros((first[-1], 256), np.float32)
-    values = np.arange(256)
-    gathered = passed = None
-    for d in range(depth + 1):
-        zeros, ones = _binary_counts(counts[d])
-        one = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
-        above = (0, 1) if d == 0 else (gathered[parents[d]], passed[parents[d]])
-        final = above[0] + above[1] * one
-        gathered = above[0] + above[1] * stays[d] * one
-        passed = above[1] * (1 - stays[d])
-        table = scores[first[d]:first[d + 1]]
-        for k in range(8):
-            node, bit = (1 << k) - 1 + (values >> (8 - k)), values >> (7 - k) & 1
-            table += np.log10(np.where(bit, final[:, node], 1 - final[:, node]))
-        if d < depth:
-            steps[first[d] + parents[d + 1], contexts[d + 1] >> 8 * d] = np.arange(
-                first[d + 1], first[d + 2])
-    return steps, scores
-
-
-def train_tree(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Count the training texts and fit the tree; only its bounded tables reach the driver."""
-    grams = byte_strings(texts).checkpoint()
-    own = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright("gram", 8).bitwiseAND(
-        F.lit((1 << 8 * d) - 1)).alias("context")) for d in range(DEPTH + 1)])
-    contexts = (grams.select(F.explode(own).alias("c"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n")
-                .groupBy("c.depth", "c.context", "byte").agg(F.sum("n").alias("n"))
-                .groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(
-                    F.struct("byte", "n")).alias("next")).checkpoint())   # 256 bytes at most
-    # A context is never more frequent than a shorter one that ends it, so those above any
-    # count form a tree.
-    top = contexts.select("total").orderBy(F.desc("total")).limit(NODES + 1)
-    size, least = top.agg(F.count("*"), F.min("total")).first()
-    kept = contexts.where(F.col("total") > (least if size > NODES else 0))
-    table = kept.select("depth", "context", F.inline("next")).toPandas()
-    counts, known = [], []
-    for d in range(DEPTH + 1):
-        here = table[table["depth"] == d]
-        known.append(np.unique(here["context"].to_numpy(np.int64)) if d else np.zeros(1, np.int64))
-        counts.append(np.zeros((len(known[d]), 256)))
-        counts[d][np.searchsorted(known[d], here["context"]), here["byte"].to_numpy(np.int64)] = here["n"]
-    return fit_tree(counts, known)
-
-
-def log_probabilities(texts: list[bytes], steps: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """log10 probability of each text, its end included."""
-    if not texts:
-        return np.zeros(0)
-    data, at = _positions(texts)
-    data = data.astype(np.int32)
-    node = longest = np.ones(len(data), np.int32)
-    flat = steps.ravel()
-    for back in range(1, DEPTH + 1):
-        node = flat.take((node[1:] << 8) + data[:-back])   # aligned to the end of the data
-        longest = np.maximum(longest[1:], node)
-    score = scores.ravel().take((longest << 8) + data[DEPTH:])[at - DEPTH]
-    size = np.array([len(t) + 1 for t in texts], dtype=np.int64)
-    return np.add.reduceat(score.astype(np.float64), np.cumsum(size) - size)
+    keys, number, up = {high: grams}, {high: counts.astype(float)}, {}
+    for d in range(high - 1, low - 1, -1):
+        keys[d], up[d + 1] = np.unique(keys[d + 1] & ((1 << 8 * (d + 1)) - 1), return_inverse=True)
+        number[d] = np.bincount(up[d + 1], number[d + 1], len(keys[d]))
+    weights, mixture, scores = np.zeros(PAIRS), np.zeros((3, PAIRS)), np.zeros(len(grams))
+    for k in range(8):   # decisions on different bits of the byte do not meet
+        start, node, one, seen, stays, place = {}, {}, {}, {}, {}, {}
+        for d in range(high, low - 1, -1):
+            new = np.diff(keys[d] >> (8 - k), prepend=-1) != 0
+            start[d], node[d] = np.flatnonzero(new), np.cumsum(new) - 1
+            total = np.bincount(node[d], number[d], len(start[d]))
+            ones = np.bincount(node[d], number[d] * (keys[d] >> (7 - k) & 1), len(start[d]))
+            key = keys[d][start[d]]
+            place[d] = (key & 0xFF00) + (1 << k) - 1 + ((key & 0xFF) >> (8 - k))
+            one[d], seen[d] = (ones + 0.5) / (total + 1), total > 0
+            own = _log_estimate(total - ones, ones)
+            if d == high and below is None:
+                weighted, stays[d] = own, np.ones(len(own))
+                continue
+            split = below[place[d]] if d == high else np.bincount(
+                node[d][up[d + 1][start[d + 1]]], weighted, len(own))
+            both = np.logaddexp(own, split)
+            weighted, stays[d] = both - np.log(2), np.exp(own - both)
+        weights += np.bincount(place[low], weighted, PAIRS)
+        for d in range(low, high + 1):
+            if d > low:
+                mixed = mixed[:, node[d - 1][up[d][start[d]]]]
+            elif above is None:
+                mixed = np.repeat([[0.0], [1.0], [0.5]], len(start[d]), axis=1)
+            else:
+                mixed = above[:, place[d]]
+            gathered, passed, final = mixed
+            mixed = np.where(seen[d], [gathered + passed * stays[d] * one[d], passed * (1 - stays[d]),
+                                       gathered + passed * one[d]], mixed)
+        mixture[:, place[high]] = mixed
+        final = mixed[2][node[high]]
+        scores += np.log10(np.where(grams >> (7 - k) & 1, final, 1 - final))
+    return weights, mixture, scores
+
+
+def score_byte_strings(lists: DataFrame) -> DataFrame:
+    """``batch``, ``grams`` and ``scores`` for each list of byte strings in ``lists``.
+
+    ``lists`` has ``batch``, ``part`` (the group of subtrees), ``grams`` and ``counts``; all
+    lists of a part together hold the whole of its subtrees.
+    """
+    def whole(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for k in range(0, len(rows), 64):   # few lists at a time, for the sake of memory
+            some = rows.iloc[k:k + 64]
+            grams, counts = _merged([grams, *map(_unpacked_grams, some["grams"])], [
+                counts, *[np.frombuffer(_unpacked(c), np.int64) for c in some["counts"]]])
+        return grams, counts
+
+    def subtree(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, counts = whole(rows)
+        weights = weigh(grams, counts, 2, DEPTH)[0]
+        n = np.bincount(grams & (PAIRS - 1), counts, PAIRS).astype(np.int64)
+        present = np.bincount(grams & (PAIRS - 1), minlength=PAIRS) > 0
+        at = np.flatnonzero(present | (weights != 0))
+        return pd.DataFrame({"at": at, "weight": weights[at], "n": n[at], "present": present[at]})
+
+    # By last byte and decision or next byte: 65,536 rows at most, whatever the corpus.
+    top = (lists.groupBy("part").applyInPandas(subtree, "at int, weight double, n bigint, present boolean")
+           .groupBy("at").agg(F.sum("weight").alias("weight"), F.sum("n").alias("n"),
+                              F.max("present").alias("present")).orderBy("at").toPandas())
+    below = np.zeros(PAIRS)
+    below[top["at"]] = top["weight"]
+    top = top[top["present"].astype(bool)]
+    above = weigh(top["at"].to_numpy(np.int64), top["n"].to_numpy(np.int64), 0, 1, below)[1]
+
+    def rate(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, counts = whole(rows)
+        scores = weigh(grams, counts, 2, DEPTH, above=above)[2].astype(np.float32)
+        return pd.DataFrame({"batch": rows["batch"], "grams": rows["grams"], "scores": [
+            scores[np.searchsorted(grams, _unpacked_grams(own))].tobytes() for own in rows["grams"]]})
+
+    return lists.groupBy("part").applyInPandas(rate, "batch bigint, grams binary, scores binary")
+
+
+def log_probabilities(texts: list[bytes], grams: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """log10 probability of each text, its end included, from the scores of its byte strings."""
+    index, out = pd.Index(grams), [np.zeros(0)]
+    for part in _parts(texts):
+        size = np.array([len(t) + 1 for t in texts[part]], dtype=np.int64)
+        found = scores[index.get_indexer(_byte_strings(texts[part]))].astype(np.float64)
+        out.append(np.add.reduceat(found, np.cumsum(size) - size))
+    return np.concatenate(out)
 
 
 class _Codes(dict):
@@ -180,6 +217,12 @@ class _Codes(dict):
         return code
 
 
+def _word_codes(texts: list[bytes]) -> tuple[list[np.ndarray], _Codes]:
+    """The numbers of the words of each text, and the words numbered."""
+    codes = _Codes()
+    return [np.fromiter(map(codes.__getitem__, t.lower().split()), np.int32) for t in texts], codes
+
+
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Scores of every whole text under models of the documents that are not ``held_out``.
 
@@ -189,37 +232,35 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     A NULL text is empty; repeated rows count and are scored each; other columns are
     ignored. Without training documents every estimate is that of an empty model.
 
-    Batches of texts are stored as word numbers with a list of their distinct words, so
-    only distinct words meet the counts of the whole corpus, not each word of each text.
-    There a word is its 64-bit hash.
+    Batches of texts are stored with lists of their distinct words and byte strings, so only
+    these meet the counts of the whole corpus, not each word of each text. There a word is
+    its 64-bit hash.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(documents.sparkSession)
     flagged = documents.withColumn("__held", F.coalesce(held_out, F.lit(False)))
-    training = id_and_text(flagged.where("NOT __held"))
-    tree = spark.sparkContext.broadcast(train_tree(training))
-    ends = training.count()
+    ends = flagged.where("NOT __held").count()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            texts, codes = as_bytes(batch.column("text")), _Codes()
-            coded = [np.fromiter(map(codes.__getitem__, t.lower().split()), np.int32) for t in texts]
-            held = batch.column("held").to_pylist()
-            none = np.zeros(0, np.int32)
-            seen = np.concatenate([none, *[c for c, h in zip(coded, held) if not h]])
-            scores = np.concatenate([np.zeros(0), *[log_probabilities(texts[k:k + 64], *tree.value)
-                                     for k in range(0, len(texts), 64)]])
+            texts, held = as_bytes(batch.column("text")), batch.column("held").to_pylist()
+            coded, codes = _word_codes(texts)
+            seen = np.concatenate([np.zeros(0, np.int32), *[c for c, h in zip(coded, held) if not h]])
+            grams, n = count_byte_strings(texts, held)
+            group = (grams >> 8 & 0xFFFF) * 40503 % PAIRS % GROUPS
+            lists = [{"part": int(g), "grams": _packed(np.diff(grams[group == g], prepend=0).tobytes()),
+                      "counts": _packed(n[group == g].tobytes())} for g in np.unique(group)]
             yield pa.RecordBatch.from_pydict({
                 "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                "held": pa.array([held], pa.list_(pa.bool_())), "scores": [scores.tobytes()],
-                "sizes": [np.array([len(c) for c in coded], dtype=np.int32).tobytes()],
-                "codes": [np.concatenate([none, *coded]).tobytes()],
+                "held": pa.array([held], pa.list_(pa.bool_())), "texts": [_packed(b"".join(texts))],
+                "sizes": [np.array([len(t) for t in texts], dtype=np.int64).tobytes()],
+                "lists": pa.array([lists], pa.list_(pa.struct(
+                    {"part": pa.int32(), "grams": pa.binary(), "counts": pa.binary()}.items()))),
                 "words": pa.array([np.fromiter(map(xxhash.xxh3_64_intdigest, codes), np.uint64)
                                    .view(np.int64)], pa.list_(pa.int64())),
                 "counts": pa.array([np.bincount(seen, minlength=len(codes))], pa.list_(pa.int64()))})
 
-    columns = ("doc_ids array<bigint>, held array<boolean>, scores binary, sizes binary, "
-               "codes binary, words array<bigint>, counts array<bigint>")
+    columns = ("doc_ids array<bigint>, held array<boolean>, texts binary, sizes binary, lists array<struct<"
+               "part: int, grams: binary, counts: binary>>, words array<bigint>, counts array<bigint>")
     coded = (flagged.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                             F.col("__held").alias("held")).mapInArrow(number, columns)
              .withColumn("batch", F.monotonically_increasing_id()).checkpoint())
@@ -231,21 +272,29 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = rows.iloc[0]
-        codes, sizes = np.frombuffer(row["codes"], np.int32), np.frombuffer(row["sizes"], np.int32)
-        count = np.zeros(int(codes.max(initial=0)) + 1)
-        count[found["at"].to_numpy(np.int64)] = found["c"].to_numpy(np.int64)
-        edges = np.concatenate([[0], np.cumsum(sizes.astype(np.int64))])
+        data, cuts = _unpacked(row["texts"]), np.cumsum([0, *np.frombuffer(row["sizes"], np.int64)])
+        texts = [data[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        lists, words = found[found["at"].isna()], found[found["at"].notna()]
+        scores = log_probabilities(texts, np.concatenate([*map(_unpacked_grams, lists["grams"])]),
+                                   np.concatenate([np.frombuffer(x, np.float32) for x in lists["scores"]]))
+        coded, codes = _word_codes(texts)
+        count = np.zeros(len(codes) + 1)
+        count[words["at"].to_numpy(np.int64)] = words["c"].to_numpy(np.int64)
+        sizes, codes = np.array([len(c) for c in coded]), np.concatenate(coded)
+        edges = np.concatenate([[0], np.cumsum(sizes)])
         log_sum, n_known = (np.diff(np.concatenate([[0.0], np.cumsum(x[codes])])[edges])
                             for x in (np.log10(count + 1), (count > 0).astype(float)))
-        n = sizes.astype(np.int64) + 1
+        n = sizes + 1
         return pd.DataFrame({
             "doc_id": pd.array(list(row["doc_ids"]), "Int64"), "held_out": list(row["held"]),
             "n_tokens": n, "n_known": n_known.astype(np.int64) + (ends > 0), "train_tokens": total,
             "base_score": log_sum + np.log10(ends + 1) - n * np.log10(total + known + 1),
-            "score": np.frombuffer(row["scores"], np.float64)})
+            "score": scores})
 
-    found = words.join(corpus, "word").select(F.col("batch").alias("home"), "at", "c")
-    return (coded.drop("words", "counts").groupBy("batch").cogroup(found.groupBy("home"))
+    lists = score_byte_strings(coded.select("batch", F.inline("lists")))
+    found = (words.join(corpus, "word").select("batch", "at", "c")
+             .unionByName(lists, allowMissingColumns=True).withColumnRenamed("batch", "home"))
+    return (coded.drop("words", "counts", "lists").groupBy("batch").cogroup(found.groupBy("home"))
             .applyInPandas(score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                   "train_tokens bigint, base_score double, score double"))
 

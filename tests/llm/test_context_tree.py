@@ -29,27 +29,21 @@ def test_scores_of_documents(spark, sf001):
 
 
 def test_next_byte_probabilities_add_up():
-    rng = np.random.default_rng(0)
-    data = rng.integers(97, 101, 5000)
-    contexts, counts = [], []
-    for d in range(3):
-        key = sum((data[2 - k - 1:len(data) - k - 1] << 8 * k for k in range(d)), np.zeros(len(data) - 2, int))
-        known = np.unique(key)[:9]   # some contexts stay outside the tree
-        table = np.zeros((len(known), 256))
-        inside = np.isin(key, known)
-        np.add.at(table, (np.searchsorted(known, key[inside]), data[2:][inside]), 1)
-        contexts.append(known)
-        counts.append(table)
-    _, scores = context_tree.fit_tree(counts, contexts)
-    assert np.allclose((10.0 ** scores[1:].astype(float)).sum(axis=1), 1, atol=1e-4)
+    data = np.random.default_rng(0).integers(97, 101, 5000)
+    grams, n = np.unique(data[:-2] << 16 | data[1:-1] << 8 | data[2:], return_counts=True)
+    seen = np.unique(grams >> 8)
+    every = (np.append(seen, 5)[:, None] << 8 | np.arange(256)).ravel()   # one context is new
+    every.sort()
+    counts = np.zeros(len(every))
+    counts[np.searchsorted(every, grams)] = n
+    _, _, scores = context_tree.weigh(every, counts, 0, 2)
+    assert np.allclose((10 ** scores).reshape(-1, 256).sum(axis=1), 1, atol=1e-9)
 
 
 def test_weights_equal_direct_formula():
     """One decision, one split: the mixture is (estimate + product of the children) / 2."""
-    counts = [np.zeros((1, 256)), np.zeros((2, 256))]
-    counts[1][0, 0], counts[1][1, 255] = 6, 4
-    counts[0][0] = counts[1].sum(0)
-    _, scores = context_tree.fit_tree(counts, [np.array([0]), np.array([0, 255])])
+    grams = np.array([0, 255, 255 << 8, 255 << 8 | 255])
+    _, mixture, _ = context_tree.weigh(grams, np.array([6, 0, 0, 4]), 0, 1)
 
     def kt(zeros, ones):
         p, a, b = 1.0, 0, 0
@@ -59,7 +53,25 @@ def test_weights_equal_direct_formula():
         return p
     whole, split = kt(6, 4), kt(6, 0) * kt(0, 4)
     first = (whole * 6.5 / 11 + split * 6.5 / 7) / (whole + split)
-    assert (10.0 ** scores[2].astype(float))[:128].sum() == pytest.approx(first, abs=1e-5)
+    assert 1 - mixture[2, 0] == pytest.approx(first, abs=1e-9)
+
+
+def test_subtrees_weighed_apart_equal_the_whole_tree(spark):
+    texts = [b"one two three two one " * 9, b"two owls went to one tower", b"towns"]
+    grams, n = context_tree.count_byte_strings(texts, [False, False, True])
+    want = context_tree.weigh(grams, n, 0, context_tree.DEPTH)[2]
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in context_tree.score_documents(docs, F.col("doc_id") == 2).collect()}
+    for i, score in enumerate(context_tree.log_probabilities(texts, grams, want)):
+        assert got[i] == pytest.approx(score, rel=1e-5)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # Random letters made up for the test: each long context occurs once in a text.
+    text = "".join(chr(48 + x) for x in np.random.default_rng(1).integers(0, 64, 150_000))
+    docs = spark.createDataFrame([(k, text) for k in range(3)], "doc_id long, text string")
+    score = context_tree.score_documents(docs, F.col("doc_id") == 2).where("held_out").first().score
+    assert -score / math.log10(2) < 4 * len(text)   # six bits a letter without long contexts
 
 
 def test_odd_rows(spark):
