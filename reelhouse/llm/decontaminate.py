@@ -1,7 +1,9 @@
 """Benchmark passages in documents, also when their numbers, names or units were changed.
 
 Texts are turned into templates: a number, a name or a unit becomes a placeholder of its
-type, every other word is lower-cased and loses its punctuation. Windows of five template
+type, every other word is lower-cased and loses its punctuation. Capital letters tell names,
+so a second form of each text leaves names as lower-cased words: copies in other case keep
+that form. An item counts as found when either form is. Windows of five template
 words are joined by hash with those of the benchmark. Where most windows of an item occur
 in a document, the slots behind the placeholders are compared: a re-parameterised
 question replaces each value by one other value throughout, chance matches do not.
@@ -40,20 +42,25 @@ def _words(text: Column) -> Column:
     return word_array(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"""[.,;:!?"'()\[\]]+""", ""))
 
 
-def _template(text: Column) -> Column:
-    """The same words with typed placeholders for numbers, units after numbers, and names."""
-    for pattern, placeholder in SLOTS:
-        text = F.regexp_replace(text, pattern, placeholder)
-    return _words(text)
+def _templates(text: Column) -> Column:
+    """The same words with typed placeholders for numbers and units after numbers, once with
+    names typed too and once with names as words."""
+    forms = []
+    for slots in (SLOTS, [slot for slot in SLOTS if slot[1] != NAME]):
+        form = text
+        for pattern, placeholder in slots:
+            form = F.regexp_replace(form, pattern, placeholder)
+        forms.append(_words(form))
+    return F.array(*forms)
 
 
 def template_windows(table: DataFrame, key: str) -> DataFrame:
-    """``key``, ``at`` and ``window``: position and hash of each window of template words.
+    """``key``, ``form``, ``at`` and ``window``: position and hash of each window of template words.
     Texts of fewer than five words have none."""
-    words = table.select(key, _template(F.col("text")).alias("words"))
-    windows = words.select(key, F.posexplode(word_windows(F.col("words"), WINDOW)).alias("at", "w"))
+    words = table.select(key, F.posexplode(_templates(F.col("text"))).alias("form", "words"))
+    windows = words.select(key, "form", F.posexplode(word_windows(F.col("words"), WINDOW)).alias("at", "w"))
     last = F.col("w").getField(str(WINDOW - 1))
-    return windows.where(last.isNotNull()).select(key, "at", F.xxhash64("w").alias("window"))
+    return windows.where(last.isNotNull()).select(key, "form", "at", F.xxhash64("form", "w").alias("window"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -66,17 +73,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     items = (template_windows(benchmark, "item_id").withColumnRenamed("at", "item_at")
              .distinct().checkpoint())
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
-    found = template_windows(documents, "doc_id").join(
+    sizes = items.groupBy("item_id", "form").agg(F.count_distinct("window").alias("windows"))
+    found = template_windows(documents, "doc_id").drop("form").join(
         broadcast_if_small(items, MOST_WINDOWS), "window")
     # Windows at one distance from the item's belong together; an inserted word starts
     # another such run.
-    runs = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    runs = found.groupBy("doc_id", "item_id", "form", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct("item_at", "window")).alias("hits"))
-    whole = runs.groupBy("doc_id", "item_id").agg(
+    whole = runs.groupBy("doc_id", "item_id", "form").agg(
         F.collect_list(F.struct("shift", "hits")).alias("runs"))
     share = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda h: h["window"]))) / F.col("windows")
-    likely = (whole.join(sizes, "item_id")
+    likely = (whole.join(sizes, ["item_id", "form"])
               .where(share(F.flatten(F.transform("runs", lambda r: r["hits"]))) >= SIMILARITY)
               .checkpoint())
 
@@ -86,7 +93,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = texts.join(broadcast_if_small(likely, MOST_MATCHES), "doc_id").join(originals, "item_id")
     pairs = pairs.select("doc_id", "item_id", "runs", "windows", _words(F.col("doc_text")).alias("doc_words"),
                          _words(F.col("item_text")).alias("item_words"),
-                         _template(F.col("item_text")).alias("item_typed"))
+                         F.get(_templates(F.col("item_text")), F.col("form")).alias("item_typed"))
 
     def consistent(run: Column) -> Column:
         places = F.array_distinct(F.flatten(F.transform(run["hits"], lambda h: F.sequence(

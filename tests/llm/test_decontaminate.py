@@ -13,8 +13,8 @@ def test_changed_values_are_found_and_chance_is_not(spark):
     items = spark.createDataFrame([(9, ITEM, 1), (9, ITEM, 1), (8, None, 1), (7, "too short", 1)],
                                   "item_id long, text string, at int")
     got = decontaminate.find_leaks(docs, items).collect()
-    assert {(r.doc_id, r.item_id) for r in got} >= {(1, 9), (2, 9)}
-    assert {r.doc_id for r in got} <= {1, 2, 7} and len(got) == len({r.doc_id for r in got})
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 9), (2, 9), (7, 9)}
+    assert len(got) == len({r.doc_id for r in got})
     kept = decontaminate.drop_leaks(docs, items)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(texts) - {r.doc_id for r in got}
@@ -30,3 +30,12 @@ def test_inconsistent_slots_do_not_match(spark):
     docs = spark.createDataFrame([(1, other), (2, same)], "doc_id long, text string")
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert [r.doc_id for r in decontaminate.find_leaks(docs, items).collect()] == [2]
+
+
+def test_copies_in_other_case_and_short_ones_are_found(spark):
+    short = "What is the capital city of Australia?"
+    docs = spark.createDataFrame([(1, f"Start here. {ITEM.upper()} THE END"), (2, f"so {ITEM.lower()}"),
+                                  (3, f"Quiz of the week\n{short} Write it down."), (4, "What is the capital of a firm?")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, short)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()} == {(1, 1), (2, 1), (3, 2)}
