@@ -22,7 +22,8 @@ from reelhouse.llm.text import as_bytes, read_table, small_batches
 from reelhouse.session import ensure_checkpoint_dir
 
 BUCKETS = 1 << 15        # hashed strings of three bytes
-LEAST_SHARE = 1 / 500    # share of the declarations that a language needs, so at most 500 are told apart
+LEAST_PAGES = 10         # declaring pages that a language needs in a crawl of any size;
+LEAST_SHARE = 1 / 500    # in a small crawl this share of them is enough
 TEXT_WEIGHT = 0.1        # neighbouring strings overlap, so each counts for a part only
 SMOOTHING = 10           # pages that the wider group's prior is worth
 MARKUP = re.compile(rb"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>", re.I | re.S)
@@ -61,12 +62,12 @@ def byte_statistics(pages: DataFrame) -> tuple[list[str], np.ndarray]:
               .groupBy("lang", "at").agg(F.sum("n").alias("n")).checkpoint())
     declared = counts.where(F.col("at") == BUCKETS)
     total = declared.agg(F.sum("n")).first()[0] or 0
-    langs = [r.lang for r in declared.where(F.col("n") >= LEAST_SHARE * total).select("lang")
+    langs = [r.lang for r in declared.where(F.col("n") >= min(LEAST_PAGES, LEAST_SHARE * total)).select("lang")
              .orderBy("lang").collect()]
     table = np.full((len(langs), BUCKETS), 0.5)
-    for lang, at, n in counts.where(F.col("lang").isin(langs) & (F.col("at") < BUCKETS)).toPandas(
-            ).itertuples(index=False) if langs else ():
-        table[langs.index(lang), at] += n
+    if langs:
+        found = counts.where(F.col("lang").isin(langs) & (F.col("at") < BUCKETS)).toPandas()
+        table[found["lang"].map({lang: k for k, lang in enumerate(langs)}), found["at"]] += found["n"]
     return langs, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 

@@ -16,3 +16,13 @@ def test_wrong_declarations_are_overruled(spark):
     assert lang[1] == "de" and lang[51] == "de" and lang[50] in ("de", "en")
     assert all(lang[i] == ("de" if i % 2 else "en") for i in range(2, 42))
     assert language.identify(pages.limit(0)).count() == 0
+
+
+def test_rare_languages_are_told_in_a_large_crawl(spark):
+    # Made-up pages: 12 of 7,212 are in the rare language.
+    text = {"en": "the house and the river with that thing ", "fo": "hetta er ein sjaldsom tunga vid fjord og oyggj "}
+    rows = [(i, f"http://h{i % 50}.{lang}/", f"<html lang='{lang}'><p>{text[lang] * 5}</p>")
+            for i in range(7_212) for lang in ["fo" if i < 12 else "en"]]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.lang for r in language.identify(pages).collect()}
+    assert all(got[i] == ("fo" if i < 12 else "en") for i in got)
