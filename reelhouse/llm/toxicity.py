@@ -4,7 +4,8 @@ Words are embedded by hashing (the whole word twice, its beginning once), filter
 to three words slide over the text, and the strongest response of each filter anywhere in
 the text gives the score. The network is trained in numpy on a bounded, balanced sample of
 labelled documents and then applied to every whole text in parallel. The best threshold
-differs by language, so one is calibrated for each; scores never see the language.
+differs by language, so one is calibrated for each, on all labelled documents that the
+network was not trained on; scores never see the language.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.text import as_bytes, read_table, small_batches
+from reelhouse.session import ensure_checkpoint_dir
 
 ROWS = 1 << 16          # rows of the embedding table
 SIZE = 8                # numbers in an embedding
@@ -29,6 +32,8 @@ PER_CLASS = 3_000       # most training documents of each label
 EPOCHS = 10
 BATCH = 32
 STEP = 0.08
+KEPT_BACK = 5           # one labelled document in so many is never trained on
+BINS = 100              # steps of the score histograms in one unit of the logit
 LEAST_TO_CALIBRATE = 30  # documents of each label that a language needs for its own threshold
 STRIPPED = b".,;:!?\"'()[]"
 
@@ -134,62 +139,59 @@ class Network:
         value -= STEP * slope / np.sqrt(self.past[k])
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the fewest errors, half way between two scores."""
-    order = np.argsort(scores)
-    scores, labels = scores[order], labels[order]
-    errors = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate(
-        [np.cumsum((1 - labels)[::-1])[::-1], [0]])
-    edges = np.concatenate([[scores[0] - 1], (scores[1:] + scores[:-1]) / 2, [scores[-1] + 1]])
-    best = np.flatnonzero(errors == errors.min())
+def _best_threshold(counts: pd.DataFrame) -> float:
+    """The threshold with the fewest errors, half way between two steps of the histogram."""
+    counts = counts.groupby("step")[["clean", "toxic"]].sum().sort_index()
+    logits, clean, toxic = counts.index.to_numpy() / BINS, counts["clean"].to_numpy(), counts["toxic"].to_numpy()
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
+    edges = np.concatenate([[logits[0] - 1], (logits[1:] + logits[:-1]) / 2, [logits[-1] + 1]])
+    best = np.flatnonzero(np.isclose(errors, errors.min()))
     return float(edges[best[len(best) // 2]])
 
 
-def train(texts: list[bytes], labels: np.ndarray, langs: list[str]) -> tuple[Network, dict[str, float]]:
-    """Fit the network on four fifths of the texts and thresholds on the rest.
-
-    The logits are shifted so that a score of 0.5 is the best threshold over all languages.
-    Languages with enough documents get a threshold (of the score) of their own.
-    """
+def train(texts: list[bytes], labels: np.ndarray) -> Network:
+    """Fit the network on the texts."""
     network, rng = Network(), np.random.default_rng(6)
-    order = rng.permutation(len(texts))
-    test, own = order[:len(order) // 5], order[len(order) // 5:]
-    if not len(own):
-        return network, {}
-    rows, codes, starts = number_words([texts[i] for i in own])
+    if not texts:
+        return network
+    rows, codes, starts = number_words(texts)
     ends = np.append(starts[1:], len(codes))
     for _ in range(EPOCHS):
-        shuffled = rng.permutation(len(own))
+        shuffled = rng.permutation(len(texts))
         for k in range(0, len(shuffled), BATCH):
             part = shuffled[k:k + BATCH]
             pieces = [codes[starts[i]:ends[i]] for i in part]
-            network.learn(rows, np.concatenate(pieces), np.cumsum([0, *map(len, pieces)])[:-1],
-                          labels[own[part]])
-    if len(set(labels[test])) < 2:
-        return network, {}
-    logits = np.concatenate([network.logits([texts[i] for i in test[k:k + 256]])
-                             for k in range(0, len(test), 256)])
-    shift = _best_threshold(logits, labels[test])
-    network.bias -= np.float32(shift)
-    thresholds = {}
-    for lang in {langs[i] for i in test if langs[i] is not None}:
-        here = np.array([langs[i] == lang for i in test])
-        if min(labels[test][here].sum(), (1 - labels[test][here]).sum()) >= LEAST_TO_CALIBRATE:
-            edge = _best_threshold(logits[here] - shift, labels[test][here])
-            thresholds[lang] = float(1 / (1 + np.exp(-edge)))
-    return network, thresholds
-
-
-def training_sample(documents: DataFrame, labels: DataFrame, held_out: Column,
-                    per_class: int = PER_CLASS) -> DataFrame:
-    """At most ``per_class`` labelled documents of each label, chosen by hash, none held out."""
-    known = labels.where(F.col("toxic").isin(0, 1) & ~F.coalesce(held_out, F.lit(True))).select(
-        "doc_id", "toxic").distinct()
-    chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-              for label in (0, 1)]
-    # At most 2 * per_class ids of 16 bytes.
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(
-        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+            network.learn(rows, np.concatenate(pieces), np.cumsum([0, *map(len, pieces)])[:-1], labels[part])
+    return network
+
+
+def training_labels(known: DataFrame) -> DataFrame:
+    """At most ``PER_CLASS`` rows of each label, chosen by hash; a fifth of all is kept back."""
+    place = F.xxhash64("doc_id")
+    free = known.where(F.pmod(place, F.lit(KEPT_BACK)) != 0)
+    chosen = [free.where(F.col("toxic") == label).orderBy(place, "doc_id").limit(PER_CLASS) for label in (0, 1)]
+    return chosen[0].unionByName(chosen[1])
+
+
+def calibrate(scored: DataFrame, known: DataFrame, chosen: DataFrame) -> tuple[float, dict[str, float]]:
+    """The best threshold of the logit over all languages, and by language where enough
+    documents are labelled, from all ``known`` labels that were not ``chosen`` for training.
+
+    Each label weighs as much as in all known ones, so its share does not depend on how many were chosen.
+    """
+    left = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+    counts = scored.join(left, "doc_id").groupBy(
+        "lang", F.round(F.greatest(F.least("logit", F.lit(30)), F.lit(-30)) * BINS).cast("int").alias("step")).agg(
+        F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).toPandas()
+    if not counts["clean"].sum() or not counts["toxic"].sum():
+        return 0.0, {}
+    every, rest = ({r.toxic: r.n for r in t.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+                   for t in (known, left))
+    enough = counts.groupby("lang")[["clean", "toxic"]].sum().min(axis=1) >= LEAST_TO_CALIBRATE
+    for label, name in enumerate(("clean", "toxic")):
+        counts[name] = counts[name] * (every[label] / rest[label])
+    return _best_threshold(counts), {lang: _best_threshold(counts[counts["lang"] == lang])
+                                     for lang in enough.index[enough]}
 
 
 def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
@@ -201,10 +203,14 @@ def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -
     toxic word. Repeated rows are scored alike; other columns are ignored. Without labels
     the scores carry no meaning but are still returned.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
+    known = labels.where(F.col("toxic").isin(0, 1) & ~F.coalesce(held_out, F.lit(True))).select(
+        "doc_id", "toxic").distinct()
+    chosen = training_labels(known).checkpoint()
     # A bounded sample: PER_CLASS whole texts of each label.
-    sample = training_sample(documents, labels, held_out).orderBy("doc_id", "text").toPandas()
-    network, thresholds = train([t.encode() for t in sample["text"]],
-                                sample["toxic"].to_numpy(np.float32), list(sample["lang"]))
+    sample = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toPandas()
+    network = train([t.encode() for t in sample["text"]], sample["toxic"].to_numpy(np.float32))
     network.past = None
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
@@ -212,14 +218,17 @@ def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -
         for batch in small_batches(batches, "text", 2 << 20):
             logits = shared.value.logits(as_bytes(batch.column("text"))).astype(np.float64)
             kept = {n: batch.column(n) for n in ("doc_id", "held_out", "lang")}
-            yield pa.RecordBatch.from_pydict(kept | {"score": 1 / (1 + np.exp(-logits))})
+            yield pa.RecordBatch.from_pydict(kept | {"logit": logits})
 
-    threshold = F.lit(0.5)
-    for lang, value in sorted(thresholds.items()):
-        threshold = F.when(F.col("lang") == lang, value).otherwise(threshold)
     scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang",
                               F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        score, "doc_id bigint, held_out boolean, lang string, score double")
+        score, "doc_id bigint, held_out boolean, lang string, logit double").checkpoint()
+    # Logits are shifted so that a score of 0.5 is the best threshold over all languages.
+    shift, thresholds = calibrate(scored, known, chosen)
+    threshold = F.lit(0.5)
+    for lang, edge in sorted(thresholds.items()):
+        threshold = F.when(F.col("lang") == lang, float(1 / (1 + np.exp(shift - edge)))).otherwise(threshold)
+    scored = scored.withColumn("score", 1 / (1 + F.exp(shift - F.col("logit"))))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
                          threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged"))
 

@@ -20,3 +20,14 @@ def test_odd_rows(spark):
     assert len(got) == 5 and all(0 <= r.score <= 1 for r in got)
     assert toxicity.score_documents(docs.limit(0), labels, F.lit(False)).count() == 0
     assert toxicity.score_documents(docs, labels.limit(0), F.lit(False)).count() == 5
+
+
+def test_rare_languages_get_a_threshold_from_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PER_CLASS", 50)
+    # Made-up texts: one document in ten is toxic, 60 of them in the rare language.
+    rows = [(i, f"w{i % 97} {'vile' if i % 10 == 0 else 'kind'} w{i % 89}", "fo" if i < 600 else "en", int(i % 10 == 0))
+            for i in range(4_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    got = toxicity.score_documents(table.drop("toxic"), table.select("doc_id", "toxic"), F.lit(False)).collect()
+    assert all(r.threshold != 0.5 for r in got if r.doc_id < 600)
+    assert sum(r.predicted == (r.doc_id % 10 == 0) for r in got) > 0.99 * len(got)
