@@ -33,8 +33,13 @@ def _repeated_window_words(words: Column, starts: Column) -> Column:
     return F.aggregate(covered, F.lit(0).cast("long"), lambda a, n: a + n)
 
 
+def _row_key() -> Column:
+    """Hash of all that a verdict depends on, so that rows without ``doc_id`` have a key too."""
+    return F.xxhash64(*[F.struct(name) for name in ("doc_id", "lang", "source", "text")])
+
+
 def measure(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and the counts of every whole text (NULL: no words).
+    """``row_key``, ``doc_id``, ``lang``, ``source`` and the counts of every whole text (NULL: no words).
 
     ``n_repeat_words`` counts the words that lie in a window of three words found at
     least twice in the text; ``n_dup_lines`` counts lines with a word that equal an
@@ -42,7 +47,7 @@ def measure(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
-        "doc_id", "lang", "source", word_array(text).alias("words"),
+        _row_key().alias("row_key"), "doc_id", "lang", "source", word_array(text).alias("words"),
         F.filter(F.split(text, "\n"),
                  lambda line: F.trim(line, F.lit(SPACES)) != "").alias("lines"),
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"))
@@ -57,7 +62,7 @@ def measure(documents: DataFrame) -> DataFrame:
         F.filter(windows, lambda w, k: F.coalesce(same(w, k - 1), F.lit(False))
                  | F.coalesce(same(w, k + 1), F.lit(False))), lambda w: w["i"])))
     return rows.select(
-        "doc_id", "lang", "source", n.cast("long").alias("n_words"),
+        "row_key", "doc_id", "lang", "source", n.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -120,11 +125,12 @@ def judge(documents: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that ``judge`` keeps, with all their columns."""
-    kept = judge(documents).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """The documents that ``judge`` keeps, with or without ``doc_id``, with all their columns."""
+    kept = judge(documents).where("kept").select("row_key")
+    return documents.withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi").select(
+        *documents.columns)
 
 
 def judge_documents(spark: SparkSession, source: str) -> DataFrame:
     """Counts and verdict for every document of the corpus."""
-    return judge(read_table(spark, source, "documents")).drop("lang", "source", "n_lines")
+    return judge(read_table(spark, source, "documents")).drop("row_key", "lang", "source", "n_lines")

@@ -141,9 +141,18 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS,
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each component, with all its columns."""
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """The document with the smallest ``doc_id`` of each component, with all its columns.
+
+    Documents without ``doc_id`` come after most others: a hash of the text, from 2^62 on,
+    stands in for it.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    stand_in = text.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = documents.withColumn("__key", F.coalesce("doc_id", stand_in))
+    kept = (near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
+            .where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct())
+    return (keyed.join(kept, "__key", "left_semi")
+            .select(*documents.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:

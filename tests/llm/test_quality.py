@@ -34,3 +34,10 @@ def test_counts_equal_plain_ones_and_junk_goes(spark, tmp_path):
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     assert quality.keep_good(docs).columns == docs.columns
     assert quality.judge(docs.limit(0)).count() == 0
+
+
+def test_good_documents_without_id_stay(spark):
+    good = [" ".join(f"w{(i * 7 + k * k) % 997}" for k in range(90)) for i in range(9)]
+    docs = spark.createDataFrame([(None, t, "en", None) for t in [*good, "too short"]] + [(1, good[0], None, "s"), (1, "", None, "s")],
+                                 "doc_id long, text string, lang string, source string")
+    assert sorted(r.text for r in quality.keep_good(docs).collect()) == sorted([*good, good[0]])
