@@ -144,14 +144,14 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The document with the smallest ``doc_id`` of each component, with all its columns.
 
     Documents without ``doc_id`` come after most others: a hash of the text, from 2^62 on,
-    stands in for it.
+    stands in for it. Of rows with the same ``doc_id`` and text one is kept.
     """
     text = F.xxhash64(F.coalesce("text", F.lit("")))
     stand_in = text.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    keyed = documents.withColumn("__key", F.coalesce("doc_id", stand_in))
+    keyed = documents.withColumns({"__key": F.coalesce("doc_id", stand_in), "__text": text})
     kept = (near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
             .where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct())
-    return (keyed.join(kept, "__key", "left_semi")
+    return (keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key", "__text"])
             .select(*documents.columns))
 
 

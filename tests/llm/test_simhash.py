@@ -84,3 +84,11 @@ def test_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(300, 301)] * 2, "a long, b long")
     got = {r.node: r.root for r in smallest_reachable(edges).collect()}
     assert got == {**{i: 0 for i in range(1, 201)}, 301: 300}
+
+
+def test_rows_without_id_and_rows_delivered_twice(spark):
+    texts = [" ".join(f"w{(i * 131 + k * k) % 997}" for k in range(80)) for i in range(4)]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]),
+                                  (None, texts[2]), (2, texts[3])], "doc_id long, text string")
+    got = [(r.doc_id, texts.index(r.text)) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(got, key=lambda x: x[1]) == [(1, 0), (None, 1), (None, 2), (2, 3)]
