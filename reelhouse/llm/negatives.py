@@ -33,6 +33,7 @@ from reelhouse.session import fresh_location
 
 BLOCK_ROWS = 1024
 ZONES = 512          # zone maps, and targets, that are compared as one pair of arrays
+SHARES = 16          # copies of the zone maps, so that comparing them is spread over tasks
 CURVE_BITS = 2       # the curve tells 4 ranges of each dimension apart
 HIT = "anchor bigint, place bigint, score bigint, vec_id bigint"
 
@@ -136,7 +137,7 @@ class BlockStore:
     def zones(self) -> DataFrame:
         """The zone maps alone, about ``ZONES`` in each row."""
         groups = max(1, -(-self.count // ZONES))
-        return (self.blocks.groupBy(F.pmod(F.xxhash64("block"), F.lit(groups)).alias("zone"))
+        return (self.blocks.groupBy(F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int").alias("zone"))
                 .agg(F.collect_list(F.struct("block", "least", "greatest", "present")).alias("maps")))
 
     def search(self, targets: DataFrame, same_label: bool, count: int) -> DataFrame:
@@ -194,8 +195,10 @@ class BlockStore:
 
         parts = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         routes = (targets.select(*names, "vector").mapInArrow(pack, "about binary, looking binary")
-                  .withColumn("zone", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).cast("long"))
-                  .join(self.zones(), "zone").select("about", "looking", "maps")
+                  .withColumns({"zone": F.explode(F.sequence(F.lit(0), F.lit(groups - 1))),
+                                "share": F.pmod(F.xxhash64("about"), F.lit(SHARES)).cast("int")})
+                  .join(self.zones().withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))),
+                        ["zone", "share"]).select("about", "looking", "maps")
                   .mapInArrow(choose, "block bigint, about binary, looking binary"))
         hits = (routes.repartition(parts, "block")
                 .join(self.blocks.select("block", "ids", "labels", "vectors").repartition(parts, "block"), "block")
@@ -272,7 +275,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, positives: int
 
     def hundredth(x: Column) -> Column:
         """x / 100, rounded down."""
-        return F.floor(x.cast("decimal(20,0)") / 100)
+        return F.floor(x.cast("decimal(20,0)") / 100).cast("long")
 
     targets = anchors.join(found, "anchor").select(
         "anchor", "place", "label", "vector", (-hundredth(F.col("positive_score") * -window[0])).alias("low"),
