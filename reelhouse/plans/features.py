@@ -82,9 +82,9 @@ def build_actor_fame_influence(film_actor: DataFrame, max_pair_cast: int = MAX_P
     actor a, with L(a) the co-actors from light films and H(a) the union of its heavy
     casts, influence = |H(a)| + |L(a) minus H(a)|:
 
-    * |H(a)| is computed once per group of actors in the same heavy films, as the sizes of
-      all groups that share a film with it; performers booked together are one group, and
-      no group is ever expanded into its members;
+    * |H(a)| is the size of a union of casts. Each heavy cast is held as bitmaps of actor
+      ids, one for every 32,768 ids; the union takes one row per film and bitmap, however many
+      actors they hold. Performers booked for the same heavy films share one union;
     * a light co-actor b is in H(a) when a and b share a heavy film, found by joining the
       light pairs to the heavy memberships of both actors.
     """
@@ -109,12 +109,12 @@ def build_actor_fame_influence(film_actor: DataFrame, max_pair_cast: int = MAX_P
     films_hash = F.struct(F.count("*"), F.bit_xor(F.xxhash64("film_id")),
                           F.bit_xor(F.xxhash64("film_id", F.lit(1))))
     group_of = heavy.groupBy("actor_id").agg(films_hash.alias("films"))
-    groups = group_of.groupBy("films").agg(F.min("actor_id").alias("actor_id"),
-                                           F.count("*").alias("members"))
-    booked = groups.join(heavy, "actor_id").select("films", "film_id", "members")
-    met = booked.select("film_id", F.col("films").alias("other"), F.col("members").alias("n"))
-    union_size = (booked.select("films", "film_id").join(met, "film_id")
-                  .select("films", "other", "n").distinct()
+    groups = group_of.groupBy("films").agg(F.min("actor_id").alias("actor_id"))
+    booked = groups.join(heavy, "actor_id").select("films", "film_id")
+    casts = heavy.groupBy("film_id", F.bitmap_bucket_number("actor_id").alias("chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("actor_id")).alias("members"))
+    union_size = (booked.join(casts, "film_id").groupBy("films", "chunk")
+                  .agg(F.bitmap_count(F.bitmap_or_agg("members")).alias("n"))
                   .groupBy("films").agg(F.sum("n").alias("n_heavy")))
     heavy_part = group_of.join(union_size, "films").select("actor_id", "n_heavy")
 

@@ -84,3 +84,14 @@ def test_influence_with_small_pair_limit_matches_sql(spark, request, folder_fixt
     fa = spark.read.parquet(f"{folder}/film_actor.parquet")
     assert_same_rows(FE.build_actor_fame_influence(fa, max_pair_cast=3), folder,
                      FE.ACTOR_FAME_INFLUENCE_SQL)
+
+
+def test_influence_of_performers_booked_one_by_one(spark):
+    import random
+    # Made-up bookings: 5000 performers, nearly all in a set of large films of their own.
+    rng = random.Random(3)
+    pairs = [(rng.randrange(1, 10**6) if a % 50 == 0 else a, film)
+             for a in range(1, 5001) for film in rng.sample(range(1, 41), rng.randrange(1, 7))]
+    cast = spark.createDataFrame(pairs, "actor_id long, film_id long")
+    got = {r.actor_id: (r.actor_fame, r.actor_influence) for r in FE.build_actor_fame_influence(cast).collect()}
+    assert got == _brute_influence(pairs)
