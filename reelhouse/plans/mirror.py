@@ -3,7 +3,8 @@
 Batch runs and streams share one merge. Each merge
 
 * adds the events not seen before (by seq) to an event log stored next to the mirror, one
-  folder per batch;
+  folder per batch. Which seq values have been applied is kept as bits, 64 to a row, so that
+  no old event is read to find out;
 * if every new seq is larger than every seq already applied (the common case), recomputes
   only the ids the new events touch, from their stored rows, and upserts them;
 * if a late event arrives with a smaller seq, recomputes the ids it touches and every id
@@ -26,7 +27,7 @@ from reelhouse.plans.changes import (FILMS_PER_FOLDER, IMAGE_COLS, apply_changes
                                      touched_ids)
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
-from reelhouse.sources.files import merge_by_key
+from reelhouse.sources.files import merge_by_key, read_by_key
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,8 +39,9 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 class FilmTextMirror:
     """A stored mirror under ``root``: ``mirror`` (live rows and tombstones), ``start``
-    (the starting films), ``events/batch=<id>`` (the log), ``pre/batch=<id>`` (rows as a batch
-    found them) and ``done/batch=<id>`` (merges that are complete)."""
+    (the starting films), ``events/batch=<id>`` (the log), ``seen/batch=<id>`` (its seq values as
+    bits), ``pre/batch=<id>`` (rows as a batch found them) and ``done/batch=<id>`` (merges that are
+    complete, with the largest seq applied so far)."""
 
     def __init__(self, spark: SparkSession, root: str, films_per_folder: int = FILMS_PER_FOLDER):
         self.spark = spark
@@ -68,45 +70,65 @@ class FilmTextMirror:
             self.apply(last)
         self.merge(feed, last + 1)
 
-    def _earlier(self, batch_id: int) -> DataFrame | None:
-        log = _read(self.spark, f"{self.root}/events")
-        return log.where(F.col("batch") < batch_id).drop("batch") if log is not None else None
+    def _top(self, batch_id: int) -> int | None:
+        """The largest seq that the batches before ``batch_id`` have applied."""
+        done = _read(self.spark, f"{self.root}/done/batch={batch_id - 1}")
+        if done is None and batch_id > 0:     # batch ids need not follow each other
+            done = _read(self.spark, f"{self.root}/done")
+            done = done.where(F.col("batch") < batch_id) if done is not None else None
+        return done.agg(F.max("top")).first()[0] if done is not None else None
 
     def record(self, batch: DataFrame, batch_id: int) -> None:
         """Add the events not seen before to the log."""
-        earlier = self._earlier(batch_id)
         fresh = distinct_events(batch)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("seq"), "seq", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.root}/events/batch={batch_id}")
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        top = self._top(batch_id)
+        word, bit = F.shiftright("seq", 6), (F.col("seq") % 64 + 64) % 64
+        if low is not None and top is not None and low <= top:
+            seen = (self.spark.read.parquet(f"{self.root}/seen").where(
+                        (F.col("batch") < batch_id) & F.col("word").between(low >> 6, min(high, top) >> 6))
+                    .groupBy("word").agg(F.bit_or("bits").alias("bits")))
+            fresh = (fresh.withColumn("word", word).join(seen, "word", "left")
+                     .where(F.coalesce(F.getbit("bits", bit.cast("int")), F.lit(0)) == 0)
+                     .select(*batch.columns))
+        path = f"{self.root}/events/batch={batch_id}"
+        fresh.write.mode("overwrite").parquet(path)
+        (self.spark.read.parquet(path).withColumn("bit", bit.cast("int"))
+         .groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+         .write.mode("overwrite").parquet(f"{self.root}/seen/batch={batch_id}"))
 
     def apply(self, batch_id: int) -> None:
         """Bring the mirror up to date with the logged events of a batch."""
-        spark, earlier = self.spark, self._earlier(batch_id)
+        spark = self.spark
         fresh = spark.read.parquet(f"{self.root}/events/batch={batch_id}")
-        low = fresh.agg(F.min("seq")).first()[0]
-        if low is None:
-            return
-        top = earlier.agg(F.max("seq")).first()[0] if earlier is not None else None
-        if top is None or low > top:
+        low, high = fresh.agg(F.min("seq"), F.max("seq")).first()
+        top = self._top(batch_id)
+        if low is not None:
+            self._apply(fresh, batch_id, in_order=top is None or low > top)
+        top = max((x for x in (top, high) if x is not None), default=None)
+        (spark.range(1).select(F.lit(top).cast("long").alias("top"))
+         .write.mode("overwrite").parquet(f"{self.root}/done/batch={batch_id}"))
+
+    def _apply(self, fresh: DataFrame, batch_id: int, in_order: bool) -> None:
+        spark = self.spark
+        if in_order:
             events = fresh
             ids = touched_ids(events)
             saved = f"{self.root}/pre/batch={batch_id}"
             if _read(spark, saved) is None:
-                (read_mirror(spark, f"{self.root}/mirror").join(ids, "film_id", "left_semi")
-                 .write.mode("overwrite").parquet(saved))
+                (read_by_key(f"{self.root}/mirror", ids, "film_id", self.films_per_folder)
+                 .where(~F.col("deleted")).select(*IMAGE_COLS).write.mode("overwrite").parquet(saved))
             before = spark.read.parquet(saved)
         else:
-            log_so_far = earlier.unionByName(fresh.select(*earlier.columns))
-            ids = linked_ids(log_so_far, touched_ids(fresh))
-            events = events_touching(log_so_far, ids)
+            log = spark.read.parquet(f"{self.root}/events").where(F.col("batch") <= batch_id).drop("batch")
+            ids = linked_ids(log, touched_ids(fresh))
+            events = events_touching(log, ids)
             before = spark.read.parquet(f"{self.root}/start").join(ids, "film_id", "left_semi")
         after = apply_changes(before, events)
         present = after.select("film_id", F.lit(True).alias("_present"))
         upserts = (ids.join(after, "film_id", "left").join(present, "film_id", "left")
                    .select(*IMAGE_COLS, F.col("_present").isNull().alias("deleted")))
         merge_by_key(f"{self.root}/mirror", upserts, "film_id", self.films_per_folder)
-        spark.range(1).write.mode("overwrite").parquet(f"{self.root}/done/batch={batch_id}")
 
     def current(self) -> DataFrame:
         return read_mirror(self.spark, f"{self.root}/mirror")

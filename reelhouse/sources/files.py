@@ -73,6 +73,19 @@ def store_by_range(df: DataFrame, path: str, key: str, keys_per_folder: int) ->
     _write_folders(with_folder(df, key, keys_per_folder), path, "static")
 
 
+def touched_folders(rows: DataFrame) -> list[int]:
+    """The folders that ``rows`` lie in: one number for each, far fewer than rows. As a literal
+    filter they limit a scan to those folders (a semi join with the rows would not)."""
+    return sorted(r.folder for r in rows.select("folder").distinct().collect())
+
+
+def read_by_key(path: str, keys: DataFrame, key: str, keys_per_folder: int) -> DataFrame:
+    """The rows of a table stored by range that have one of ``keys``; other folders stay unread."""
+    keys = with_folder(keys.select(key), key, keys_per_folder)
+    return (keys.sparkSession.read.parquet(path).where(F.col("folder").isin(touched_folders(keys)))
+            .join(keys.drop("folder"), key, "left_semi"))
+
+
 def merge_by_key(path: str, updates: DataFrame, key: str, keys_per_folder: int) -> DataFrame:
     """Upsert ``updates`` into a table stored by range: rows with a known key are replaced,
     new keys are inserted, nothing is deleted (deletes are tombstone rows).
@@ -84,9 +97,7 @@ def merge_by_key(path: str, updates: DataFrame, key: str, keys_per_folder: int)
     spark = updates.sparkSession
     ensure_checkpoint_dir(spark)
     updates = with_folder(updates, key, keys_per_folder).checkpoint()
-    # One number for each folder touched, far fewer than rows. As a literal filter they
-    # limit the scan to those folders (a semi join with the updates would not).
-    touched = sorted(r.folder for r in updates.select("folder").distinct().collect())
+    touched = touched_folders(updates)
     if touched:
         current = spark.read.parquet(path).where(F.col("folder").isin(touched))
         kept = current.join(updates.select(key), key, "left_anti")

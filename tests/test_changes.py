@@ -182,6 +182,26 @@ def test_each_event_is_merged_once(spark, tmp_path):
     assert ids() == [1, 5, 6, 9]
 
 
+def test_merges_in_order_read_no_old_event(spark, tmp_path):
+    from reelhouse.schema import SOURCE_SCHEMAS as S
+    t = dt.datetime(2025, 1, 1)
+    img = lambda i: (i, "Made up", None)
+    feed = lambda *seqs: spark.createDataFrame([(s, "I", t, None, img(abs(s))) for s in seqs], S["film_changes"])
+    store = mirror.FilmTextMirror(spark, str(tmp_path), films_per_folder=4)
+    store.initialise(spark.createDataFrame([img(1)], "film_id long, title string, description string"))
+    store.merge(feed(-3, 63, 64, 70, 200), 0)
+    # The old events are made unreadable for the test.
+    for part in (tmp_path / "events" / "batch=0").glob("part-*"):
+        part.write_bytes(b"corrupted")
+    store.merge(feed(201, 205), 1)
+    store.merge(feed(), 2)
+    store.merge(feed(-3, 64, 200, 201, 206), 3)     # some are delivered again
+    assert sorted(r.film_id for r in store.current().collect()) == [1, 3, 63, 64, 70, 200, 201, 205, 206]
+    assert [r.seq for r in spark.read.parquet(f"{tmp_path}/events/batch=3").collect()] == [206]
+    with pytest.raises(Exception, match="(?i)parquet"):
+        store.merge(feed(65), 4)                    # a late event needs the log
+
+
 def _versions(films, events):
     """Versions by applying one event after another."""
     rows, open_, out = {}, {}, []
