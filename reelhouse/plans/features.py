@@ -199,11 +199,14 @@ def build_ml_fact(payment: DataFrame, rental: DataFrame, inventory: DataFrame, f
             .select(*ML_FACT_COLUMNS))
 
 
-def ml_fact_from_source(spark: SparkSession, source: str) -> DataFrame:
-    s = RentalSource(spark, source)
+def ml_fact_of(s: RentalSource) -> DataFrame:
     return build_ml_fact(s.payment, s.rental, s.inventory, s.film, s.film_category, s.film_actor)
 
 
+def ml_fact_from_source(spark: SparkSession, source: str) -> DataFrame:
+    return ml_fact_of(RentalSource(spark, source))
+
+
 def default_warehouse(spark: SparkSession, source: str) -> str:
     """A stable warehouse folder for ``source`` below the shared root."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]

@@ -110,25 +110,41 @@ class FilmTextMirror:
          .write.mode("overwrite").parquet(f"{self.root}/done/batch={batch_id}"))
 
     def _apply(self, fresh: DataFrame, batch_id: int, in_order: bool) -> None:
-        spark = self.spark
+        spark, mirror = self.spark, f"{self.root}/mirror"
         if in_order:
-            events = fresh
-            ids = touched_ids(events)
-            saved = f"{self.root}/pre/batch={batch_id}"
-            if _read(spark, saved) is None:
-                (read_by_key(f"{self.root}/mirror", ids, "film_id", self.films_per_folder)
-                 .where(~F.col("deleted")).select(*IMAGE_COLS).write.mode("overwrite").parquet(saved))
-            before = spark.read.parquet(saved)
+            events, ids = fresh, touched_ids(fresh)
         else:
             log = spark.read.parquet(f"{self.root}/events").where(F.col("batch") <= batch_id).drop("batch")
             ids = linked_ids(log, touched_ids(fresh))
             events = events_touching(log, ids)
-            before = spark.read.parquet(f"{self.root}/start").join(ids, "film_id", "left_semi")
+        saved = f"{self.root}/pre/batch={batch_id}"
+        if _read(spark, saved) is None:
+            (read_by_key(mirror, ids, "film_id", self.films_per_folder)
+             .where(~F.col("deleted")).select(*IMAGE_COLS).write.mode("overwrite").parquet(saved))
+        before = (spark.read.parquet(saved) if in_order else
+                  spark.read.parquet(f"{self.root}/start").join(ids, "film_id", "left_semi"))
         after = apply_changes(before, events)
         present = after.select("film_id", F.lit(True).alias("_present"))
-        upserts = (ids.join(after, "film_id", "left").join(present, "film_id", "left")
-                   .select(*IMAGE_COLS, F.col("_present").isNull().alias("deleted")))
-        merge_by_key(f"{self.root}/mirror", upserts, "film_id", self.films_per_folder)
+        (ids.join(after, "film_id", "left").join(present, "film_id", "left")
+         .select(*IMAGE_COLS, F.col("_present").isNull().alias("deleted"))
+         .write.mode("overwrite").parquet(f"{self.root}/post/batch={batch_id}"))
+        merge_by_key(mirror, spark.read.parquet(f"{self.root}/post/batch={batch_id}"), "film_id",
+                     self.films_per_folder)
+
+    def last_merge(self) -> int:
+        """The number of the last complete merge, -1 if there was none."""
+        done = _read(self.spark, f"{self.root}/done")
+        last = done.agg(F.max("batch")).first()[0] if done is not None else None
+        return -1 if last is None else last
+
+    def changes_of(self, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
+        """The films that a merge touched, as they were before it and after it (those that exist);
+        None if it touched none."""
+        after = _read(self.spark, f"{self.root}/post/batch={batch_id}")
+        if after is None:
+            return None
+        return (self.spark.read.parquet(f"{self.root}/pre/batch={batch_id}"),
+                after.where(~F.col("deleted")).select(*IMAGE_COLS))
 
     def current(self) -> DataFrame:
         return read_mirror(self.spark, f"{self.root}/mirror")

@@ -57,25 +57,24 @@ def _row_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- bronze
 
-def snapshot_bronze(spark: SparkSession, source: str, bronze: str) -> DataFrame:
+def snapshot_bronze(s: RentalSource, bronze: str) -> DataFrame:
     """Copy the needed columns of nine source tables to ``bronze/<table>``, rows as read."""
-    s = RentalSource(spark, source)
     for name, cols in BRONZE_COLUMNS.items():
         s.table(name).select(*cols).write.mode("overwrite").parquet(f"{bronze}/{name}")
-    return _row_counts(spark, bronze, list(BRONZE_COLUMNS))
+    return _row_counts(s.spark, bronze, list(BRONZE_COLUMNS))
 
 
 # ---------------------------------------------------------------- refresh
 
-def refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
+def refresh(source: RentalSource, target: str) -> DataFrame:
     """Rebuild bronze, silver and the nine warehouse tables under ``target``.
 
     Layout: ``target/bronze/<source table>`` and ``target/warehouse/<table>``; the
     address geography in the warehouse is the one silver dataset the dimensions share.
     Returns the rows written per warehouse table.
     """
-    bronze, dw = f"{target}/bronze", f"{target}/warehouse"
-    snapshot_bronze(spark, source, bronze)
+    spark, bronze, dw = source.spark, f"{target}/bronze", f"{target}/warehouse"
+    snapshot_bronze(source, bronze)
 
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{bronze}/{name}")
@@ -94,7 +93,7 @@ def refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
     save("sales_summary", warehouse.build_sales_summary(facts))
     save("sales_withdate_fact", warehouse.build_sales_withdate_fact(
         read("payment"), read("rental"), read("inventory")))
-    save("ml_fact", features.ml_fact_from_source(spark, source))
+    save("ml_fact", features.ml_fact_of(source))
     return _row_counts(spark, dw, WAREHOUSE_TABLES)
 
 
@@ -135,11 +134,11 @@ def incremental_sales(spark: SparkSession, source: str, target: str,
 # ---------------------------------------------------------------- runners
 
 def extract_to_bronze(spark: SparkSession, source: str, bronze: str | None = None) -> DataFrame:
-    return snapshot_bronze(spark, source, bronze or fresh_location(spark, "bronze"))
+    return snapshot_bronze(RentalSource(spark, source), bronze or fresh_location(spark, "bronze"))
 
 
 def refresh_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    return refresh(spark, source, target or fresh_location(spark, "refresh"))
+    return refresh(RentalSource(spark, source), target or fresh_location(spark, "refresh"))
 
 
 def film_dim_with_index(spark: SparkSession, source: str) -> DataFrame:

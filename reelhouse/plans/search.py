@@ -40,7 +40,11 @@ def search(docs: DataFrame, terms: list[str]) -> DataFrame:
         return docs.sparkSession.createDataFrame([], "film_id long, score double, rank int")
     postings = (docs.select("doc_id", F.explode(word_tokens(F.col("text"))).alias("term"))
                 .where(F.col("term").isin(*terms)))
-    tf = postings.groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
+    return rank_postings(postings.groupBy("doc_id", "term").agg(F.count("*").alias("tf")), n_docs)
+
+
+def rank_postings(tf: DataFrame, n_docs: int) -> DataFrame:
+    """The result of a search from ``tf``, how often each document holds each term."""
     df = tf.groupBy("term").agg(F.count("*").alias("df"))
     scored = (tf.join(df, "term")
               .groupBy("doc_id")

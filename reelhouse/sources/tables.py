@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelhouse.schema import SOURCE_SCHEMAS
 from reelhouse.sources.files import CSV_OPTIONS
@@ -24,16 +26,20 @@ class RentalSource:
     """Lazy handles on the source tables below one folder.
 
     Each attribute is a fresh, unevaluated DataFrame, so a job only pays for the
-    columns and rows its plan actually uses.
+    columns and rows its plan actually uses. ``only`` limits tables, by name, to the rows
+    that meet a condition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 only: Mapping[str, Column] | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.only = only or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.root, name, self.fmt)
+        rows = read_source(self.spark, self.root, name, self.fmt)
+        return rows.where(self.only[name]) if name in self.only else rows
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:
