@@ -10,8 +10,8 @@ from reelhouse.session import ensure_checkpoint_dir
 
 # CSV settings that keep a value exactly: a NULL is written as the \N marker so that it
 # stays distinct from an empty string (written as ""), quotes are doubled, and spaces
-# around values are kept. Timestamps keep their microseconds. A text value that is
-# exactly \N would read back as NULL.
+# around values are kept. Timestamps keep their microseconds. ``write_csv`` puts one more
+# backslash before texts that begin with one, so the text \N stays distinct from NULL.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -23,19 +23,26 @@ CSV_OPTIONS = {
 }
 
 
+def _text_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the headed CSV dataset at ``path``."""
+    df = df.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c))
+                         for c in _text_columns(df.schema)})
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV dataset with a declared schema (no inference, no sampling pass).
+    """Read a dataset of ``write_csv`` with a declared schema (no inference, no sampling pass).
 
     ``multiLine`` lets quoted values hold line breaks; every part file is still read
     in parallel, one task per file.
     """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-            .csv(path))
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return df.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.substr(c, F.lit(2))).otherwise(F.col(c))
+                           for c in _text_columns(schema)})
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,

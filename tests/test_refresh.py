@@ -36,7 +36,8 @@ def test_csv_round_trip_is_exact(spark, request, folder_fixture):
 
 def test_csv_keeps_awkward_values(spark):
     # Made-up names for the round trip.
-    rows = [(1, 1, "ANNA LISE", ' O"Neil, Jr ', None, True, dt.datetime(2025, 1, 2, 3, 4, 5, 6), "",
+    rows = [(5, 1, "\\N", "\\", "\\\\N", True, None, "a\\N", "\\n", None),
+            (1, 1, "ANNA LISE", ' O"Neil, Jr ', None, True, dt.datetime(2025, 1, 2, 3, 4, 5, 6), "",
              "Åre", "Côte d'Ivoire, Rep."),
             (2, None, "", "   ", "  MIXED@Example.com ", False, None, None, None, None)]
     df = spark.createDataFrame(rows, RF.CUSTOMER_DIM_SCHEMA)
