@@ -1,9 +1,11 @@
 """Quality rules with thresholds that the corpus itself sets.
 
 Each text gets a few counts (words, symbols, repeated lines, repeated word windows). How
-much of each is normal differs by language and source, so no cutoff is fixed: a mergeable
-quantile sketch per language and source gives the usual range, and a document far beyond
-the range of its own group is rejected. Everything runs as built-in SQL functions.
+much of each is normal differs by language and source, so no cutoff is fixed: mergeable
+quantile sketches per language and source give the median and an upper quantile of each
+measure, and a document several times as far from the median is rejected. Groups lean on
+their language the more, the fewer documents they have. Everything runs as built-in SQL
+functions.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from reelhouse.session import ensure_checkpoint_dir
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Smallest spread that each measure is taken to have: groups in which nearly all
-# documents agree would otherwise reject any that differ at all.
-SPREAD = {"symbols_per_word": 0.05, "repeated_lines": 0.2, "repeated_words": 0.15,
-          "word_length": 0.5}
-FENCE = 4.0        # how many spreads beyond the quartiles a document may lie
-SMALL_GROUP = 200  # groups with fewer documents use the range of their language
+# For each measure the upper quantile that shows how far usual documents reach, and how many
+# times that distance from the median is still accepted. Most texts repeat nothing, so
+# only the last two in a hundred tell how much repetition is usual.
+REACH = {"symbols_per_word": (0.9, 10.0), "repeated_lines": (0.98, 2.5),
+         "repeated_words": (0.98, 2.5), "word_length": (0.9, 6.0)}
+TWO_SIDED = ("word_length",)
+BORROWED = 200       # a group of so many documents counts half, its language the other half
+MOST_REJECTED = 1_000_000   # rejected documents (8 bytes each) up to which they are broadcast
 FEW_GROUPS = 20_000  # up to here the table of ranges (100 bytes a row) is broadcast
 
 
@@ -72,63 +76,70 @@ def measure(documents: DataFrame) -> DataFrame:
 
 def _shares() -> dict[str, Column]:
     words = F.greatest("n_words", F.lit(1))
-    return {"symbols_per_word": F.col("n_symbols") / words,
+    # One symbol more than seen: a short text without symbols says less than a long one.
+    return {"symbols_per_word": (F.col("n_symbols") + 1) / (words + 1),
             "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
             "repeated_words": F.col("n_repeat_words") / words,
             "word_length": F.col("word_chars") / words}
 
 
+def _failed() -> Column:
+    return ((F.col("n_words") < MIN_WORDS)
+            | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+
+
 def usual_ranges(measured: DataFrame) -> DataFrame:
-    """Lowest and highest usual value of each measure per ``lang`` and ``source``.
+    """The accepted range of each measure, ``low_`` and ``high_``, per ``lang`` and ``source``.
 
-    One quantile sketch per group and measure; sketches of a language's sources are merged
-    for the groups that are too small to have a range of their own.
+    Documents that fail the fixed rules don't count. One quantile sketch per group and
+    measure; the sketches of a language's sources are merged for the language.
     """
-    names = list(SPREAD)
-    group = measured.select(F.coalesce("lang", F.lit("")).alias("lang"),
-                            F.coalesce("source", F.lit("")).alias("source"),
-                            *[v.cast("double").alias(k) for k, v in _shares().items()])
-    own = group.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in names])
-    language = own.groupBy("lang").agg(
-        *[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in names])
-    both = own.join(language, "lang")
-    limits = []
-    for k, spread in SPREAD.items():
-        sketch = F.when(F.col("n") >= SMALL_GROUP, F.col(k)).otherwise(F.col(f"all_{k}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = FENCE * F.greatest(high - low, F.lit(spread))
-        limits += [(low - reach).alias(f"low_{k}"), (high + reach).alias(f"high_{k}")]
-    return both.select("lang", "source", *limits)
+    values = measured.where(~_failed()).select("lang", "source", *[v.cast("double").alias(k) for k, v in _shares().items()])
+    own = values.groupBy("lang", "source").agg(F.count("*").alias("n"),
+                                               *[F.kll_sketch_agg_double(k).alias(k) for k in REACH])
+    language = own.groupBy(F.col("lang").alias("all_lang")).agg(
+        *[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in REACH])
+    weight = F.col("n") / (F.col("n") + BORROWED)
+
+    def limit(name: str, share: float, times: float) -> Column:
+        def of(sketch: str) -> Column:
+            middle, far = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, share))
+            return middle + times * (far - middle)
+        return of(f"all_{name}") + weight * (of(name) - of(f"all_{name}"))
+
+    limits = [limit(k, share, times).alias(f"high_{k}") for k, (share, times) in REACH.items()]
+    limits += [limit(k, round(1 - REACH[k][0], 6), REACH[k][1]).alias(f"low_{k}") for k in TWO_SIDED]
+    return own.join(language, F.col("lang").eqNullSafe(F.col("all_lang"))).select("lang", "source", *limits)
 
 
 def judge(documents: DataFrame) -> DataFrame:
     """The counts of each document with ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated windows. Such a
-    document is not kept; any other is kept unless a measure lies far outside the usual
+    document is not kept; any other is kept unless a measure lies outside the accepted
     range of its language and source. NULL languages and sources form groups of their own.
     Repeated rows are judged alike; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     measured = measure(documents).checkpoint()
-    ranges = broadcast_if_small(usual_ranges(measured).checkpoint(), FEW_GROUPS).withColumnsRenamed({"lang": "range_lang", "source": "range_source"})
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    ranges = broadcast_if_small(usual_ranges(measured).checkpoint(), FEW_GROUPS).withColumnsRenamed(
+        {"lang": "range_lang", "source": "range_source"})
     usual = F.lit(True)
     for name, value in _shares().items():
-        usual = usual & value.between(F.col(f"low_{name}"), F.col(f"high_{name}"))
-    joined = measured.join(ranges, (F.coalesce("lang", F.lit("")) == F.col("range_lang"))
-                           & (F.coalesce("source", F.lit("")) == F.col("range_source")), "left")
-    return joined.select(*measured.columns, failed.alias("base_failed"),
-                         (~failed & F.coalesce(usual, F.lit(True))).alias("kept"))
+        usual = usual & (value <= F.col(f"high_{name}"))
+        if name in TWO_SIDED:
+            usual = usual & (value >= F.col(f"low_{name}"))
+    joined = measured.join(ranges, F.col("lang").eqNullSafe(F.col("range_lang"))
+                           & F.col("source").eqNullSafe(F.col("range_source")), "left")
+    return joined.select(*measured.columns, _failed().alias("base_failed"),
+                         (~_failed() & F.coalesce(usual, F.lit(True))).alias("kept"))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with or without ``doc_id``, with all their columns."""
-    kept = judge(documents).where("kept").select("row_key")
-    return documents.withColumn("row_key", _row_key()).join(kept, "row_key", "left_semi").select(
-        *documents.columns)
+    rejected = judge(documents).where("NOT kept").select("row_key").distinct().checkpoint()
+    return documents.withColumn("row_key", _row_key()).join(
+        broadcast_if_small(rejected, MOST_REJECTED), "row_key", "left_anti").select(*documents.columns)
 
 
 def judge_documents(spark: SparkSession, source: str) -> DataFrame:
