@@ -1,7 +1,8 @@
 """URL filter: a short list of rules, and a classifier for the addresses that none fits.
 
 The classifier is a logistic regression on hashed character trigrams of host and path. It
-learns from a small table of labelled addresses. Everything runs in the JVM.
+learns from a small table of labelled addresses, by default the made-up ones in
+``url_examples``. Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm import url_examples
 from reelhouse.llm.text import read_table
 from reelhouse.session import ensure_checkpoint_dir
 
@@ -65,13 +67,21 @@ def train(labelled: DataFrame, most_rows: int = LABELLED_ROWS) -> PipelineModel
     return PipelineModel([hashing, model])
 
 
+def example_addresses(spark: SparkSession) -> DataFrame:
+    """``host``, ``path`` and ``label`` (1: block) of the addresses in ``url_examples``."""
+    rows = [(f"http://{address}", label) for label, addresses in
+            ((1, url_examples.BLOCK), (0, url_examples.ALLOW)) for address in addresses]
+    host, path = split_url(F.col("url"))
+    return spark.createDataFrame(rows, "url string, label int").select(host.alias("host"), path.alias("path"), "label")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
                labelled: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of each page.
 
     The longest fitting rule decides. Other addresses go to the classifier, which learns
-    from ``labelled`` or else from the addresses that a rule decides; with nothing to
-    learn from it allows all. A NULL address or one without ``://`` has an empty host and path. Repeated
+    from ``labelled``, by default the example addresses; with nothing to learn from it
+    allows all. A NULL address or one without ``://`` has an empty host and path. Repeated
     rows are judged alike; other columns are ignored.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -79,9 +89,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     rule, decided = matching_rule(rules)
     known = (pages.select("page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
              .withColumns({"rule": rule, "decided": decided}))
-    if labelled is None:
-        labelled = known.where("decided IS NOT NULL").withColumn("label", F.col("decided") == "block")
-    model = train(labelled)
+    model = train(example_addresses(pages.sparkSession) if labelled is None else labelled)
     judged = (model.transform(_trigrams(known)) if model
               else known.withColumn("prediction", F.lit(0.0)))
     guess = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
