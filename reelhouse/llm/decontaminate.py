@@ -1,99 +1,173 @@
 """Benchmark passages in documents, also when their numbers, names or units were changed.
 
 Texts are turned into templates: a number, a name or a unit becomes a placeholder of its
-type, every other word is lower-cased and loses its punctuation. Capital letters tell names,
-so a second form of each text leaves names as lower-cased words: copies in other case keep
-that form. An item counts as found when either form is. Windows of five template
-words are joined by hash with those of the benchmark. Where most windows of an item occur
-in a document, the slots behind the placeholders are compared: a re-parameterised
-question replaces each value by one other value throughout, chance matches do not.
-Everything runs as built-in SQL functions.
+type, every other word is lower-cased and loses its punctuation. Neighbouring words of a name
+are one placeholder, and a unit counts as such next to its number, too (``5 km``, ``7km``, ``$4``).
+Capital letters tell names, so a second form of each text leaves names as lower-cased words:
+copies in other case keep that form. An item counts as found when either form is.
+
+Windows of five template words are joined by hash with those of the benchmark; items of three
+or four words are one window, compared word for word. A document becomes a candidate for an
+item by one of the item's rarest windows: as many of them as leave too few others. So a
+phrase that many items share brings up none of them, and items that differ only in their
+values are looked for once.
+
+Where most windows of an item occur in a document, the slots behind the placeholders are
+compared: a re-parameterised question replaces each value by one other value throughout,
+chance matches do not. Everything runs as built-in SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.text import broadcast_if_small, read_table, word_array, word_windows
 from reelhouse.session import ensure_checkpoint_dir
 
 WINDOW = 5
+LEAST_WORDS = 3    # shorter items are everyday words, not questions
 SIMILARITY = 0.8   # share of an item's windows that a document must hold
 CONSISTENT = 0.8   # share of slot values that must keep to one replacement
 MOST_WINDOWS = 2_000_000   # benchmark windows (40 bytes each) up to which they are broadcast
 MOST_MATCHES = 100_000     # matches (about 1 kB each) up to which they are broadcast
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hours hour minutes minute "
-         "seconds second days day weeks week years year meters meter metres metre kilometers "
+         "seconds second days day weeks week years year meter meters metre metres kilometers "
          "kilometres grams kilograms liters litres miles mile feet inches pounds dollars euros "
          "cents percent % km/h mph °c °f").split()
-NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
-SLOTS = (
+CURRENCIES = "$€£"
+UNIT_WORDS = "|".join(sorted(UNITS, reverse=True))
+NUMBER, UNIT, NAME, JOINT = "\x01", "\x02", "\x03", "\x04"
+# Put a currency behind its number, and a unit that is written together with its number apart.
+APART = (
+    (rf"([{CURRENCIES}])\s?([0-9][0-9.,]*)", "$2 $1"),
+    (rf"(?i)(?<=[0-9])({UNIT_WORDS})(?![\p{{L}}\p{{N}}/])", " $1"),
+)
+# Join the words of a name. A capital letter marks a name unless the word begins a sentence.
+JOINED = (r"(\p{Lu}(?<=[^.!?:\s]\s\p{Lu})[^\s.,;:!?]*)\s+(?=\p{Lu})", f"$1{JOINT}")
+NAMES = (r"\p{Lu}(?<=[^.!?:\s]\s\p{Lu})\S*", NAME)
+VALUES = (
     (r"[0-9]\S*", NUMBER),
-    # A capital letter marks a name unless the word begins a sentence.
-    (r"\p{Lu}(?<=[^.!?:\s]\s\p{Lu})\S*", NAME),
-    (rf"(?i){NUMBER}(\s+)({'|'.join(sorted(UNITS, reverse=True))})(?![\p{{L}}\p{{N}}/])",
-     f"{NUMBER}$1{UNIT}"),
+    (rf"(?i){NUMBER}(\s+)({UNIT_WORDS}|[{CURRENCIES}])(?![\p{{L}}\p{{N}}/])", f"{NUMBER}$1{UNIT}"),
 )
 
 
+def _replaced(text: Column, *rules: tuple[str, str]) -> Column:
+    for pattern, new in rules:
+        text = F.regexp_replace(text, pattern, new)
+    return text
+
+
 def _words(text: Column) -> Column:
     """Words in lower case without punctuation."""
-    return word_array(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"""[.,;:!?"'()\[\]]+""", ""))
+    return word_array(F.regexp_replace(F.lower(text), r"""[.,;:!?"'()\[\]]+""", ""))
 
 
-def _templates(text: Column) -> Column:
-    """The same words with typed placeholders for numbers and units after numbers, once with
-    names typed too and once with names as words."""
-    forms = []
-    for slots in (SLOTS, [slot for slot in SLOTS if slot[1] != NAME]):
-        form = text
-        for pattern, placeholder in slots:
-            form = F.regexp_replace(form, pattern, placeholder)
-        forms.append(_words(form))
-    return F.array(*forms)
-
-
-def template_windows(table: DataFrame, key: str) -> DataFrame:
-    """``key``, ``form``, ``at`` and ``window``: position and hash of each window of template words.
-    Texts of fewer than five words have none."""
-    words = table.select(key, F.posexplode(_templates(F.col("text"))).alias("form", "words"))
-    windows = words.select(key, "form", F.posexplode(word_windows(F.col("words"), WINDOW)).alias("at", "w"))
-    last = F.col("w").getField(str(WINDOW - 1))
-    return windows.where(last.isNotNull()).select(key, "form", "at", F.xxhash64("form", "w").alias("window"))
+def _forms(text: Column) -> tuple[Column, Column]:
+    """The text with names joined, and with names left as they are."""
+    plain = _replaced(F.coalesce(text, F.lit("")), *APART)
+    return _replaced(plain, JOINED), plain
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``similarity`` of each benchmark item that a document holds.
+def _written(text: Column) -> Column:
+    """The words of each form."""
+    return F.array(*[_words(form) for form in _forms(text)])
 
-    ``similarity`` is the share of the item's template windows found with consistent slots,
-    0.8 or more. Items of fewer than five words, NULL and empty texts match nothing. Repeated
-    rows count once. Other columns are ignored.
-    """
+
+def _templates(text: Column) -> Column:
+    """The words of each form with typed placeholders, in the places of ``_written``."""
+    joined, plain = _forms(text)
+    return F.array(_words(_replaced(joined, VALUES[0], NAMES, VALUES[1])), _words(_replaced(plain, *VALUES)))
+
+
+def _windows(words: Column, size: int, form: Column) -> Column:
+    """(at, window) of all windows of ``size`` words; none if there are fewer words."""
+    full = F.slice(word_windows(words, size), 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
+    return F.transform(full, lambda w, at: F.struct(at.alias("at"), F.xxhash64(form, w).alias("window")))
+
+
+def document_windows(texts: DataFrame, short: list[int]) -> DataFrame:
+    """``row_key``, ``at`` and ``window`` of all template windows of both forms, and of all
+    word-for-word windows of the ``short`` sizes."""
+    joined, plain = _replaced(F.col("plain"), JOINED), F.col("plain")
+    # Step by step, so that no form is computed twice.
+    forms = (texts.select("row_key", _replaced(F.coalesce("text", F.lit("")), *APART).alias("plain"))
+             .select("row_key", "plain", joined.alias("joined"))
+             .select("row_key", _words(_replaced(F.col("joined"), VALUES[0], NAMES, VALUES[1])).alias("words0"),
+                     _words(_replaced(plain, *VALUES)).alias("words1"),
+                     *[_words(plain).alias("words2")] * bool(short)))
+    windows = [_windows(F.col(f"words{k}"), WINDOW, F.lit(k)) for k in (0, 1)]
+    windows += [_windows(F.col("words2"), size, F.lit(2)) for size in short]
+    return forms.select("row_key", F.explode(F.concat(*windows)).alias("w")).select("row_key", "w.*")
+
+
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``form``, ``item_at`` and ``window`` of all windows to look for. Items that
+    have the same template and repeat their values in the same places are one, under the
+    smallest ``item_id``. Form 2 holds the short items."""
+    text = F.col("text")
+    forms = benchmark.select("item_id", F.posexplode(F.arrays_zip(_templates(text).alias("typed"), _written(text).alias("words"))).alias("form", "f"))
+    forms = forms.select("item_id", "form", "f.typed", "f.words")
+    forms = (forms.where(F.size("typed") >= WINDOW)
+             .groupBy("form", "typed", F.transform("words", lambda w: F.array_position("words", w)).alias("repeats"))
+             .agg(F.min("item_id").alias("item_id"))
+             .select("item_id", "form", F.explode(_windows(F.col("typed"), WINDOW, F.col("form"))).alias("w")))
+    words = F.col("words")
+    short = (benchmark.select("item_id", _words(_forms(text)[1]).alias("words"))
+             .where(F.size(words).between(LEAST_WORDS, WINDOW - 1))
+             .groupBy("words").agg(F.min("item_id").alias("item_id"))
+             .select("item_id", F.lit(2).alias("form"), F.struct(F.lit(0).alias("at"), F.when(
+                 F.size(words) == 3, F.get(_windows(words, 3, F.lit(2)), F.lit(0))["window"]).otherwise(
+                 F.get(_windows(words, 4, F.lit(2)), F.lit(0))["window"]).alias("window")).alias("w"),
+                 F.size(words).alias("size")))
+    return (forms.withColumn("size", F.lit(WINDOW)).unionByName(short)
+            .select("item_id", "form", F.col("w.at").alias("item_at"), "w.window", "size"))
+
+
+def _row_key() -> Column:
+    """Hash of id and text: rows without ``doc_id`` have one, too."""
+    return F.xxhash64(F.struct("doc_id"), F.struct("text"))
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``row_key``, ``doc_id``, ``item_id`` and ``similarity``, see ``find_leaks``."""
     ensure_checkpoint_dir(documents.sparkSession)
-    items = (template_windows(benchmark, "item_id").withColumnRenamed("at", "item_at")
-             .distinct().checkpoint())
-    sizes = items.groupBy("item_id", "form").agg(F.count_distinct("window").alias("windows"))
-    found = template_windows(documents, "doc_id").drop("form").join(
-        broadcast_if_small(items, MOST_WINDOWS), "window")
+    items = benchmark_windows(benchmark).checkpoint()
+    short = sorted(r["size"] for r in items.where("form = 2").select("size").distinct().collect())
+    items = items.drop("size")
+    item = ["item_id", "form"]
+    sizes = items.groupBy(*item).agg(F.count_distinct("window").alias("windows"))
+    texts = documents.select(_row_key().alias("row_key"), "doc_id", "text")
+    known = items.select("window").distinct()
+    hits = (document_windows(texts, short).join(broadcast_if_small(known, MOST_WINDOWS), "window").distinct().checkpoint())
+
+    # The rarest windows of each item, one more than a document may lack.
+    spread = items.groupBy("window").agg(F.count_distinct(*item).alias("items"))
+    rarest = Window.partitionBy(*item).orderBy("items", "window")
+    rare = (items.select(*item, "window").distinct().join(spread, "window").join(sizes, item)
+            .withColumn("place", F.row_number().over(rarest))
+            .where(F.col("place") <= F.col("windows") - F.ceil(F.col("windows") * SIMILARITY - 1e-9) + 1))
+    candidates = hits.select("row_key", "window").join(rare.select(*item, "window"), "window").select(
+        "row_key", *item).distinct()
+    found = candidates.join(items, item).join(hits, ["row_key", "window"])
+
     # Windows at one distance from the item's belong together; an inserted word starts
     # another such run.
-    runs = found.groupBy("doc_id", "item_id", "form", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    runs = found.groupBy("row_key", *item, (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct("item_at", "window")).alias("hits"))
-    whole = runs.groupBy("doc_id", "item_id", "form").agg(
-        F.collect_list(F.struct("shift", "hits")).alias("runs"))
+    whole = runs.groupBy("row_key", *item).agg(F.collect_list(F.struct("shift", "hits")).alias("runs"))
     share = lambda hits: F.size(F.array_distinct(F.transform(hits, lambda h: h["window"]))) / F.col("windows")
-    likely = (whole.join(sizes, ["item_id", "form"])
+    likely = (whole.join(sizes, item)
               .where(share(F.flatten(F.transform("runs", lambda r: r["hits"]))) >= SIMILARITY)
               .checkpoint())
 
     # Fetch the words of both texts and compare what stands in the slots.
     originals = benchmark.select("item_id", F.col("text").alias("item_text")).distinct()
-    texts = documents.select("doc_id", F.col("text").alias("doc_text"))
-    pairs = texts.join(broadcast_if_small(likely, MOST_MATCHES), "doc_id").join(originals, "item_id")
-    pairs = pairs.select("doc_id", "item_id", "runs", "windows", _words(F.col("doc_text")).alias("doc_words"),
-                         _words(F.col("item_text")).alias("item_words"),
-                         F.get(_templates(F.col("item_text")), F.col("form")).alias("item_typed"))
+    pairs = texts.join(broadcast_if_small(likely, MOST_MATCHES), "row_key").join(originals, "item_id")
+    form = F.least("form", F.lit(1))
+    pairs = pairs.select("row_key", "doc_id", "item_id", "form", "runs", "windows", F.get(_written(F.col("text")), form).alias("doc_words"),
+                         F.get(_written(F.col("item_text")), form).alias("item_words"),
+                         F.get(_templates(F.col("item_text")), form).alias("item_typed"))
 
     def consistent(run: Column) -> Column:
         places = F.array_distinct(F.flatten(F.transform(run["hits"], lambda h: F.sequence(
@@ -103,19 +177,31 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         values = F.array_distinct(F.transform(slots, value))
         changes = F.array_distinct(F.transform(slots, lambda p: F.struct(
             value(p), F.get("doc_words", p + run["shift"]))))
-        return F.size(values) >= CONSISTENT * F.size(changes)
+        return (F.col("form") == 2) | (F.size(values) >= CONSISTENT * F.size(changes))
 
     kept = F.flatten(F.transform(F.filter("runs", consistent), lambda r: r["hits"]))
-    return (pairs.select("doc_id", "item_id", share(kept).alias("similarity"))
+    return (pairs.select("row_key", "doc_id", "item_id", share(kept).alias("similarity"))
             .where(F.col("similarity") >= SIMILARITY)
-            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
+            .groupBy("row_key", "doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``similarity`` of each benchmark item that a document holds.
+
+    ``similarity`` is the share of the item's template windows found with consistent slots,
+    0.8 or more. Of items that differ only in their values the smallest ``item_id`` is named.
+    Items of one or two words, NULL and empty texts match nothing. Repeated rows count once;
+    documents without ``doc_id`` are found under NULL, once for each text. Other columns are
+    ignored.
+    """
+    return _leaks(documents, benchmark).drop("row_key")
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(documents, benchmark).select("doc_id").distinct().checkpoint()
-    return documents.join(broadcast_if_small(leaks, MOST_MATCHES), "doc_id", "left_anti").select(
-        *documents.columns)
+    """The documents that hold no benchmark item, with or without ``doc_id``, with all their columns."""
+    leaks = _leaks(documents, benchmark).select("row_key").distinct().checkpoint()
+    return documents.withColumn("row_key", _row_key()).join(
+        broadcast_if_small(leaks, MOST_MATCHES), "row_key", "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:

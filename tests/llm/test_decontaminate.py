@@ -39,3 +39,30 @@ def test_copies_in_other_case_and_short_ones_are_found(spark):
                                  "doc_id long, text string")
     items = spark.createDataFrame([(1, ITEM), (2, short)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()} == {(1, 1), (2, 1), (3, 2)}
+
+
+def test_rewritten_values_names_and_short_items(spark):
+    item = "In spring the club from New York walked 5 km each day and paid 3 dollars for every guide it met in New York."
+    texts = {1: item.replace("5 km", "7km").replace("3 dollars", "$4"), 2: item.replace("New York", "Paris"),
+             3: item.replace("New York", "Rio de Janeiro".title()), 4: "so we asked: Who wrote Hamlet? and left", 5: "who wrote it",
+             6: "He ran 10 km."}
+    docs = spark.createDataFrame([*texts.items(), (None, f"Before. {item}"), (None, "Some clean words of no use to anyone.")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "Who wrote Hamlet?"), (3, "he ran")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (None, 1), (4, 2)}
+    assert {(r.doc_id, r.text[:4]) for r in decontaminate.drop_leaks(docs, items).collect()} == {
+        (5, "who "), (6, "He r"), (None, "Some")}
+
+
+def test_windows_of_many_items_bring_up_few_candidates(spark):
+    # A made-up benchmark whose items all begin with the same long instruction.
+    start = "Read the text below with care and choose the one answer that fits it best, then give your reason."
+    words = [f"{a}{b}" for a in "kel mar tos vin wod zup bir fen".split() for b in "an el ik or us".split()]
+    item = lambda i: " ".join(words[(i * 7 + k * (i % 5 + 1)) % 40] for k in range(25 + i % 3))
+    items = [(i, f"{start} {item(i)}") for i in range(40)]
+    sums = [(100 + i, f"How many apples are left if Anna has {i + 30} apples and gives {i} apples to her brother today?") for i in range(50)]
+    docs = [(1, f"{start} But no question follows."), (2, items[7][1]), (3, sums[9][1])]
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   spark.createDataFrame(items + sums, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(2, 7), (3, 100)}
