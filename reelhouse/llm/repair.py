@@ -2,7 +2,7 @@
 
 Documents are encoded and written in ascending ``doc_id`` order. A shard holds the ids of a
 run of documents. Re-Pair compression shortens it: the most frequent pairs of neighbouring
-ids are replaced by new symbols, again and again, until no pair is frequent. Besides the shortened
+ids are replaced by new symbols, again and again, until no pair occurs ``LEAST`` times. Besides the shortened
 sequence the shard stores the rules and how many ids each symbol stands for, so the
 ids of any document can be decoded without the rest of the shard.
 """
@@ -23,8 +23,7 @@ from reelhouse.session import fresh_location
 NO_ID = -(1 << 63)       # stands for a NULL doc_id in a shard
 END = 2                   # closes each document
 SHARD_TEXT = 4 << 20      # bytes of text in a shard, unless one document has more
-FREQUENT = 1 / 4_000      # a pair is replaced while it makes up this share of its shard,
-LEAST = 8                 # and occurs this often at least
+LEAST = 8                 # a pair is replaced while it occurs this often in its shard
 SHARD_COLUMNS = ("part int, before bigint, n_ids bigint, doc_ids binary, ends binary, sequence binary, rules binary, "
                  "lengths binary")
 
@@ -32,8 +31,10 @@ SHARD_COLUMNS = ("part int, before bigint, n_ids bigint, doc_ids binary, ends bi
 def _chosen_pairs(keys: np.ndarray, least: int) -> np.ndarray:
     """Frequent pairs, most frequent first, none beginning with what another ends with, so
     that replacing all of them at once is the same as one after the other."""
-    found, n = np.unique(keys, return_counts=True)
-    found, n = found[n >= least], n[n >= least]
+    keys = np.sort(keys)
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    n = np.diff(starts, append=len(keys))
+    found, n = keys[starts[n >= least]], n[n >= least]
     found = found[np.argsort(-n, kind="stable")]
     begins, ends, chosen = set(), set(), []
     for pair in found.tolist():
@@ -55,7 +56,7 @@ def compress(ids: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.
     sequence, rules, lengths = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
     while len(sequence) > 1:
         keys = sequence[:-1] << 32 | sequence[1:]
-        pairs = _chosen_pairs(keys, max(LEAST, int(len(sequence) * FREQUENT)))
+        pairs = _chosen_pairs(keys, LEAST)
         if not len(pairs):
             break
         # Most places fail on one of two small tables; only the rest are searched for.
