@@ -31,7 +31,8 @@ DEPTH = 5
 BATCH_BYTES = 32 << 20
 PART_BYTES = 1 << 20   # text whose byte strings are listed one by one at a time
 MOST_UNMERGED = 1 << 20   # listed byte strings after which equal ones are merged
-GROUPS = 256           # groups of subtrees, by the two bytes that end their contexts
+LEAST_GROUPS = 256     # groups of subtrees, by the two bytes that end their contexts;
+GROUP_TEXT = 32 << 20  # more of them in a corpus of more than 256 times so many bytes
 PAIRS = 1 << 16        # places in a table by last byte and decision (or next byte)
 
 
@@ -209,6 +210,17 @@ def log_probabilities(texts: list[bytes], grams: np.ndarray, scores: np.ndarray)
     return np.concatenate(out)
 
 
+def _groups(text_bytes: int) -> int:
+    """Number of groups of subtrees for a corpus: a power of two, at most one for each ending."""
+    return min(PAIRS, max(LEAST_GROUPS, 1 << (text_bytes // GROUP_TEXT).bit_length()))
+
+
+def _group_of(grams: np.ndarray, groups: int) -> np.ndarray:
+    """Deal byte strings out by both bytes that end their context. The odd factor maps endings
+    to places one to one, and the upper bits of a place depend on all bits of the ending."""
+    return (grams >> 8 & 0xFFFF) * 40503 % PAIRS // (PAIRS // groups)
+
+
 class _Codes(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -238,7 +250,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     ensure_checkpoint_dir(documents.sparkSession)
     flagged = documents.withColumn("__held", F.coalesce(held_out, F.lit(False)))
-    ends = flagged.where("NOT __held").count()
+    ends, text_bytes = flagged.agg(F.count_if(~F.col("__held")), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = _groups(text_bytes)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
@@ -246,7 +259,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             coded, codes = _word_codes(texts)
             seen = np.concatenate([np.zeros(0, np.int32), *[c for c, h in zip(coded, held) if not h]])
             grams, n = count_byte_strings(texts, held)
-            group = (grams >> 8 & 0xFFFF) * 40503 % PAIRS % GROUPS
+            group = _group_of(grams, groups)
             lists = [{"part": int(g), "grams": _packed(np.diff(grams[group == g], prepend=0).tobytes()),
                       "counts": _packed(n[group == g].tobytes())} for g in np.unique(group)]
             yield pa.RecordBatch.from_pydict({

@@ -83,3 +83,20 @@ def test_odd_rows(spark):
     assert context_tree.score_documents(docs.limit(0), F.lit(False)).count() == 0
     alone = context_tree.score_documents(docs, F.lit(True)).where("doc_id = 3").first()
     assert alone.n_known == 0 and alone.score < 0
+
+
+def test_groups_use_both_bytes_and_grow(spark, monkeypatch):
+    endings = np.arange(1 << 16) << 8
+    for size in (0, 10 << 30, 100 << 40):
+        groups = context_tree._groups(size)
+        assert set(np.bincount(context_tree._group_of(endings, groups))) == {(1 << 16) // groups}
+    assert context_tree._groups(0) == 256 < context_tree._groups(100 << 30) < context_tree._groups(100 << 40) == 1 << 16
+    letters = np.arange(97, 123)
+    text = ((letters[:, None] << 8 | letters) << 8).ravel()
+    assert np.bincount(context_tree._group_of(text, 256), minlength=256).max() < 10   # of 676 endings
+
+    docs = spark.createDataFrame([(i, f"one {i} two three two one " * 9) for i in range(9)], "doc_id long, text string")
+    few = {r.doc_id: r.score for r in context_tree.score_documents(docs, F.col("doc_id") == 2).collect()}
+    monkeypatch.setattr(context_tree, "LEAST_GROUPS", 4096)
+    for r in context_tree.score_documents(docs, F.col("doc_id") == 2).collect():
+        assert r.score == pytest.approx(few[r.doc_id], rel=1e-5)
