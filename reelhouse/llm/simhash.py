@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import smallest_reachable
-from reelhouse.llm.text import as_bytes, id_and_text, read_table, small_batches
+from reelhouse.llm.text import as_bytes, broadcast_if_small, id_and_text, read_table, small_batches
 from reelhouse.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -33,6 +33,7 @@ MAX_BITS = 2
 SEED = 42
 PIVOTS = 16
 BUCKET_PAIRS = 100   # buckets with more fingerprints take the way over half-way points
+MOST_KEYS = 1_000_000   # keys of rows to drop (16 bytes each) up to which they are broadcast
 BLOCK = 1 << 13      # shingles whose bits are counted at once
 
 
@@ -149,9 +150,15 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     text = F.xxhash64(F.coalesce("text", F.lit("")))
     stand_in = text.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     keyed = documents.withColumns({"__key": F.coalesce("doc_id", stand_in), "__text": text})
-    kept = (near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
-            .where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct())
-    return (keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key", "__text"])
+    ids = ["__key", "__text"]
+    others = (near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
+              .where("doc_id <> component_id").select(F.col("doc_id").alias("__key")).distinct().checkpoint())
+    twice = keyed.groupBy(*ids).count().where("count > 1").select(*ids).checkpoint()
+    # Only rows that occur more than once are shuffled with their texts.
+    kept = keyed.join(broadcast_if_small(others, MOST_KEYS), "__key", "left_anti")
+    twice = broadcast_if_small(twice, MOST_KEYS)
+    return (kept.join(twice, ids, "left_anti").select(*keyed.columns)
+            .unionByName(kept.join(twice, ids, "left_semi").select(*keyed.columns).dropDuplicates(ids))
             .select(*documents.columns))
 
 
