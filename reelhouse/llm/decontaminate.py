@@ -44,8 +44,8 @@ APART = (
     (rf"(?i)(?<=[0-9])({UNIT_WORDS})(?![\p{{L}}\p{{N}}/])", " $1"),
 )
 # Join the words of a name. A capital letter marks a name unless the word begins a sentence.
-JOINED = (r"(\p{Lu}(?<=[^.!?:\s]\s\p{Lu})[^\s.,;:!?]*)\s+(?=\p{Lu})", f"$1{JOINT}")
-NAMES = (r"\p{Lu}(?<=[^.!?:\s]\s\p{Lu})\S*", NAME)
+JOINED = (r"(\p{Lu}(?<=[^.!?:\s]\s\p{Lu})[^\s.,;:!?]*)\s(?=\p{Lu})", f"$1{JOINT}")
+NAMES = (r"\p{Lu}(?<=[^.!?:\s]\s\p{Lu})(?:[^\s.,;:!?]*\s\p{Lu})*\S*", NAME)   # joined or not
 VALUES = (
     (r"[0-9]\S*", NUMBER),
     (rf"(?i){NUMBER}(\s+)({UNIT_WORDS}|[{CURRENCIES}])(?![\p{{L}}\p{{N}}/])", f"{NUMBER}$1{UNIT}"),
@@ -89,16 +89,20 @@ def _windows(words: Column, size: int, form: Column) -> Column:
 def document_windows(texts: DataFrame, short: list[int]) -> DataFrame:
     """``row_key``, ``at`` and ``window`` of all template windows of both forms, and of all
     word-for-word windows of the ``short`` sizes."""
-    joined, plain = _replaced(F.col("plain"), JOINED), F.col("plain")
-    # Step by step, so that no form is computed twice.
-    forms = (texts.select("row_key", _replaced(F.coalesce("text", F.lit("")), *APART).alias("plain"))
-             .select("row_key", "plain", joined.alias("joined"))
-             .select("row_key", _words(_replaced(F.col("joined"), VALUES[0], NAMES, VALUES[1])).alias("words0"),
-                     _words(_replaced(plain, *VALUES)).alias("words1"),
-                     *[_words(plain).alias("words2")] * bool(short)))
-    windows = [_windows(F.col(f"words{k}"), WINDOW, F.lit(k)) for k in (0, 1)]
-    windows += [_windows(F.col("words2"), size, F.lit(2)) for size in short]
-    return forms.select("row_key", F.explode(F.concat(*windows)).alias("w")).select("row_key", "w.*")
+    def windows(words: DataFrame, size: int) -> DataFrame:
+        rows = words.select("row_key", "form", F.posexplode(word_windows(F.col("words"), size)).alias("at", "w"))
+        return rows.where(F.col("w").getField(str(size - 1)).isNotNull()).select(
+            "row_key", "at", F.xxhash64("form", "w").alias("window"))
+
+    # Step by step, so that what both forms share is computed once.
+    plain = texts.select("row_key", _replaced(F.coalesce("text", F.lit("")), *APART).alias("plain"))
+    typed = plain.select("row_key", _replaced(F.col("plain"), VALUES[0]).alias("typed")).select(
+        "row_key", F.posexplode(F.array(*[_words(_replaced(F.col("typed"), *rules, VALUES[1])) for rules in ((NAMES,), ())]))
+        .alias("form", "words"))
+    found = windows(typed, WINDOW)
+    for size in short:
+        found = found.unionByName(windows(plain.select("row_key", F.lit(2).alias("form"), _words(F.col("plain")).alias("words")), size))
+    return found
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
