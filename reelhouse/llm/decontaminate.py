@@ -30,7 +30,7 @@ LEAST_WORDS = 3    # shorter items are everyday words, not questions
 SIMILARITY = 0.8   # share of an item's windows that a document must hold
 CONSISTENT = 0.8   # share of slot values that must keep to one replacement
 MOST_WINDOWS = 2_000_000   # benchmark windows (40 bytes each) up to which they are broadcast
-MOST_MATCHES = 100_000     # matches (about 1 kB each) up to which they are broadcast
+MOST_MATCHES = 100_000     # keys of matched texts (8 bytes each) up to which they are broadcast
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hours hour minutes minute "
          "seconds second days day weeks week years year meter meters metre metres kilometers "
          "kilometres grams kilograms liters litres miles mile feet inches pounds dollars euros "
@@ -151,9 +151,11 @@ def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     rare = (items.select(*item, "window").distinct().join(spread, "window").join(sizes, item)
             .withColumn("place", F.row_number().over(rarest))
             .where(F.col("place") <= F.col("windows") - F.ceil(F.col("windows") * SIMILARITY - 1e-9) + 1))
-    candidates = hits.select("row_key", "window").join(rare.select(*item, "window"), "window").select(
-        "row_key", *item).distinct()
-    found = candidates.join(items, item).join(hits, ["row_key", "window"])
+    # The hits grow with the documents, so they are never the side to broadcast. Spark would choose
+    # them, as it expects more rows of the benchmark's joins than there are.
+    candidates = hits.select("row_key", "window").join(
+        broadcast_if_small(rare.select(*item, "window"), MOST_WINDOWS), "window").select("row_key", *item).distinct()
+    found = candidates.join(items, item).join(hits.hint("merge"), ["row_key", "window"])
 
     # Windows at one distance from the item's belong together; an inserted word starts
     # another such run.
@@ -167,7 +169,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # Fetch the words of both texts and compare what stands in the slots.
     originals = benchmark.select("item_id", F.col("text").alias("item_text")).distinct()
-    pairs = texts.join(broadcast_if_small(likely, MOST_MATCHES), "row_key").join(originals, "item_id")
+    # Only keys of matched texts are broadcast; the matches, which grow with the texts, are shuffled.
+    matched = broadcast_if_small(likely.select("row_key").distinct(), MOST_MATCHES)
+    pairs = (texts.join(matched, "row_key", "left_semi").join(likely.hint("merge"), "row_key")
+             .join(originals, "item_id"))
     form = F.least("form", F.lit(1))
     pairs = pairs.select("row_key", "doc_id", "item_id", "form", "runs", "windows", F.get(_written(F.col("text")), form).alias("doc_words"),
                          F.get(_written(F.col("item_text")), form).alias("item_words"),

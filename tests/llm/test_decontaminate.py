@@ -1,3 +1,7 @@
+import contextlib
+import io
+import re
+
 from reelhouse.llm import decontaminate
 
 ITEM = "Then Maria bought 12 apples for 3 dollars each and gave Maria a bag of 12 pears before walking 5 km home."
@@ -66,3 +70,15 @@ def test_windows_of_many_items_bring_up_few_candidates(spark):
     got = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                                    spark.createDataFrame(items + sums, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(2, 7), (3, 100)}
+
+
+def test_only_keys_of_documents_are_broadcast(spark):
+    """What is found grows with the documents: a broadcast of it would not fit the driver."""
+    docs = spark.createDataFrame([(i, f"Some words before. {ITEM}") for i in range(3)], "doc_id long, text string")
+    items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
+    leaks = decontaminate.find_leaks(docs, items)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        leaks.explain("formatted")
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    assert sent and not any("runs#" in columns for columns in sent)
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(0, 9), (1, 9), (2, 9)}
