@@ -8,6 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows that one task sorts or hashes at a time, so that its memory does not grow with the table.
+ROWS_PER_PARTITION = 200_000
+
+
+def partitions_for(*tables: DataFrame) -> int:
+    """How many partitions the rows of ``tables`` fill.
+
+    Spark's own number is a setting, whatever the size of the input, and adaptive execution
+    only merges partitions. Counting a Parquet table reads no column.
+    """
+    return max(1, -(-sum(t.count() for t in tables) // ROWS_PER_PARTITION))
+
+
+def dealt_by(table: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """``table`` partitioned by ``keys``; Spark chooses the number if one would do.
+
+    Never fewer than the session's number, else a join would deal the rows again.
+    """
+    if partitions == 1:
+        return table.repartition(*keys)
+    usual = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(max(partitions, usual), *keys)
+
+
 def distinct_payments(payment: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per payment_id.
 
@@ -27,8 +51,8 @@ def payments_by_rental(payment: DataFrame, columns: Sequence[str]) -> DataFrame:
     rental_id is unique per rental, so this partitioning has no hot key.
     """
     cols = list(dict.fromkeys(["payment_id", "rental_id", *columns]))
-    return (payment.where(F.col("rental_id").isNotNull()).select(*cols)
-            .repartition("rental_id")
+    return (dealt_by(payment.where(F.col("rental_id").isNotNull()).select(*cols),
+                     partitions_for(payment), "rental_id")
             .dropDuplicates(["rental_id", "payment_id"]))
 
 
@@ -49,8 +73,7 @@ def payments_keyed_by_rental(payment: DataFrame, columns: Sequence[str]) -> Data
     hash partitioning that the join then reuses: one scan and one shuffle of payments.
     """
     cols = list(dict.fromkeys(["payment_id", "rental_id", *columns]))
-    return (payment.select(*cols, payment_key())
-            .repartition("_rk")
+    return (dealt_by(payment.select(*cols, payment_key()), partitions_for(payment), "_rk")
             .dropDuplicates(["_rk", "payment_id"]))
 
 

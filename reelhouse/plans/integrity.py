@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.schema import (FOREIGN_KEYS, KEYS, MAX_LENGTHS, NON_NEGATIVE, NOT_NULL, RATINGS,
                               SPECIAL_FEATURES, SOURCE_SCHEMAS)
-from reelhouse.operators import payments_keyed_by_rental, rental_key
+from reelhouse.operators import dealt_by, partitions_for, payments_keyed_by_rental, rental_key
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
 from reelhouse.sources.tables import read_source
@@ -165,7 +165,8 @@ def build_detach_orphan_payments(payment: DataFrame, rental: DataFrame) -> DataF
     payments; those without a rental are spread over many join keys.
     """
     cols = payment.columns
-    known = rental.select(rental_key(), F.lit(True).alias("_known")).dropDuplicates(["_rk"])
+    known = dealt_by(rental.select(rental_key(), F.lit(True).alias("_known")),
+                     partitions_for(payment), "_rk").dropDuplicates(["_rk"])
     return (payments_keyed_by_rental(payment, cols).join(known, "_rk", "left")
             .withColumn("rental_id", F.when(F.col("_known"), F.col("rental_id")))
             .select(*cols))

@@ -1,7 +1,10 @@
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 import os
+import re
 import tempfile
 
 import duckdb
@@ -43,6 +46,25 @@ def odd():
     return path
 
 
+def dealt_into(df, *keys):
+    """Partition numbers of the plan's shuffles by ``keys``."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    names = ", ".join(rf"{k}#\d+L?" for k in keys)
+    return {int(n) for n in re.findall(rf"hashpartitioning\({names}, (\d+)\)", plan.getvalue())}
+
+
+def many_rows(spark, columns):
+    """Two million rows: ``columns`` has an expression over ``id`` for each column."""
+    return spark.range(2_000_000).selectExpr(*[f"{e} AS {c}" for c, e in columns.items()])
+
+
+MANY_PAYMENTS = {"payment_id": "id", "customer_id": "id % 1000", "staff_id": "id % 7", "rental_id": "id",
+                 "amount": "CAST(1 AS DECIMAL(5,2))", "payment_date": "TIMESTAMP_NTZ '2025-01-01 00:00:00'"}
+MANY_RENTALS = {"rental_id": "id", "inventory_id": "id % 50", "customer_id": "id % 1000",
+                "rental_date": "TIMESTAMP_NTZ '2025-01-01 00:00:00'", "return_date": "TIMESTAMP_NTZ '2025-01-03 00:00:00'"}
+
+
 def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

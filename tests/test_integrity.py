@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from reelhouse.plans import integrity as G
-from tests.conftest import assert_same_rows
+from tests.conftest import MANY_PAYMENTS, MANY_RENTALS, assert_same_rows, dealt_into, many_rows
 
 CASES = [
     (G.key_violations, G.KEY_VIOLATIONS_SQL),
@@ -40,3 +40,8 @@ def test_planted_faults_are_found(spark):
     orphans = {(r.child_table, r.child_column, r.missing_id, r.rows)
                for r in G.find_orphan_rows(tables).collect()}
     assert ("rental", "inventory_id", 5, 3) in orphans
+
+
+def test_many_payments_are_detached_in_more_partitions(spark):
+    found = G.build_detach_orphan_payments(many_rows(spark, MANY_PAYMENTS), many_rows(spark, MANY_RENTALS))
+    assert dealt_into(found, "_rk") == {10}
