@@ -1,8 +1,8 @@
 """Integrity checks the source database would enforce row by row, run as table jobs.
 
 Parquet enforces no key, reference or domain rule, so these jobs find the breaches in
-bulk: every check aggregates before it joins (counts per key value or per foreign-key
-value), so repeated values collapse map-side and a very common value costs one row.
+bulk: every check aggregates before it joins. Foreign-key values are counted map-side, so a
+very common value costs one row; key values are counted in partitions of bounded size.
 """
 
 from __future__ import annotations
@@ -38,9 +38,12 @@ def find_key_violations(tables: dict[str, DataFrame],
                         keys: list[tuple[str, tuple[str, ...]]] = KEYS) -> DataFrame:
     """Every key value (NULL-free) held by more than one row, per declared key."""
     parts = []
+    sizes = {table: partitions_for(tables[table]) for table in dict(keys)}
     for table, cols in keys:
         df = tables[table]
-        dup = (df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+        known = df.select(*cols).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+        # Nearly all key values differ, so counting before the shuffle would only fill memory.
+        dup = (dealt_by(known, sizes[table], *cols)
                .groupBy(*cols).agg(F.count("*").alias("occurrences"))
                .where(F.col("occurrences") > 1))
         parts.append(dup.select(F.lit(table).alias("table_name"),

@@ -42,6 +42,11 @@ def test_planted_faults_are_found(spark):
     assert ("rental", "inventory_id", 5, 3) in orphans
 
 
+def test_keys_of_large_tables_are_counted_in_more_partitions(spark):
+    found = G.find_key_violations({"payment": many_rows(spark, MANY_PAYMENTS)}, [("payment", ("payment_id",))])
+    assert dealt_into(found, "payment_id") == {10}
+
+
 def test_many_payments_are_detached_in_more_partitions(spark):
     found = G.build_detach_orphan_payments(many_rows(spark, MANY_PAYMENTS), many_rows(spark, MANY_RENTALS))
     assert dealt_into(found, "_rk") == {10}
