@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.relational import dealt_by
 from reelhouse.session import ensure_checkpoint_dir
 
 _BUCKET = "__bucket"
@@ -44,7 +45,8 @@ def _prefix(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Colum
     local = (Window.partitionBy(_BUCKET, *group_cols).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, upto))
     totals = ranged.groupBy(*group_cols, _BUCKET).agg(agg(_LOCAL).alias(_TOTAL))
-    numbered = ranged.withColumn(_LOCAL, agg(_LOCAL).over(local))
+    dealt = dealt_by(ranged, num_buckets or 1, _BUCKET, *group_cols)
+    numbered = dealt.withColumn(_LOCAL, agg(_LOCAL).over(local))
     before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, _BUCKET, agg(_TOTAL).over(before).alias(_OFFSET))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import calendar_days_between, previous_month_window
-from reelhouse.operators import distinct_payments
+from reelhouse.operators import dealt_by, distinct_payments, partitions_for
 from reelhouse.operators.ranking import running_total
 from reelhouse.sources import RentalSource
 
@@ -114,6 +114,13 @@ def build_customer_balance(renter: DataFrame, rental: DataFrame, inventory: Data
                                       - F.col("payments")).cast(BALANCE))
 
 
+def _payments_by_instant(payment: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct payments, partitioned by customer and time, which copies of a payment share."""
+    keys = ["customer_id", "payment_date"]
+    return (dealt_by(payment.select("payment_id", *keys, *columns), partitions_for(payment), *keys)
+            .dropDuplicates([*keys, "payment_id"]))
+
+
 def balance_steps(rental: DataFrame, inventory: DataFrame, film: DataFrame,
                   payment: DataFrame) -> DataFrame:
     """customer_id, ``at`` and ``delta``: how much a balance changes at each instant, by the
@@ -121,9 +128,10 @@ def balance_steps(rental: DataFrame, inventory: DataFrame, film: DataFrame,
     charges = (charged_rentals(rental, inventory, film)
                .select("customer_id", F.col("rental_date").alias("at"),
                        (F.col("rental_rate") + F.col("late_fee")).cast(BALANCE).alias("delta")))
-    debits = distinct_payments(payment, ["customer_id", "amount", "payment_date"]).select(
+    debits = _payments_by_instant(payment, ["amount"]).select(
         "customer_id", F.col("payment_date").alias("at"), (-F.col("amount")).cast(BALANCE).alias("delta"))
-    return charges.unionByName(debits).groupBy("customer_id", "at").agg(F.sum("delta").alias("delta"))
+    steps = dealt_by(charges.unionByName(debits), partitions_for(rental, payment), "customer_id", "at")
+    return steps.groupBy("customer_id", "at").agg(F.sum("delta").alias("delta"))
 
 
 def build_balance_at_each_payment(rental: DataFrame, inventory: DataFrame, film: DataFrame,
@@ -136,8 +144,9 @@ def build_balance_at_each_payment(rental: DataFrame, inventory: DataFrame, film:
     over many tasks.
     """
     steps = balance_steps(rental, inventory, film, payment)
-    balances = running_total(steps, ["customer_id"], ["at"], F.col("delta"), "balance")
-    return (distinct_payments(payment, ["customer_id", "payment_date"])
+    balances = running_total(steps, ["customer_id"], ["at"], F.col("delta"), "balance",
+                             num_buckets=partitions_for(rental, payment))
+    return (_payments_by_instant(payment, [])
             .join(balances.select("customer_id", F.col("at").alias("payment_date"),
                                   F.col("balance").cast(BALANCE).alias("balance")),
                   ["customer_id", "payment_date"])

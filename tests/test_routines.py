@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from reelhouse.plans import routines as B
-from tests.conftest import assert_same_rows
+from tests.conftest import MANY_PAYMENTS, MANY_RENTALS, assert_same_rows, dealt_into, many_rows
 
 CASES = [
     (B.rewards_report, B.REWARDS_REPORT_SQL),
@@ -57,3 +57,10 @@ def test_late_fee_example(spark):
     row = B.build_customer_balance(renter, rental, inventory, film, payment, t(2025, 5, 2)).first()
     assert row.late_fees == 2
     assert float(row.balance) == 2.00
+
+
+def test_many_balance_steps_are_summed_in_more_partitions(spark):
+    copies = spark.range(50).selectExpr("id AS inventory_id", "id AS film_id")
+    films = spark.range(50).selectExpr("id AS film_id", "3 AS rental_duration", "CAST(1 AS DECIMAL(4,2)) AS rental_rate")
+    steps = B.balance_steps(many_rows(spark, MANY_RENTALS), copies, films, many_rows(spark, MANY_PAYMENTS))
+    assert dealt_into(steps, "customer_id", "at") == {20}
