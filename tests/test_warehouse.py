@@ -1,7 +1,7 @@
 import pytest
 
 from reelhouse.plans import warehouse as W
-from tests.conftest import assert_same_rows
+from tests.conftest import MANY_PAYMENTS, MANY_RENTALS, assert_same_rows, dealt_into, many_rows
 
 CASES = [
     (W.address_silver, W.ADDRESS_SILVER_SQL),
@@ -25,3 +25,9 @@ def test_matches_sql_at_scale(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_many_payments_are_dealt_into_more_partitions(spark):
+    copies = spark.range(50).selectExpr("id AS inventory_id", "id AS film_id", "id AS store_id")
+    facts = W.build_sales_fact(many_rows(spark, MANY_PAYMENTS), many_rows(spark, MANY_RENTALS), copies)
+    assert dealt_into(W.build_sales_summary(facts), "_rk") == {10}
