@@ -31,3 +31,4 @@ def test_many_payments_are_dealt_into_more_partitions(spark):
     copies = spark.range(50).selectExpr("id AS inventory_id", "id AS film_id", "id AS store_id")
     facts = W.build_sales_fact(many_rows(spark, MANY_PAYMENTS), many_rows(spark, MANY_RENTALS), copies)
     assert dealt_into(W.build_sales_summary(facts), "_rk") == {10}
+    assert dealt_into(W.build_stacked_sales_fact(facts, W.build_sales_summary(facts)), "_rk") == {10}
