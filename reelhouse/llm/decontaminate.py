@@ -45,7 +45,8 @@ APART = (
 )
 # Join the words of a name. A capital letter marks a name unless the word begins a sentence.
 JOINED = (r"(\p{Lu}(?<=[^.!?:\s]\s\p{Lu})[^\s.,;:!?]*)\s(?=\p{Lu})", f"$1{JOINT}")
-NAMES = (r"\p{Lu}(?<=[^.!?:\s]\s\p{Lu})(?:[^\s.,;:!?]*\s\p{Lu})*\S*", NAME)   # joined or not
+# ``*+`` never goes back, so a name of any number of words fits the stack.
+NAMES = (r"\p{Lu}(?<=[^.!?:\s]\s\p{Lu})(?:[^\s.,;:!?]*\s\p{Lu})*+\S*", NAME)   # joined or not
 VALUES = (
     (r"[0-9]\S*", NUMBER),
     (rf"(?i){NUMBER}(\s+)({UNIT_WORDS}|[{CURRENCIES}])(?![\p{{L}}\p{{N}}/])", f"{NUMBER}$1{UNIT}"),

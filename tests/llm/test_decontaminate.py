@@ -82,3 +82,11 @@ def test_only_keys_of_documents_are_broadcast(spark):
     sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
     assert sent and not any("runs#" in columns for columns in sent)
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(0, 9), (1, 9), (2, 9)}
+
+
+def test_a_name_of_very_many_words(spark):
+    """Lists of names and texts in capitals are one long name each."""
+    docs = spark.createDataFrame([(1, "so " + "Anna Bert " * 50_000 + f"Carl. {ITEM}"), (2, "see " + ITEM.upper() + " LOUD" * 50_000)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()} == {(1, 1), (2, 1)}
