@@ -154,3 +154,16 @@ def test_scaler_can_leave_out_test_rows(spark, sf001):
     means = work.train.agg(*[F.avg(c).alias(c) for c in M.MODEL_FEATURES]).first()
     assert all(abs(m) < 1e-9 for m in means)
     assert any(abs(m) > 1e-3 for m in work.test.agg(*[F.avg(c) for c in M.MODEL_FEATURES]).first())
+
+
+def test_kernel_model_is_fitted_in_few_jobs(spark):
+    M.ensure_checkpoint_dir(spark)
+    # Made-up films of three ratings that overlap.
+    train = spark.range(600).selectExpr("id AS film_id", "element_at(array('G', 'PG', 'R'), int(id % 3) + 1) AS rating",
+                                        "int(id % 3) AS label_index",
+                                        *[f"sin(id * {i + 1}) + id % 3 AS {c}" for i, c in enumerate(M.MODEL_FEATURES)])
+    spark.sparkContext.setJobGroup("kernel model", "fit")
+    M.fit_rbf_svm(train)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("kernel model"))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert 0 < jobs < 200
