@@ -227,6 +227,7 @@ def fit_random_forest(train: DataFrame, seed: int = 38, num_trees: int = 100,
 
     Features are split at their exact quantiles, in steps of one bin.
     """
+    train = in_fixed_order(train, train.count())    # small tables come in one partition, which one task would deal out
     steps = exact_quantiles(long_features(train), [i / BINS for i in range(1, BINS)]).collect()
     bounds = {feature: sorted(set(values)) for feature, *values in steps}
     return fit_forest(train, KEY, MODEL_FEATURES, [bounds.get(f, []) for f in MODEL_FEATURES],
