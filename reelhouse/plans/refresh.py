@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators.ranking import with_row_index
+from reelhouse.operators.relational import partitions_for
 from reelhouse.plans import features, warehouse
 from reelhouse.schema import SOURCE_SCHEMAS
 from reelhouse.session import fresh_location
@@ -90,7 +91,7 @@ def refresh(source: RentalSource, target: str) -> DataFrame:
     save("film_dim", warehouse.build_film_dim(read("film")))
     facts = save("sales_fact", warehouse.build_sales_fact(read("payment"), read("rental"),
                                                          read("inventory")))
-    save("sales_summary", warehouse.build_sales_summary(facts))
+    save("sales_summary", warehouse.build_sales_summary(facts, partitions_for(facts)))
     save("sales_withdate_fact", warehouse.build_sales_withdate_fact(
         read("payment"), read("rental"), read("inventory")))
     save("ml_fact", features.ml_fact_of(source))

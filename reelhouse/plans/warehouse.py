@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import place_label
 from reelhouse.operators import (distinct_payments, payments_keyed_by_rental, rental_key,
                                  stack_by_name)
+from reelhouse.operators.relational import dealt_by, partitions_for
 from reelhouse.session import fresh_location
 from reelhouse.sources import RentalSource
 
@@ -94,9 +95,13 @@ SUMMARY_KEYS = ["customer_id", "staff_id", "film_id", "store_id"]
 DATED_KEYS = [*SUMMARY_KEYS, "payment_date", "rental_date", "return_date"]
 
 
-def build_sales_summary(sales_fact: DataFrame) -> DataFrame:
-    """Amount and payment count per (customer, clerk, film, store); NULL keys drop out."""
-    return (sales_fact.dropna(subset=SUMMARY_KEYS)
+def build_sales_summary(sales_fact: DataFrame, partitions: int = 1) -> DataFrame:
+    """Amount and payment count per (customer, clerk, film, store); NULL keys drop out.
+
+    Most payments are a group of their own, so the groups are dealt into as many ``partitions``
+    as the payments fill.
+    """
+    return (dealt_by(sales_fact.dropna(subset=SUMMARY_KEYS), partitions, *SUMMARY_KEYS)
             .groupBy(*SUMMARY_KEYS)
             .agg(F.sum("amount").alias("amount"), F.count("*").alias("payment_count")))
 
@@ -185,7 +190,8 @@ def sales_fact(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sales_summary(spark: SparkSession, source: str) -> DataFrame:
-    return build_sales_summary(sales_fact(spark, source))
+    s = RentalSource(spark, source)
+    return build_sales_summary(build_sales_fact(s.payment, s.rental, s.inventory), partitions_for(s.payment))
 
 
 def sales_withdate_fact(spark: SparkSession, source: str) -> DataFrame:

@@ -32,3 +32,13 @@ def test_many_payments_are_dealt_into_more_partitions(spark):
     facts = W.build_sales_fact(many_rows(spark, MANY_PAYMENTS), many_rows(spark, MANY_RENTALS), copies)
     assert dealt_into(W.build_sales_summary(facts), "_rk") == {10}
     assert dealt_into(W.build_stacked_sales_fact(facts, W.build_sales_summary(facts)), "_rk") == {10}
+
+
+def test_groups_of_many_payments_are_dealt_into_more_partitions(spark, monkeypatch):
+    class Source:
+        payment, rental = many_rows(spark, MANY_PAYMENTS), many_rows(spark, MANY_RENTALS)
+        inventory = spark.range(50).selectExpr("id AS inventory_id", "id AS film_id", "id AS store_id")
+
+    monkeypatch.setattr(W, "RentalSource", lambda *_: Source)
+    for job in (W.sales_summary,):
+        assert dealt_into(job(spark, "made up"), *W.SUMMARY_KEYS) == {10}
