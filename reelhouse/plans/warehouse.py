@@ -200,8 +200,9 @@ def sales_withdate_fact(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stacked_sales_fact(spark: SparkSession, source: str) -> DataFrame:
-    facts = sales_fact(spark, source)
-    return build_stacked_sales_fact(facts, build_sales_summary(facts))
+    s = RentalSource(spark, source)
+    facts = build_sales_fact(s.payment, s.rental, s.inventory)
+    return build_stacked_sales_fact(facts, build_sales_summary(facts, partitions_for(s.payment)))
 
 
 def complete_sales_summaries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -40,5 +40,5 @@ def test_groups_of_many_payments_are_dealt_into_more_partitions(spark, monkeypat
         inventory = spark.range(50).selectExpr("id AS inventory_id", "id AS film_id", "id AS store_id")
 
     monkeypatch.setattr(W, "RentalSource", lambda *_: Source)
-    for job in (W.sales_summary,):
+    for job in (W.sales_summary, W.stacked_sales_fact):
         assert dealt_into(job(spark, "made up"), *W.SUMMARY_KEYS) == {10}
