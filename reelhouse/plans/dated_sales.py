@@ -51,8 +51,9 @@ class DatedSales:
         payments = payments.select("payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date")
         ready = complete(payments, all_rentals)
         if waiting is not None:
-            ready = ready.unionByName(complete(waiting, rentals))
-        ready.dropDuplicates(["payment_id"]).withColumn(
+            # Without waiting payments there is nothing to compare: copies are already dropped.
+            ready = ready.unionByName(complete(waiting, rentals)).dropDuplicates(["payment_id"])
+        ready.withColumn(
             "month", F.trunc(F.col("payment_date").cast("date"), "MM")).write.parquet(f"{run}/ready")
         ready = self.spark.read.parquet(f"{run}/ready")
 
@@ -66,15 +67,15 @@ class DatedSales:
         if counted is not None:
             months = [r.month for r in added.collect()]
             ready = ready.unionByName(counted.where(F.col("month").isin(months)).select(*ready.columns))
-        ready.write.parquet(f"{run}/months")
-        months = self.spark.read.parquet(f"{run}/months")
+            ready.write.parquet(f"{run}/months")
+            ready = self.spark.read.parquet(f"{run}/months")
         # The list of counted payments comes last: until then a repeated update adds them again.
-        self._write(months.groupBy("month", *DATED_KEYS).agg(F.sum("amount").alias("amount"),
+        self._write(ready.groupBy("month", *DATED_KEYS).agg(F.sum("amount").alias("amount"),
                                                              F.count("*").alias("payment_count")), "sales")
         (payments.where(F.col("rental_id").isNotNull())
          .join(self.spark.read.parquet(f"{run}/ready"), "payment_id", "left_anti")
          .write.mode("append").parquet(f"{self.root}/waiting"))
-        self._write(months, "counted")
+        self._write(ready, "counted")
         return added
 
     def table(self) -> DataFrame:

@@ -21,3 +21,10 @@ def test_update_reports_each_month(spark, request, folder_fixture, tmp_path):
     late = s.payment.where(F.col("payment_id") % 5 == 0)
     assert sales.update(late, s.rental.limit(50), s.rental, s.inventory).count() == 0
     assert {p: p.stat().st_mtime_ns for p in tmp_path.glob("sales/month=*/*")} == files
+
+
+def test_first_update_stores_no_second_copy(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(D, "fresh_location", lambda *_: str(tmp_path / "run"))
+    s = RentalSource(spark, sf001)
+    D.DatedSales(spark, str(tmp_path / "table")).update(s.payment, s.rental, s.rental, s.inventory)
+    assert {p.name for p in (tmp_path / "run").iterdir()} == {"ready", "added"}
